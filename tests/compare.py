@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -13,6 +14,31 @@ import pandas as pd
 from solarfleet.schemas import TABLES
 
 FLOAT_TOL = 1e-9
+# Columns holding JSON text, compared as JSON values (key order, spacing and number
+# spelling do not matter).
+JSON_COLUMNS = {"parameters", "payload", "value", "details"}
+
+
+def _json_value(text):
+    if text is None:
+        return None
+    try:
+        parsed = json.loads(text)
+    except (TypeError, ValueError):
+        return text
+    return json.dumps(_floats(parsed), sort_keys=True)
+
+
+def _floats(x):
+    if isinstance(x, bool) or x is None:
+        return x
+    if isinstance(x, (int, float)):
+        return float(x)
+    if isinstance(x, list):
+        return [_floats(y) for y in x]
+    if isinstance(x, dict):
+        return {k: _floats(y) for k, y in x.items()}
+    return x
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
@@ -84,9 +110,14 @@ def _equal(a, b) -> bool:
     return a == b
 
 
+def _cell(col: str, value):
+    value = _norm(value)
+    return _json_value(value) if col in JSON_COLUMNS else value
+
+
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
     cols = df.columns
-    return cols, [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
+    return cols, [tuple(_cell(c, r[c]) for c in cols) for r in df.collect()]
 
 
 def rows_of_duck(con, sql: str, cols: list[str]) -> list[tuple]:
@@ -95,7 +126,7 @@ def rows_of_duck(con, sql: str, cols: list[str]) -> list[tuple]:
     missing = [c for c in cols if c not in names]
     assert not missing, f"SQL lacks columns {missing}"
     idx = [names.index(c) for c in cols]
-    return [tuple(_norm(r[i]) for i in idx) for r in res.fetchall()]
+    return [tuple(_cell(c, r[i]) for c, i in zip(cols, idx)) for r in res.fetchall()]
 
 
 def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], cols: list[str]) -> None:
