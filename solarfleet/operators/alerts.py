@@ -81,7 +81,7 @@ def _fold_burst(times: Column, cooldown_us: int) -> Column:
 
 
 def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
-                   resolutions: DataFrame | None = None) -> DataFrame:
+                   resolutions: DataFrame | None = None, last_fired: DataFrame | None = None) -> DataFrame:
     """Replay battery candidates through the per-device cooldown; return those that fire.
 
     Candidates are taken per device in (detected_at, reading_id) order. A candidate
@@ -91,11 +91,22 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
 
     ``resolutions`` (``alert_reading_id``, ``resolved_at``) optionally resolve fired
     alerts; a candidate after the resolution of the last fired alert fires at once.
+    ``last_fired`` (``device_id``, ``detected_at``) continues a replay: each device's
+    last alert fired earlier, older than all of ``candidates``.
     """
     cd = interval_micros(cooldown)
     c = candidates.select(*FIRED_COLUMNS).withColumn("_t", F.unix_micros("detected_at"))
     if resolutions is not None:
         return _battery_alerts_with_resolutions(c, cd, resolutions)
+    if last_fired is not None:
+        # The earlier alert takes part as a device's first candidate (which fires) and
+        # is dropped from the result.
+        seeds = last_fired.select(
+            F.lit(None).cast("long").alias("reading_id"), "device_id",
+            *[F.lit(None).cast(candidates.schema[n].dataType).alias(n)
+              for n in ("site_id", "alert_type", "severity", "message")],
+            "detected_at").withColumn("_t", F.unix_micros("detected_at"))
+        c = c.unionByName(seeds)
     order = Window.partitionBy("device_id").orderBy("_t", "reading_id")
     gap = F.col("_t") - F.lag("_t").over(order)
     starts = c.withColumn("_start", F.when(gap.isNull() | (gap >= cd), 1).otherwise(0))
@@ -110,7 +121,8 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
     fired = bursts.join(folded, ["device_id", "_burst", "_t"], "left_semi")
     # Equal times: only the first candidate (smallest reading id) of a time fires.
     first_of_time = Window.partitionBy("device_id", "_t").orderBy("reading_id")
-    return (fired.withColumn("_k", F.row_number().over(first_of_time)).filter(F.col("_k") == 1)
+    return (fired.withColumn("_k", F.row_number().over(first_of_time))
+            .filter((F.col("_k") == 1) & F.col("reading_id").isNotNull())
             .select(*FIRED_COLUMNS))
 
 

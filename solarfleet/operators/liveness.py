@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarfleet.functions.common import interval_micros, to_datetime
+from solarfleet.functions.neighbours import with_neighbour_times
 
 SITE_STATUS_COLUMNS = ["site_id", "site_name", "oem", "status", "last_seen"]
 
@@ -61,3 +62,49 @@ def site_status(sites: DataFrame, devices: DataFrame, as_of, timeout="2 minutes"
         F.when(has_devices, derived).otherwise(F.col("status")).alias("status"),
         F.when(has_devices, F.col("_seen")).otherwise(F.col("last_seen")).alias("last_seen"),
         *[c for c in sites.columns if c not in SITE_STATUS_COLUMNS])
+
+
+def status_events(decoded: DataFrame) -> DataFrame:
+    """(device_id, at, seq, status) of valid telemetry ('online') and status messages."""
+    return (decoded.filter(F.col("kind").isin("telemetry", "status") & F.col("error_code").isNull())
+            .select("device_id", F.col("received_at").alias("at"), "seq",
+                    F.when(F.col("kind") == "telemetry", F.lit("online")).otherwise(F.col("status"))
+                    .alias("status")))
+
+
+def device_status_changes(events: DataFrame, timeout="2 minutes", end=None,
+                          context: DataFrame | None = None) -> DataFrame:
+    """Online and offline transitions per device, silence included.
+
+    Each event sets its device's status at its time (ordered by time, then seq). When
+    the next event comes more than ``timeout`` later, or none comes, the device turns
+    'offline' at ``previous + timeout`` unless that is after ``end``. One row per change
+    of status; a device's first event always counts.
+
+    ``context`` (device_id, at, seq, status) holds each device's last event already
+    processed: it anchors the timeline and only later changes are returned.
+    """
+    t_us = interval_micros(timeout)
+    end_us = None if end is None else _epoch_us(to_datetime(end))
+    ev = events.select("device_id", "at", "seq", "status", F.lit(False).alias("_ctx"))
+    if context is not None:
+        ev = ev.unionByName(context.select("device_id", "at", "seq", "status", F.lit(True).alias("_ctx")))
+    timed = with_neighbour_times(ev, ["device_id"], "at", "seq", 24 * 3600 * 1_000_000, prev=None, nxt="_next")
+    silent = (F.col("_next").isNull() | (F.col("_next") - F.col("_us") > F.lit(t_us)))
+    off_us = F.col("_us") + F.lit(t_us)
+    if end_us is not None:
+        silent = silent & (off_us <= F.lit(end_us))
+    offline = timed.filter(silent).select("device_id", off_us.alias("_us"), F.lit(None).cast("long").alias("seq"),
+                                          F.lit("offline").alias("status"), F.lit(False).alias("_ctx"))
+    timeline = timed.select("device_id", "_us", "seq", "status", "_ctx").unionByName(offline)
+    ordered = Window.partitionBy("device_id").orderBy("_us", F.col("seq").asc_nulls_first())
+    prev = F.lag("status").over(ordered)
+    anchor = F.max(F.when(F.col("_ctx"), F.col("_us"))).over(Window.partitionBy("device_id"))
+    changes = (timeline.withColumn("_prev", prev).withColumn("_anchor", anchor)
+               .filter(~F.col("_ctx") & (F.col("_anchor").isNull() | (F.col("_us") > F.col("_anchor"))))
+               .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))))
+    return changes.select("device_id", "status", F.timestamp_micros("_us").alias("at"))
+
+
+def _epoch_us(t: dt.datetime) -> int:
+    return int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))

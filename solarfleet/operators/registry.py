@@ -64,85 +64,130 @@ def _change_order(t: Column, src: int, i: Column) -> Column:
     return F.struct(t.alias("t"), F.lit(src).alias("src"), i.alias("i"))
 
 
-def merge_sites(sites: DataFrame, edits: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The site registry after operator edits and telemetry site identity.
+def site_changes(edits: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Site changes reduced per site_id, in a form that combines across batches.
 
-    Changes run in time order (request ``ts`` or message ``received_at``; ties: requests
-    by request_id, then messages by seq). An edit sets name, vendor, location, capacity
-    and updated_at; telemetry carrying site_id, name and vendor sets name and vendor.
-    An unknown site is created 'offline' at its first change. Then valid telemetry naming
-    a site that exists at that moment marks it 'ok' and sets last_seen.
+    Columns hold ``max`` / ``min`` of structs that start with the change order
+    (time, source, id): ``_names`` (last name and vendor), ``_edit`` (last edit's
+    location, capacity and time), ``_created`` (first change) and ``_seen`` (last valid
+    telemetry naming the site).
     """
     ok_edits = edits.filter("valid").select(
-        "site_id", "site_name", "oem", "location", "capacity_kw",
-        _change_order(F.col("ts"), 0, F.col("request_id")).alias("_o"), F.lit(True).alias("_edit"))
-    telemetry = decoded.filter((F.col("kind") == "telemetry") & F.col("error_code").isNull())
-    full = telemetry.filter((F.col("site_id") != "") & (F.col("site_name") != "") & (F.col("oem") != ""))
-    tel_changes = full.select(
-        "site_id", "site_name", "oem", F.lit(None).cast("string").alias("location"),
+        "site_id", _change_order(F.col("ts"), 0, F.col("request_id")).alias("_o"),
+        F.col("site_name"), F.col("oem"), F.col("location"), F.col("capacity_kw"),
+        F.lit(True).alias("_edit"), F.lit(True).alias("_change"), F.lit(False).alias("_sighting"))
+    telemetry = decoded.filter((F.col("kind") == "telemetry") & F.col("error_code").isNull()
+                               & (F.col("site_id") != ""))
+    full = (F.col("site_name") != "") & (F.col("oem") != "")
+    tel = telemetry.select(
+        "site_id", _change_order(F.col("received_at"), 1, F.col("seq")).alias("_o"),
+        "site_name", "oem", F.lit(None).cast("string").alias("location"),
         F.lit(None).cast("double").alias("capacity_kw"),
-        _change_order(F.col("received_at"), 1, F.col("seq")).alias("_o"), F.lit(False).alias("_edit"))
-    changes = ok_edits.unionByName(tel_changes)
-    edit_o = F.when(F.col("_edit"), F.col("_o"))
-    reduced = changes.groupBy("site_id").agg(
-        F.max_by(F.struct("site_name", "oem"), F.col("_o")).alias("_names"),
-        F.max_by(F.struct("location", "capacity_kw", F.col("_o.t").alias("updated_at")), edit_o).alias("_edit_vals"),
-        F.min("_o").alias("_created"))
-    sightings = (telemetry.filter(F.col("site_id") != "").groupBy("site_id")
-                 .agg(F.max(_change_order(F.col("received_at"), 1, F.col("seq"))).alias("_seen")))
+        F.lit(False).alias("_edit"), F.coalesce(full, F.lit(False)).alias("_change"), F.lit(True).alias("_sighting"))
+    rows = ok_edits.unionByName(tel)
+    return rows.groupBy("site_id").agg(
+        F.max(F.when(F.col("_change"), F.struct("_o", "site_name", "oem"))).alias("_names"),
+        F.max(F.when(F.col("_edit"), F.struct("_o", "location", "capacity_kw"))).alias("_edit"),
+        F.min(F.when(F.col("_change"), F.col("_o"))).alias("_created"),
+        F.max(F.when(F.col("_sighting"), F.col("_o"))).alias("_seen"))
+
+
+def combine_site_changes(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Reduced site changes of two batches as one (the order fields decide)."""
+    return a.unionByName(b).groupBy("site_id").agg(
+        F.max("_names").alias("_names"), F.max("_edit").alias("_edit"),
+        F.min("_created").alias("_created"), F.max("_seen").alias("_seen"))
+
+
+def apply_site_changes(sites: DataFrame, changes: DataFrame) -> DataFrame:
+    """The site snapshot after reduced changes.
+
+    A site created by a change counts as sighted only by telemetry at or after its
+    creation (a reading earlier in time order met no site to update).
+    """
     known = sites.select(*SITE_COLUMNS).withColumn("_stored", F.lit(True))
-    merged = known.join(reduced, "site_id", "full_outer").join(sightings, "site_id", "left")
+    merged = known.join(changes, "site_id", "full_outer")
     stored = F.col("_stored").isNotNull()
-    alive = F.col("_seen").isNotNull() & (stored | (F.col("_seen") >= F.col("_created")))
-    has_edit = F.col("_edit_vals").isNotNull()
-    return merged.select(
+    created = F.col("_created").isNotNull()
+    alive = F.col("_seen").isNotNull() & (stored | (created & (F.col("_seen") >= F.col("_created"))))
+    has_edit = F.col("_edit").isNotNull()
+    out = merged.filter(stored | created).select(
         F.when(stored, F.col("id")).otherwise(natural_id(F.lit("site"), F.col("site_id"))).alias("id"),
         "site_id",
         F.coalesce(F.col("_names.site_name"), F.col("site_name")).alias("site_name"),
         F.coalesce(F.col("_names.oem"), F.col("oem")).alias("oem"),
-        F.when(has_edit, F.col("_edit_vals.location")).otherwise(F.col("location")).alias("location"),
-        F.when(has_edit, F.col("_edit_vals.capacity_kw")).otherwise(F.col("capacity_kw")).alias("capacity_kw"),
+        F.when(has_edit, F.col("_edit.location")).otherwise(F.col("location")).alias("location"),
+        F.when(has_edit, F.col("_edit.capacity_kw")).otherwise(F.col("capacity_kw")).alias("capacity_kw"),
         F.when(alive, F.lit("ok")).when(stored, F.col("status")).otherwise(F.lit("offline")).alias("status"),
         F.when(alive, F.col("_seen.t")).otherwise(F.col("last_seen")).alias("last_seen"),
         F.when(stored, F.col("created_at")).otherwise(F.col("_created.t")).alias("created_at"),
-        F.when(has_edit, F.col("_edit_vals.updated_at")).otherwise(F.col("updated_at")).alias("updated_at"))
-
+        F.when(has_edit, F.col("_edit._o.t")).otherwise(F.col("updated_at")).alias("updated_at"))
+    return out
 
-# ---------------------------------------------------------------- devices
 
-def merge_devices(devices: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The device registry after valid telemetry and status messages (topic device).
+def merge_sites(sites: DataFrame, edits: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The site registry after operator edits and telemetry site identity.
 
-    Telemetry sets 'online'; a status message sets its status; both set last_seen.
-    Telemetry with full site identity sets site_id and vendor. A new device is an
-    'inverter' created at its first message with that message's vendor (or 'unknown');
-    an existing vendor is only replaced by full telemetry.
+    Changes run in time order (request ``ts`` or message ``received_at``; ties: requests
+    by request_id, then messages by seq). An edit sets name, vendor, location, capacity
+    and updated_at; telemetry carrying site_id, name and vendor sets name and vendor.
+    An unknown site is created 'offline' at its first change. Then valid telemetry naming
+    a site that exists at that moment marks it 'ok' and sets last_seen.
     """
+    return apply_site_changes(sites, site_changes(edits, decoded))
+
+
+# ---------------------------------------------------------------- devices
+
+def device_changes(decoded: DataFrame) -> DataFrame:
+    """Valid telemetry and status messages reduced per (topic) device, in a form that
+    combines across batches: ``_status`` (last message's status), ``_first`` (first
+    message's vendor or 'unknown') and ``_site`` (last full-identity telemetry)."""
     msgs = decoded.filter(F.col("kind").isin("telemetry", "status") & F.col("error_code").isNull())
     o = F.struct(F.col("received_at").alias("t"), F.col("seq").alias("i"))
     full = ((F.col("kind") == "telemetry") & (F.col("site_id") != "") & (F.col("site_name") != "")
             & (F.col("oem") != ""))
     new_status = F.when(F.col("kind") == "telemetry", F.lit("online")).otherwise(F.col("status"))
     first_oem = F.when(F.coalesce(F.col("oem"), F.lit("")) != "", F.col("oem")).otherwise(F.lit("unknown"))
-    reduced = msgs.groupBy("device_id").agg(
-        F.max_by(new_status, o).alias("_status"),
-        F.max("received_at").alias("_last"),
-        F.max_by(F.struct(F.col("site_id").alias("s"), F.col("oem").alias("v")), F.when(full, o)).alias("_site"),
-        F.min_by(first_oem, o).alias("_first_oem"),
-        F.min("received_at").alias("_first"))
+    return msgs.groupBy("device_id").agg(
+        F.max(F.struct(o.alias("o"), new_status.alias("v"))).alias("_status"),
+        F.min(F.struct(o.alias("o"), first_oem.alias("v"))).alias("_first"),
+        F.max(F.when(F.coalesce(full, F.lit(False)),
+                     F.struct(o.alias("o"), F.col("site_id").alias("s"), F.col("oem").alias("v")))).alias("_site"))
+
+
+def combine_device_changes(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Reduced device changes of two batches as one."""
+    return a.unionByName(b).groupBy("device_id").agg(
+        F.max("_status").alias("_status"), F.min("_first").alias("_first"), F.max("_site").alias("_site"))
+
+
+def apply_device_changes(devices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The device snapshot after reduced changes."""
     known = devices.select(*DEVICE_COLUMNS).withColumn("_stored", F.lit(True))
-    merged = known.join(reduced, "device_id", "full_outer")
+    merged = known.join(changes, "device_id", "full_outer")
     stored = F.col("_stored").isNotNull()
-    touched = F.col("_last").isNotNull()
+    touched = F.col("_status").isNotNull()
     return merged.select(
         "device_id",
         F.coalesce(F.col("_site.s"), F.col("site_id")).alias("site_id"),
         F.when(stored, F.col("device_type")).otherwise(F.lit("inverter")).alias("device_type"),
-        F.coalesce(F.col("_site.v"), F.when(stored, F.col("oem")).otherwise(F.col("_first_oem"))).alias("oem"),
+        F.coalesce(F.col("_site.v"), F.when(stored, F.col("oem")).otherwise(F.col("_first.v"))).alias("oem"),
         F.when(stored, F.col("model")).alias("model"),
-        F.when(touched, F.col("_status")).otherwise(F.col("status")).alias("status"),
-        F.when(touched, F.col("_last")).otherwise(F.col("last_seen")).alias("last_seen"),
-        F.when(stored, F.col("created_at")).otherwise(F.col("_first")).alias("created_at"))
+        F.when(touched, F.col("_status.v")).otherwise(F.col("status")).alias("status"),
+        F.when(touched, F.col("_status.o.t")).otherwise(F.col("last_seen")).alias("last_seen"),
+        F.when(stored, F.col("created_at")).otherwise(F.col("_first.o.t")).alias("created_at"))
+
+
+def merge_devices(devices: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The device registry after valid telemetry and status messages (topic device).
+
+    Telemetry sets 'online'; a status message sets its status; both set last_seen.
+    Telemetry with full site identity sets site_id and vendor. A new device is an
+    'inverter' created at its first message with that message's vendor (or 'unknown');
+    an existing vendor is only replaced by full telemetry.
+    """
+    return apply_device_changes(devices, device_changes(decoded))
 
 
 # ---------------------------------------------------------------- battery settings

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def try_read(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
@@ -43,14 +44,20 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
-               partition_by: list[str] | None = None, sort_within: list | None = None) -> DataFrame:
+               partition_by: list[str] | None = None, sort_within: list | None = None,
+               prune_col: str | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
     Returns the rows that were new. Re-running with the same rows appends nothing.
+    With ``prune_col`` (a partition column that is a function of the key, such as the
+    date of a reading), only the stored partitions the new rows fall in are read.
     The new rows are written to a staging folder first, so the anti-join never reads
     the files being written.
     """
     existing = try_read(spark, path)
+    if existing is not None and prune_col is not None:
+        values = [r[0] for r in df.select(prune_col).distinct().collect()]
+        existing = existing.filter(F.col(prune_col).isin(values))
     fresh = df if existing is None else df.join(existing.select(*key).distinct(), key, "left_anti")
     staged = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     write_snapshot(fresh, staged, partition_by)

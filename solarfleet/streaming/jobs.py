@@ -1 +1,392 @@
-"""Structured Streaming jobs (filled in below)."""
+"""The continuous jobs as Structured Streaming queries.
+
+Every job reads its source table as a stream (``max_files_per_trigger`` sets the
+micro-batch size), runs ``foreachBatch`` to the end of the available input with a
+checkpoint under ``out_root``, and returns its final output table. Any number of
+micro-batches, stops and restarts gives the same final output as the batch job.
+
+Streams delivered in sequence order use one late rule: a row more than ``delay``
+older than the newest earlier row is ignored. The watermark after a batch is the
+newest time seen minus ``delay``; rows at or after it are held back in state until
+the watermark passes them (or the input ends), so results never depend on where
+one micro-batch ends and the next begins. With ``final=True`` (the default, for a
+stored table that is complete) the end of the available input is the end of the
+stream and everything still held back is released; a continuous run that will see
+more input later passes ``final=False``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from solarfleet import schemas
+from solarfleet.functions.common import interval_micros, to_datetime
+from solarfleet.functions.lateness import drop_late
+from solarfleet.operators import alerts, commands, ingest, liveness, registry, telemetry
+from solarfleet.plans import defaults as D
+from solarfleet.plans.fleet_tables import FleetTables
+from solarfleet.session import new_run_dir
+from solarfleet.sources import store
+from solarfleet.sources.messages import decode_messages, inbound_messages
+from solarfleet.streaming.runtime import BatchState, run_to_end, table_stream_of
+
+MAX_US = "max_us bigint"
+
+
+def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
+    return out_root or new_run_dir(spark, job)
+
+
+def _epoch_us(value) -> int:
+    t = to_datetime(value)
+    return int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
+
+
+def _max_us(df: DataFrame, col: str) -> int | None:
+    """The newest time of a batch (one aggregated value)."""
+    return df.agg(F.max(F.unix_micros(F.col(col)))).first()[0]
+
+
+def _newer(a: int | None, b: int | None) -> int | None:
+    vals = [v for v in (a, b) if v is not None]
+    return max(vals) if vals else None
+
+
+class _Clock:
+    """The newest event time seen so far, carried between batches."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.state = BatchState(spark, folder, MAX_US)
+
+    def before(self, batch_id: int | None) -> int | None:
+        row = self.state.load(batch_id).first()
+        return None if row is None else row[0]
+
+    def save(self, batch_id: int, value: int | None) -> None:
+        self.state.save(batch_id, self.spark.createDataFrame([(value,)], MAX_US))
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    df = store.try_read(spark, path)
+    if df is None:
+        raise RuntimeError(f"the stream produced no output at {path}")
+    return df
+
+
+# ---------------------------------------------------------------- message ingestion
+
+def stream_ingest(spark: SparkSession, root: str, out_root: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuous ingestion: readings (by date), dead letters and registry snapshots.
+
+    Readings and dead letters are keyed appends, so copies of a seq and batches
+    replayed after a restart are stored once. The registry is carried as reduced
+    changes (per-column latest write) and a snapshot is written for every batch.
+    """
+    out = _out(spark, out_root, "stream-ingest")
+    t = FleetTables(spark, root)
+    empty = decode_messages(inbound_messages(spark.createDataFrame([], t.messages.schema)))
+    dev_state = BatchState(spark, os.path.join(out, "_state", "device_changes"),
+                           registry.device_changes(empty).schema)
+    no_edits = registry.site_edits(spark.createDataFrame([], t.api_requests.schema))
+    site_state = BatchState(spark, os.path.join(out, "_state", "site_changes"),
+                            registry.site_changes(no_edits, empty).schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(inbound_messages(batch)).persist()
+        readings = ingest.with_date(ingest.ingest_telemetry(decoded))
+        store.append_new(spark, readings, os.path.join(out, "telemetry"), ["id"], partition_by=["date"],
+                         sort_within=["device_id", "ts"], prune_col="date")
+        store.append_new(spark, ingest.dead_letters(decoded), os.path.join(out, "device_errors"), ["id"])
+        devs = dev_state.save(batch_id, registry.combine_device_changes(
+            dev_state.load(batch_id), registry.device_changes(decoded)))
+        sites = site_state.save(batch_id, registry.combine_site_changes(
+            site_state.load(batch_id), registry.site_changes(no_edits, decoded)))
+        _snapshot(spark, registry.apply_device_changes(t.devices, devs), os.path.join(out, "devices"), batch_id)
+        _snapshot(spark, registry.apply_site_changes(t.sites, sites), os.path.join(out, "sites"), batch_id)
+        decoded.unpersist()
+
+    run_to_end(table_stream_of(spark, root, "messages", max_files_per_trigger), process,
+               os.path.join(out, "_checkpoints", "ingest"))
+    return _read(spark, os.path.join(out, "telemetry")).select(*telemetry.READING_COLUMNS)
+
+
+def _snapshot(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> None:
+    path = os.path.join(folder, f"batch_id={batch_id:012d}")
+    if store.try_read(spark, path) is None:
+        store.write_snapshot(df, path)
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest registry snapshot written by :func:`stream_ingest`."""
+    df = spark.read.parquet(folder)
+    last = df.agg(F.max("batch_id")).first()[0]
+    return df.filter(F.col("batch_id") == last).drop("batch_id")
+
+
+# ---------------------------------------------------------------- battery alerts
+
+def stream_battery_alerts(spark: SparkSession, root: str, cooldown="30 minutes", delay="10 minutes",
+                          out_root: str | None = None, max_files_per_trigger: int | None = None,
+                          final: bool = True) -> DataFrame:
+    """Continuous battery-critical alerting with the per-device cooldown carried across
+    micro-batches. Candidates wait in state until the watermark passes them and are
+    then replayed after each device's last fired alert."""
+    out = _out(spark, out_root, "stream-battery")
+    t = FleetTables(spark, root)
+    delay_us = interval_micros(delay)
+    clock = _Clock(spark, os.path.join(out, "_state", "clock"))
+    cand_schema = "reading_id bigint, device_id string, site_id string, alert_type string, severity string, " \
+                  "message string, detected_at timestamp"
+    pending = BatchState(spark, os.path.join(out, "_state", "pending"), cand_schema)
+    fired_state = BatchState(spark, os.path.join(out, "_state", "last_fired"), "device_id string, detected_at timestamp")
+    alerts_path = os.path.join(out, "alerts")
+
+    def fire(release: DataFrame, last: DataFrame) -> DataFrame:
+        fired = alerts.battery_alerts(release, cooldown, last_fired=last)
+        store.append_new(spark, fired, alerts_path, ["reading_id"])
+        return fired
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prior = clock.before(batch_id)
+        kept = drop_late(batch, "id", "ts", delay_us, prior)
+        now = _newer(prior, _max_us(batch, "ts"))
+        cands = alerts.battery_alert_candidates(kept, t.devices, t.sites, t.device_battery_config).select(
+            *alerts.FIRED_COLUMNS)
+        pool = pending.load(batch_id).unionByName(cands)
+        due = F.unix_micros("detected_at") < F.lit(now - delay_us) if now is not None else F.lit(False)
+        last = fired_state.load(batch_id)
+        fired = fire(pool.filter(due), last)
+        new_last = last.unionByName(fired.select("device_id", "detected_at")).groupBy("device_id").agg(
+            F.max("detected_at").alias("detected_at"))
+        fired_state.save(batch_id, new_last)
+        pending.save(batch_id, pool.filter(~due))
+        clock.save(batch_id, now)
+
+    run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
+               os.path.join(out, "_checkpoints", "battery"))
+    if final:
+        fire(pending.load(), fired_state.load())
+    return _read(spark, alerts_path)
+
+
+# ---------------------------------------------------------------- device liveness
+
+def stream_device_liveness(spark: SparkSession, root: str, timeout="2 minutes", delay="10 minutes",
+                           end=D.SPAN_END, out_root: str | None = None,
+                           max_files_per_trigger: int | None = None, final: bool = True) -> DataFrame:
+    """Online and offline transitions per device from the message stream.
+
+    Silence produces the offline transition: once the watermark passes a device's
+    last message plus the timeout, no later message can prevent it.
+    """
+    out = _out(spark, out_root, "stream-liveness")
+    delay_us = interval_micros(delay)
+    end_us = _epoch_us(end)
+    clock = _Clock(spark, os.path.join(out, "_state", "clock"))
+    ev_schema = "device_id string, at timestamp, seq bigint, status string"
+    pending = BatchState(spark, os.path.join(out, "_state", "pending"), ev_schema)
+    context = BatchState(spark, os.path.join(out, "_state", "context"), ev_schema)
+    changes_path = os.path.join(out, "changes")
+
+    def emit(release: DataFrame, ctx: DataFrame, until_us: int) -> None:
+        until = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=until_us)
+        changes = liveness.device_status_changes(release, timeout, until, ctx)
+        store.append_new(spark, changes, changes_path, ["device_id", "at"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        events = liveness.status_events(decode_messages(inbound_messages(batch)))
+        prior = clock.before(batch_id)
+        kept = drop_late(events, "seq", "at", delay_us, prior)
+        now = _newer(prior, _max_us(events, "at"))
+        pool = pending.load(batch_id).unionByName(kept.select("device_id", "at", "seq", "status"))
+        wm = None if now is None else now - delay_us
+        due = F.unix_micros("at") < F.lit(wm) if wm is not None else F.lit(False)
+        ctx = context.load(batch_id)
+        release = pool.filter(due)
+        if wm is not None:
+            emit(release, ctx, min(end_us, wm - 1))
+        last = ctx.unionByName(release).groupBy("device_id").agg(
+            F.max(F.struct("at", "seq", "status")).alias("e")).select("device_id", "e.*")
+        context.save(batch_id, last)
+        pending.save(batch_id, pool.filter(~due))
+        clock.save(batch_id, now)
+
+    run_to_end(table_stream_of(spark, root, "messages", max_files_per_trigger), process,
+               os.path.join(out, "_checkpoints", "liveness"))
+    if final:
+        emit(pending.load(), context.load(), end_us)
+    return _read(spark, changes_path)
+
+
+# ---------------------------------------------------------------- site offline sweep
+
+def stream_site_offline(spark: SparkSession, root: str, start=D.SPAN_START, end=D.SPAN_END,
+                        minutes: float = 60, tick="1 minute", cooldown="1 hour", delay="10 minutes",
+                        out_root: str | None = None, max_files_per_trigger: int | None = None,
+                        final: bool = True) -> DataFrame:
+    """Continuous site-offline alerting. Sightings are kept reduced per site and
+    ``minutes`` bucket; after each batch the sweep is replayed up to the watermark and
+    new alerts are appended. Sites that never report still alert."""
+    out = _out(spark, out_root, "stream-offline")
+    t = FleetTables(spark, root)
+    delay_us = interval_micros(delay)
+    bucket_us = interval_micros(dt.timedelta(minutes=minutes))
+    clock = _Clock(spark, os.path.join(out, "_state", "clock"))
+    seen = BatchState(spark, os.path.join(out, "_state", "sightings"),
+                      "site_id string, bucket bigint, first_ts timestamp, last_ts timestamp")
+    alerts_path = os.path.join(out, "alerts")
+    t0 = to_datetime(start)
+
+    def sweep(reduced: DataFrame, until) -> None:
+        sightings = reduced.select("site_id", F.col("first_ts").alias("ts")).unionByName(
+            reduced.select("site_id", F.col("last_ts").alias("ts")))
+        fired = alerts.site_offline_alerts(t.sites, sightings, start, until, minutes, tick, cooldown)
+        store.append_new(spark, fired, alerts_path, ["site_id", "fired_at"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prior = clock.before(batch_id)
+        kept = drop_late(batch, "id", "ts", delay_us, prior)
+        now = _newer(prior, _max_us(batch, "ts"))
+        fresh = (alerts.site_sightings(kept, t.devices)
+                 .groupBy("site_id", F.floor(F.unix_micros("ts") / F.lit(bucket_us)).alias("bucket"))
+                 .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+        reduced = seen.save(batch_id, seen.load(batch_id).unionByName(fresh).groupBy("site_id", "bucket").agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+        clock.save(batch_id, now)
+        if now is not None:
+            until = min(to_datetime(end), dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+                        + dt.timedelta(microseconds=now - delay_us - 1))
+            if until >= t0:
+                sweep(reduced, until)
+
+    run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
+               os.path.join(out, "_checkpoints", "offline"))
+    if final:
+        sweep(seen.load(), end)
+    return _read(spark, alerts_path)
+
+
+# ---------------------------------------------------------------- hourly rollup
+
+_PARTIAL = ", ".join([f"sum_{m} double, n_{m} bigint" for m in telemetry.MEASURES])
+
+
+def stream_hourly_rollup(spark: SparkSession, root: str, delay="10 minutes", out_root: str | None = None,
+                         max_files_per_trigger: int | None = None, final: bool = True) -> DataFrame:
+    """The hourly rollup emitted once per (device, hour) as the hour closes: partial sums
+    of open hours wait in state until the watermark passes the hour's end."""
+    out = _out(spark, out_root, "stream-hourly")
+    delay_us = interval_micros(delay)
+    hour_us = 3600 * 1_000_000
+    clock = _Clock(spark, os.path.join(out, "_state", "clock"))
+    open_hours = BatchState(spark, os.path.join(out, "_state", "open_hours"),
+                            f"device_id string, hour timestamp, {_PARTIAL}, record_count bigint")
+    rollup_path = os.path.join(out, "hourly")
+    sums = [c for m in telemetry.MEASURES for c in (f"sum_{m}", f"n_{m}")]
+
+    def close(hours: DataFrame) -> None:
+        rows = hours.select("device_id", "hour", *[(F.col(f"sum_{m}") / F.col(f"n_{m}")).alias(f"avg_{m}")
+                                                   for m in telemetry.MEASURES], "record_count")
+        store.append_new(spark, rows, rollup_path, ["device_id", "hour"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prior = clock.before(batch_id)
+        kept = drop_late(batch, "id", "ts", delay_us, prior).filter(F.col("ts").isNotNull())
+        now = _newer(prior, _max_us(batch, "ts"))
+        fresh = kept.groupBy("device_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+            *[a for m in telemetry.MEASURES for a in (F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}"))],
+            F.count(F.lit(1)).alias("record_count"))
+        merged = open_hours.load(batch_id).unionByName(fresh).groupBy("device_id", "hour").agg(
+            *[F.sum(c).alias(c) for c in sums], F.sum("record_count").alias("record_count"))
+        closed = (F.unix_micros("hour") + F.lit(hour_us) <= F.lit(now - delay_us)) if now is not None else F.lit(False)
+        open_hours.save(batch_id, merged.filter(~closed))
+        close(merged.filter(closed))
+        clock.save(batch_id, now)
+
+    run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
+               os.path.join(out, "_checkpoints", "hourly"))
+    if final:
+        close(open_hours.load())
+    return _read(spark, rollup_path)
+
+
+# ---------------------------------------------------------------- notifications
+
+def stream_notifications(spark: SparkSession, root: str, out_root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuous fan-out of new alerts to recipients; the subscription table is read
+    again for every micro-batch, so subscription changes apply to the next alerts."""
+    out = _out(spark, out_root, "stream-notify")
+    t = FleetTables(spark, root)
+    path = os.path.join(out, "recipients")
+    outbox = os.path.join(out, "notification_outbox")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        subscribers = FleetTables(spark, root).alert_subscribers
+        recipients = alerts.alert_recipients(batch, subscribers)
+        store.append_new(spark, recipients, path, ["alert_id", "email"])
+        rendered = alerts.notification_outbox(batch, recipients, t.sites, t.devices)
+        store.append_new(spark, rendered, outbox, ["alert_id", "channel", "recipient"])
+
+    run_to_end(table_stream_of(spark, root, "device_alerts", max_files_per_trigger), process,
+               os.path.join(out, "_checkpoints", "notify"))
+    return _read(spark, path)
+
+
+# ---------------------------------------------------------------- commands
+
+_BOTH = ["src", "request_id", "ts", "method", "path", "status_code", "header_token", "cookie_token", "body",
+         "seq", "topic", "payload", "received_at"]
+
+
+def _widen(df: DataFrame, src: str, have: list[str], schema) -> DataFrame:
+    types = {f.name: f.dataType for f in schema}
+    return df.select(F.lit(src).alias("src"), *[F.col(c) if c in have else F.lit(None).cast(types[c]).alias(c)
+                                                for c in _BOTH[1:]])
+
+
+def stream_commands(spark: SparkSession, root: str, out_root: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Continuous command handling over two streams (API requests and device
+    messages): requests create commands, responses close them, and after every batch
+    the pending commands of registered devices are emitted again (at least once)."""
+    out = _out(spark, out_root, "stream-commands")
+    t = FleetTables(spark, root)
+    wide = {f.name: f for f in list(schemas.API_REQUESTS) + list(schemas.MESSAGES)}
+    wide_schema = [wide[c] for c in _BOTH[1:]]
+    req = _widen(table_stream_of(spark, root, "api_requests", max_files_per_trigger), "request",
+                 schemas.API_REQUESTS.fieldNames(), wide_schema)
+    msg = _widen(table_stream_of(spark, root, "messages", max_files_per_trigger), "message",
+                 schemas.MESSAGES.fieldNames(), wide_schema)
+    responses = BatchState(spark, os.path.join(out, "_state", "responses"),
+                           "command_id bigint, received_at timestamp, seq bigint, status string")
+    created_path = os.path.join(out, "created")
+    snapshots = os.path.join(out, "commands")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        requests = batch.filter(F.col("src") == "request").select(*schemas.API_REQUESTS.fieldNames())
+        messages = batch.filter(F.col("src") == "message").select(*schemas.MESSAGES.fieldNames())
+        created = commands.commands_from_requests(commands.enqueue_commands(requests))
+        store.append_new(spark, created, created_path, ["id"])
+        fresh = commands.command_responses(decode_messages(inbound_messages(messages)))
+        reduced = responses.save(batch_id, responses.load(batch_id).unionByName(
+            fresh.select("command_id", "received_at", "seq", "status")).groupBy("command_id").agg(
+            F.max(F.struct("received_at", "seq", "status")).alias("r")).select("command_id", "r.*"))
+        all_created = store.try_read(spark, created_path)
+        table = t.commands.select(*commands.COMMAND_COLUMNS)
+        if all_created is not None:
+            table = table.unionByName(all_created.select(*commands.COMMAND_COLUMNS))
+        result = commands.apply_command_responses(table, reduced)
+        _snapshot(spark, result, snapshots, batch_id)
+        outbound = commands.dispatch_commands(
+            latest_snapshot(spark, snapshots), t.devices).withColumn("batch_id", F.lit(batch_id))
+        store.append_new(spark, outbound, os.path.join(out, "outbound"), ["batch_id", "id"])
+
+    run_to_end(req.unionByName(msg), process, os.path.join(out, "_checkpoints", "commands"))
+    return latest_snapshot(spark, snapshots)
