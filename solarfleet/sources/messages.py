@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarfleet import schemas
-from solarfleet.functions.json import is_number_type, json_type, parse_object, text_field
+from solarfleet.functions.json import is_number_type, parse_object
 
 INBOUND_TOPIC = r"^solar/[^/]+/(telemetry|status|response)$"
 MEASURES = ("pv_voltage", "battery_voltage", "current", "temperature")
@@ -51,30 +51,12 @@ def inbound_messages(messages: DataFrame, streaming: bool = False) -> DataFrame:
         "seq", "topic", "payload", "received_at")
     if streaming:
         return kept
-    return kept.dropDuplicates(["seq"])
+    # Copies of a seq are identical rows, so a hash distinct (with map-side
+    # pre-aggregation) removes them without sorting the log.
+    return kept.distinct()
 
 
-def _measure(v: Column, name: str) -> tuple[Column, Column]:
-    """(value, bad) for a measure: a JSON number or numeric text; NULL if absent or null."""
-    t = json_type(v, name)
-    text = F.try_variant_get(v, f"$.{name}", "string")
-    value = (F.when(is_number_type(t), F.try_variant_get(v, f"$.{name}", "double"))
-             .when((t == "STRING") & text.rlike(_DECIMAL_TEXT),
-                   F.trim(text).try_cast("double")))
-    bad = t.isNotNull() & (t != "VOID") & ~is_number_type(t) & ~(
-        (t == "STRING") & F.coalesce(text.rlike(_DECIMAL_TEXT), F.lit(False)))
-    return value, bad
-
-
-def _command_id(v: Column) -> Column:
-    """An integer command id, or digit text read as one; anything else is NULL."""
-    t = json_type(v, "command_id")
-    text = F.try_variant_get(v, "$.command_id", "string")
-    as_double = F.try_variant_get(v, "$.command_id", "double")
-    return (F.when((t == "BIGINT") | (t == "INT"), F.try_variant_get(v, "$.command_id", "bigint"))
-            .when(is_number_type(t) & (as_double == F.floor(as_double)),
-                  F.try_variant_get(v, "$.command_id", "bigint"))
-            .when((t == "STRING") & text.rlike(_DIGITS), text.try_cast("bigint")))
+_FIELDS = ("device_id", "site_id", "site_name", "oem", "status", "command_id", *MEASURES)
 
 
 def decode_messages(inbound: DataFrame) -> DataFrame:
@@ -84,41 +66,84 @@ def decode_messages(inbound: DataFrame) -> DataFrame:
     payload's own device id (stored readings use it, as devices sometimes spell it
     differently). Checks apply in order: invalid JSON, then (telemetry only) a missing
     device id, then a measure that is not a number.
+
+    The work runs in layers so that nothing is computed twice per message: the payload
+    is parsed once, each field is looked up once (its JSON type and its text), and the
+    checks then work on those columns.
     """
-    kind = F.split_part(F.col("topic"), F.lit("/"), F.lit(3))
-    df = inbound.select(
+    parsed = inbound.select(
         "seq", "received_at",
         F.split_part(F.col("topic"), F.lit("/"), F.lit(2)).alias("device_id"),
-        kind.alias("kind"),
+        F.split_part(F.col("topic"), F.lit("/"), F.lit(3)).alias("kind"),
         parse_object(F.col("payload")).alias("_v"))
     v = F.col("_v")
+    fields = parsed.select(
+        "seq", "received_at", "device_id", "kind", v.isNotNull().alias("_ok"),
+        *[c for f in _FIELDS for c in (
+            F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"_t_{f}"),
+            F.try_variant_get(v, f"$.{f}", "string").alias(f"_s_{f}"))])
+
+    def text(f: str) -> Column:
+        return F.when(F.col(f"_t_{f}") == "STRING", F.col(f"_s_{f}"))
+
+    def numeric_text(f: str) -> Column:
+        return (F.col(f"_t_{f}") == "STRING") & F.coalesce(F.col(f"_s_{f}").rlike(_DECIMAL_TEXT), F.lit(False))
+
+    def measure(f: str) -> Column:
+        t = F.col(f"_t_{f}")
+        return (F.when(is_number_type(t), F.col(f"_s_{f}").try_cast("double"))
+                .when(numeric_text(f), F.trim(F.col(f"_s_{f}")).try_cast("double")))
+
+    def bad_measure(f: str) -> Column:
+        t = F.col(f"_t_{f}")
+        return t.isNotNull() & (t != "VOID") & ~is_number_type(t) & ~numeric_text(f)
+
+    cid_t, cid_s = F.col("_t_command_id"), F.col("_s_command_id")
+    cid_num = cid_s.try_cast("double")
+    command_id = (F.when(cid_t.isin("BIGINT", "INT"), cid_s.try_cast("bigint"))
+                  .when(is_number_type(cid_t) & (cid_num == F.floor(cid_num)), cid_num.try_cast("bigint"))
+                  .when((cid_t == "STRING") & cid_s.rlike(_DIGITS), cid_s.try_cast("bigint")))
+    values = fields.select(
+        "seq", "received_at", "device_id", "kind", "_ok",
+        *[text(f).alias(f"_x_{f}") for f in ("device_id", "site_id", "site_name", "oem", "status")],
+        *[measure(m).alias(f"_m_{m}") for m in MEASURES],
+        _any([bad_measure(m) for m in MEASURES]).alias("_bad_any"),
+        command_id.alias("_cid"))
+
     k = F.col("kind")
-    measures = {m: _measure(v, m) for m in MEASURES}
-    any_bad = F.lit(False)
-    for _, bad in measures.values():
-        any_bad = any_bad | F.coalesce(bad, F.lit(False))
-    payload_device = text_field(v, "device_id")
-    oem_text = text_field(v, "oem")
-    status_text = text_field(v, "status")
+    ok = F.col("_ok")
     telemetry = k == "telemetry"
-    error = (F.when(v.isNull(), F.lit(INVALID_JSON))
+    payload_device = F.col("_x_device_id")
+    oem_text, status_text = F.col("_x_oem"), F.col("_x_status")
+    error = (F.when(~ok, F.lit(INVALID_JSON))
              .when(telemetry & F.coalesce(payload_device == "", F.lit(True)), F.lit(MISSING_DEVICE_ID))
-             .when(telemetry & any_bad, F.lit(INVALID_NUMBER)))
-    return df.select(
+             .when(telemetry & F.col("_bad_any"), F.lit(INVALID_NUMBER)))
+    decoded = values.select(
         "seq", "device_id", "kind",
         payload_device.alias("payload_device_id"),
-        F.when(telemetry, text_field(v, "site_id")).alias("site_id"),
-        F.when(telemetry, text_field(v, "site_name")).alias("site_name"),
+        F.when(telemetry, F.col("_x_site_id")).alias("site_id"),
+        F.when(telemetry, F.col("_x_site_name")).alias("site_name"),
         F.when(telemetry, oem_text)
-         .when((k == "status") & v.isNotNull(),
+         .when((k == "status") & ok,
                F.when(F.coalesce(oem_text, F.lit("")) == "", F.lit("unknown")).otherwise(oem_text))
          .alias("oem"),
-        *[F.when(telemetry, val).alias(m) for m, (val, _) in measures.items()],
-        F.when((k == "status") & v.isNotNull(),
+        *[F.when(telemetry, F.col(f"_m_{m}")).alias(m) for m in MEASURES],
+        F.when((k == "status") & ok,
                F.when(F.coalesce(status_text, F.lit("")) == "", F.lit("online")).otherwise(status_text))
-         .when((k == "response") & v.isNotNull(),
+         .when((k == "response") & ok,
                F.when(F.coalesce(status_text, F.lit("")) == "", F.lit("completed")).otherwise(status_text))
          .alias("status"),
-        F.when(k == "response", _command_id(v)).alias("command_id"),
+        F.when(k == "response", F.col("_cid")).alias("command_id"),
         error.alias("error_code"),
         "received_at")
+    # Downstream filters (on error_code or kind) must not be pushed below this point:
+    # the optimizer would inline the decoding expressions into the filter and parse
+    # every payload many times. Fields leave through a generator, which is a barrier.
+    return decoded.select(F.inline(F.array(F.struct(*DECODED_COLUMNS))))
+
+
+def _any(conditions: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in conditions:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
