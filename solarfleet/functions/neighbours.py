@@ -44,3 +44,25 @@ def with_neighbour_times(df: DataFrame, group_cols: Sequence[str], ts_col: str,
     if nxt:
         out = out.withColumn(nxt, F.coalesce(F.col("_lead"), F.col("_after")))
     return out.drop("_bk", "_lag", "_lead", "_before", "_after")
+
+
+def fill_forward(df: DataFrame, group_cols: Sequence[str], ts_col: str, tie_col: str, value_col: str,
+                 bucket_us: int, name: str) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value_col`` at or before each row of its group in
+    (``ts_col``, ``tie_col``) order.
+
+    Windows run per (group, time bucket); a row whose bucket holds no earlier value
+    takes the last value of the nearest earlier bucket from a per-bucket summary.
+    ``value_col`` must grow with the order (like a start time), so a bucket's last
+    value is its greatest.
+    """
+    keys = list(group_cols)
+    base = df.withColumn("_fb", F.floor(F.unix_micros(F.col(ts_col)) / F.lit(bucket_us)))
+    upto = (Window.partitionBy(*keys, "_fb").orderBy(ts_col, tie_col)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inside = base.withColumn("_fin", F.last(value_col, ignorenulls=True).over(upto))
+    summary = base.groupBy(*keys, "_fb").agg(F.max(value_col).alias("_fmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_fb", F.max("_fmax").over(earlier).alias("_fprev"))
+    out = inside.join(summary, [*keys, "_fb"], "left")
+    return out.withColumn(name, F.coalesce(F.col("_fin"), F.col("_fprev"))).drop("_fb", "_fin", "_fprev")

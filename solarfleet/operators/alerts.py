@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from solarfleet.functions import battery as B
 from solarfleet.functions.common import interval_micros, js_number_text, round_half_up, to_datetime
+from solarfleet.functions.neighbours import fill_forward, with_neighbour_times
+from solarfleet.session import shared_dir
 from solarfleet.operators.battery import with_limits
 from solarfleet.operators.liveness import offline_sites
 
@@ -80,8 +82,12 @@ def _fold_burst(times: Column, cooldown_us: int) -> Column:
     return F.aggregate(times, init, step, lambda acc: acc["fired"])
 
 
+MAX_FOLD = 4096
+
+
 def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
-                   resolutions: DataFrame | None = None, last_fired: DataFrame | None = None) -> DataFrame:
+                   resolutions: DataFrame | None = None, last_fired: DataFrame | None = None,
+                   max_fold: int = MAX_FOLD) -> DataFrame:
     """Replay battery candidates through the per-device cooldown; return those that fire.
 
     Candidates are taken per device in (detected_at, reading_id) order. A candidate
@@ -89,6 +95,12 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
     fired alert -- not its last candidate: with 30 minutes, candidates at minutes 0,
     20, 30, 50 and 61 fire at 0, 30 and 61.
 
+    A gap of a full cooldown always fires, so candidates are cut into bursts there.
+    A burst of at most ``max_fold`` candidates is folded in one array expression; a
+    longer one (a device critical for a long time) follows next-firing pointers by
+    pointer doubling, in log-depth rounds of joins, so no burst is ever held by one
+    task whole.
+
     ``resolutions`` (``alert_reading_id``, ``resolved_at``) optionally resolve fired
     alerts; a candidate after the resolution of the last fired alert fires at once.
     ``last_fired`` (``device_id``, ``detected_at``) continues a replay: each device's
@@ -107,23 +119,89 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
               for n in ("site_id", "alert_type", "severity", "message")],
             "detected_at").withColumn("_t", F.unix_micros("detected_at"))
         c = c.unionByName(seeds)
-    order = Window.partitionBy("device_id").orderBy("_t", "reading_id")
-    gap = F.col("_t") - F.lag("_t").over(order)
-    starts = c.withColumn("_start", F.when(gap.isNull() | (gap >= cd), 1).otherwise(0))
-    bursts = starts.withColumn("_burst", F.sum("_start").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # One row per burst with its distinct candidate times in order; a burst never
-    # holds candidates a full cooldown apart, so the fold is short compared with the
-    # device's history.
-    folded = (bursts.groupBy("device_id", "_burst")
-              .agg(F.array_sort(F.collect_set("_t")).alias("_times"))
-              .select("device_id", "_burst", F.explode(_fold_burst(F.col("_times"), cd)).alias("_t")))
-    fired = bursts.join(folded, ["device_id", "_burst", "_t"], "left_semi")
-    # Equal times: only the first candidate (smallest reading id) of a time fires.
+    # Equal times: only the first candidate of a time can fire (the next one is 0 later).
     first_of_time = Window.partitionBy("device_id", "_t").orderBy("reading_id")
-    return (fired.withColumn("_k", F.row_number().over(first_of_time))
-            .filter((F.col("_k") == 1) & F.col("reading_id").isNotNull())
-            .select(*FIRED_COLUMNS))
+    c = c.withColumn("_k", F.row_number().over(first_of_time)).filter(F.col("_k") == 1).drop("_k")
+    bucket = max(cd, 24 * 3600 * 1_000_000)
+    timed = with_neighbour_times(c, ["device_id"], "detected_at", "reading_id", bucket, prev="_prev", nxt=None)
+    starts = timed.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") >= cd),
+                                                F.col("_us")))
+    marked = fill_forward(starts, ["device_id"], "detected_at", "reading_id", "_start", bucket, "_burst")
+    marked = marked.drop("_prev", "_start", "_us").persist()
+    sizes = marked.groupBy("device_id", "_burst").agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.filter(F.col("_n") <= max_fold).select("device_id", "_burst")
+    folded = (marked.join(small, ["device_id", "_burst"], "left_semi")
+              .groupBy("device_id", "_burst")
+              .agg(F.array_sort(F.collect_list("_t")).alias("_times"))
+              .select("device_id", "_burst", F.explode(_fold_burst(F.col("_times"), cd)).alias("_t")))
+    fired_small = marked.join(folded, ["device_id", "_burst", "_t"], "left_semi")
+    large = marked.join(sizes.filter(F.col("_n") > max_fold).select("device_id", "_burst"),
+                        ["device_id", "_burst"], "left_semi")
+    fired_large = _chain_fires(large, cd)
+    fired = fired_small.select(*FIRED_COLUMNS).unionByName(fired_large.select(*FIRED_COLUMNS))
+    return fired.filter(F.col("reading_id").isNotNull()).select(*FIRED_COLUMNS)
+
+
+def _chain_fires(c: DataFrame, cd: int) -> DataFrame:
+    """Fired candidates of long bursts by pointer doubling.
+
+    Each candidate points to the one that fires next if it fires: the first candidate
+    of its burst at least one cooldown later. With buckets one cooldown wide, that
+    candidate lies in the next bucket (found by a window over that bucket alone) or is
+    the first candidate of a later non-empty bucket (from a per-bucket summary). The
+    fired set is the chain from each burst's first candidate: after round k it holds
+    the first 2^k links, and the jump table squares itself each round.
+    """
+    if not c.take(1):
+        return c.drop("_burst")
+    shared_dir(c.sparkSession)  # checkpoints go to the shared folder
+    node = F.struct(F.col("_t").alias("t"), F.col("reading_id").alias("i"))
+    nodes = c.select("device_id", "_burst", "_t", "reading_id", node.alias("_node"),
+                     F.floor(F.col("_t") / F.lit(cd)).alias("_b"))
+    # Probes: candidate c asks for the first candidate at or after t + cooldown, which
+    # falls in bucket _b + 1.
+    probes = nodes.select("device_id", "_burst", (F.col("_b") + 1).alias("_b"),
+                          (F.col("_t") + F.lit(cd)).alias("_at"), F.lit(0).alias("_kind"),
+                          F.col("_node").alias("_from"), F.lit(None).alias("_cand"))
+    cands = nodes.select("device_id", "_burst", "_b", F.col("_t").alias("_at"), F.lit(1).alias("_kind"),
+                         F.lit(None).cast(probes.schema["_from"].dataType).alias("_from"),
+                         F.col("_node").alias("_cand"))
+    desc = (Window.partitionBy("device_id", "_burst", "_b")
+            .orderBy(F.col("_at").desc(), F.col("_kind").desc(), F.col("_cand.i").desc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = (probes.unionByName(cands)
+              .withColumn("_hit", F.last("_cand", ignorenulls=True).over(desc))
+              .filter(F.col("_kind") == 0)
+              .select("device_id", "_burst", F.col("_b").alias("_target"), "_from", "_hit"))
+    firsts = nodes.groupBy("device_id", "_burst", "_b").agg(F.min("_node").alias("_first"))
+    later = Window.partitionBy("device_id", "_burst").orderBy("_b")
+    firsts = firsts.select("device_id", "_burst", "_b", F.lead("_first").over(later).alias("_next_first"))
+    # No hit in the target bucket: the first candidate of the next non-empty bucket
+    # after the target (or after the probe's own bucket when the target is empty).
+    after_target = firsts.select("device_id", "_burst", F.col("_b").alias("_target"),
+                                 F.col("_next_first").alias("_after_target"), F.lit(True).alias("_target_seen"))
+    after_own = firsts.select("device_id", "_burst", (F.col("_b") + 1).alias("_target"),
+                              F.col("_next_first").alias("_after_own"))
+    jumps = (within.join(after_target, ["device_id", "_burst", "_target"], "left")
+             .join(after_own, ["device_id", "_burst", "_target"], "left")
+             .select("device_id", F.col("_from.t").alias("_id"),
+                     F.coalesce("_hit", F.when(F.col("_target_seen"), F.col("_after_target"))
+                                .otherwise(F.col("_after_own")))["t"].alias("_to")))
+    # A node is (device_id, time): after removing equal-time repeats it is unique.
+    jumps = jumps.checkpoint()
+    reached = c.groupBy("device_id", "_burst").agg(F.min("_t").alias("_id")).select("device_id", "_id").checkpoint()
+    while True:
+        # reached holds the first 2^k links of every chain; one jump of 2^k adds the next 2^k.
+        step = (reached.join(jumps, ["device_id", "_id"]).filter(F.col("_to").isNotNull())
+                .select("device_id", F.col("_to").alias("_id")).checkpoint())
+        if not step.take(1):
+            break
+        reached = reached.unionByName(step).checkpoint()
+        jumps = (jumps.alias("a").join(jumps.alias("b"), (F.col("a.device_id") == F.col("b.device_id"))
+                                       & (F.col("a._to") == F.col("b._id")), "left")
+                 .select(F.col("a.device_id").alias("device_id"), F.col("a._id").alias("_id"),
+                         F.col("b._to").alias("_to")).checkpoint())
+    return c.join(reached.withColumnRenamed("_id", "_t"), ["device_id", "_t"], "left_semi").drop("_burst")
 
 
 def _battery_alerts_with_resolutions(c: DataFrame, cd: int, resolutions: DataFrame) -> DataFrame:

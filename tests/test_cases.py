@@ -355,3 +355,39 @@ def test_number_rows_with_null_keys_and_a_hot_key(spark):
     ref = df.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc(), "id")))
     assert out.join(ref, "id").filter(F.col("position") != F.col("p")).count() == 0
     assert out.count() == 3000
+
+
+def _sequential_replay(times: dict[str, list[int]], cooldown: int) -> set[tuple[str, int]]:
+    fired = set()
+    for device, ts_list in times.items():
+        last = None
+        for t in sorted(ts_list):
+            if last is None or t - last >= cooldown:
+                fired.add((device, t))
+                last = t
+    return fired
+
+
+@pytest.mark.parametrize("max_fold", [1, 3, 4096])
+def test_cooldown_replay_equals_sequential_replay(spark, max_fold):
+    import random
+    rnd = random.Random(7)
+    base = ts("2025-03-02 00:00")
+    times = {d: sorted(rnd.sample(range(0, 600), 80)) for d in ("A", "B", "C")}
+    times["D"] = [0, 1, 2, 3, 200]
+    rows = [(i, d, "S", "battery_critical", "critical", "m", base + dt.timedelta(minutes=m))
+            for i, (d, m) in enumerate((d, m) for d, ms in times.items() for m in ms)]
+    cands = spark.createDataFrame(rows, "reading_id long, device_id string, site_id string, alert_type string, "
+                                        "severity string, message string, detected_at timestamp")
+    fired = alerts.battery_alerts(cands, "30 minutes", max_fold=max_fold)
+    got = {(r["device_id"], int((r["detected_at"].replace(tzinfo=UTC) - base).total_seconds() // 60))
+           for r in fired.collect()}
+    assert got == _sequential_replay(times, 30)
+
+
+def test_cooldown_worked_case_by_pointer_doubling(spark):
+    fired = alerts.battery_alerts(_candidates(spark, [0, 20, 30, 50, 61]), "30 minutes", max_fold=1)
+    assert _minutes(fired) == [0, 30, 61]
+    last = spark.createDataFrame([("D1", ts("2025-03-01 23:50"))], "device_id string, detected_at timestamp")
+    fired = alerts.battery_alerts(_candidates(spark, [0, 20, 30, 50, 61]), "30 minutes", last_fired=last, max_fold=1)
+    assert _minutes(fired) == [20, 50]
