@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.functions.common import interval_micros, to_datetime
@@ -96,14 +96,17 @@ def device_status_changes(events: DataFrame, timeout="2 minutes", end=None,
         silent = silent & (off_us <= F.lit(end_us))
     offline = timed.filter(silent).select("device_id", off_us.alias("_us"), F.lit(None).cast("long").alias("seq"),
                                           F.lit("offline").alias("status"), F.lit(False).alias("_ctx"))
-    timeline = timed.select("device_id", "_us", "seq", "status", "_ctx").unionByName(offline)
-    ordered = Window.partitionBy("device_id").orderBy("_us", F.col("seq").asc_nulls_first())
-    prev = F.lag("status").over(ordered)
-    anchor = F.max(F.when(F.col("_ctx"), F.col("_us"))).over(Window.partitionBy("device_id"))
-    changes = (timeline.withColumn("_prev", prev).withColumn("_anchor", anchor)
-               .filter(~F.col("_ctx") & (F.col("_anchor").isNull() | (F.col("_us") > F.col("_anchor"))))
-               .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))))
-    return changes.select("device_id", "status", F.timestamp_micros("_us").alias("at"))
+    timeline = (timed.select("device_id", "_us", "seq", "status", "_ctx").unionByName(offline)
+                .withColumn("_at", F.timestamp_micros("_us")).drop("_us"))
+    # The previous status on the timeline, from windows per (device, day) stitched at
+    # the day edges, so a busy device is not held by one task.
+    stitched = with_neighbour_times(timeline, ["device_id"], "_at", "seq", 24 * 3600 * 1_000_000,
+                                    prev=None, nxt=None, carry="status")
+    anchors = timeline.filter("_ctx").groupBy("device_id").agg(F.max("_at").alias("_anchor"))
+    changes = (stitched.join(anchors, "device_id", "left")
+               .filter(~F.col("_ctx") & (F.col("_anchor").isNull() | (F.col("_at") > F.col("_anchor"))))
+               .filter(F.col("_prev_status").isNull() | (F.col("_prev_status") != F.col("status"))))
+    return changes.select("device_id", "status", F.col("_at").alias("at"))
 
 
 def _epoch_us(t: dt.datetime) -> int:
