@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from solarfleet.functions.common import interval_micros, to_datetime
 from solarfleet.functions.neighbours import with_neighbour_times
 from solarfleet.functions.ordering import top_n_per_key
+from solarfleet.sources.tables import between_times
 
 WEEK_US = 7 * 24 * 3600 * 1_000_000
 HOUR_US = 3600 * 1_000_000
@@ -75,7 +76,7 @@ class Weeks:
 
 def _in_weeks(telemetry: DataFrame, weeks: Weeks) -> DataFrame:
     """Readings inside the listed weeks with their week index ``_w``."""
-    return (telemetry.filter((F.col("ts") >= F.lit(weeks.lo)) & (F.col("ts") < F.lit(weeks.hi)))
+    return (between_times(telemetry, "ts", weeks.lo, weeks.hi, hi_inclusive=False)
             .withColumn("_w", weeks.index_of(F.col("ts"))).filter(F.col("_w").isNotNull()))
 
 

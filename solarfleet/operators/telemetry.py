@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from solarfleet.functions.common import interval_micros, to_datetime, ts_lit
 from solarfleet.functions.ordering import top_n_per_key
+from solarfleet.sources.tables import between_times
 
 MEASURES = ("pv_voltage", "battery_voltage", "current", "temperature")
 READING_COLUMNS = ["id", "device_id", *MEASURES, "ts"]
@@ -31,8 +32,7 @@ def recent_telemetry(telemetry: DataFrame, n: int | None = 100) -> DataFrame:
 def telemetry_range(telemetry: DataFrame, start, end, n: int | None = 1000) -> DataFrame:
     """Readings with ``start <= ts <= end``; per device the newest ``n`` are kept and
     numbered oldest first (``position`` 1 = oldest kept), as a chart wants them."""
-    in_range = telemetry.select(*READING_COLUMNS).filter(
-        F.col("ts").between(ts_lit(start), ts_lit(end)))
+    in_range = between_times(telemetry, "ts", start, end).select(*READING_COLUMNS)
     kept = top_n_per_key(in_range, ["device_id"], [F.col("ts").desc(), F.col("id").desc()], n, "_newest")
     # Per device at most n rows remain, so this second numbering is bounded per key.
     n_kept = F.count(F.lit(1)).over(Window.partitionBy("device_id"))
@@ -59,7 +59,7 @@ def telemetry_stats(telemetry: DataFrame, start=None, end=None) -> DataFrame:
     """
     df = telemetry
     if start is not None and end is not None:
-        df = df.filter(F.col("ts").between(ts_lit(start), ts_lit(end)))
+        df = between_times(df, "ts", start, end)
     aggs = [F.count(F.lit(1)).alias("total_records")]
     for m in MEASURES:
         aggs += [F.avg(m).alias(f"avg_{m}"), F.min(m).alias(f"min_{m}"), F.max(m).alias(f"max_{m}")]
@@ -100,7 +100,7 @@ def refresh_hourly(hourly: DataFrame | None, telemetry: DataFrame, as_of,
     Running it again over the same readings gives the same table.
     """
     lo, hi = refresh_window(as_of, lookback)
-    recent = telemetry.filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    recent = between_times(telemetry, "ts", lo, hi, hi_inclusive=False)
     fresh = hourly_rollup(recent)
     if hourly is None:
         return fresh, fresh
@@ -117,8 +117,8 @@ def device_anomalies(telemetry: DataFrame, as_of, lookback="1 hour") -> DataFram
     """
     end = to_datetime(as_of)
     hi = F.lit(end)
-    lo = F.lit(end - dt.timedelta(microseconds=interval_micros(lookback)))
-    stats = (telemetry.filter((F.col("ts") > lo) & (F.col("ts") <= hi))
+    stats = (between_times(telemetry, "ts", end - dt.timedelta(microseconds=interval_micros(lookback)), end,
+                           lo_inclusive=False)
              .groupBy("device_id")
              .agg(F.max("temperature").alias("max_t"), F.min("battery_voltage").alias("min_v")))
     found = stats.select("device_id", F.inline(F.array(

@@ -61,7 +61,8 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
     fresh = df if existing is None else df.join(existing.select(*key).distinct(), key, "left_anti")
     staged = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     write_snapshot(fresh, staged, partition_by)
-    staged_df = spark.read.parquet(staged)
+    # An empty partitioned write leaves no data file, so the schema comes from the rows.
+    staged_df = spark.read.schema(fresh.schema).parquet(staged)
     out = staged_df.sortWithinPartitions(*sort_within) if sort_within else staged_df
     writer = out.write.mode("append")
     if partition_by:
