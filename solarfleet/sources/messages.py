@@ -77,11 +77,16 @@ def decode_messages(inbound: DataFrame) -> DataFrame:
         F.split_part(F.col("topic"), F.lit("/"), F.lit(3)).alias("kind"),
         parse_object(F.col("payload")).alias("_v"))
     v = F.col("_v")
-    fields = parsed.select(
-        "seq", "received_at", "device_id", "kind", v.isNotNull().alias("_ok"),
+    # One conversion of the object to a struct of per-field values is much cheaper than
+    # a path lookup per field; keys match exactly, JSON null stays a (VOID) value.
+    as_struct = "struct<" + ", ".join(f"`{f}`: variant" for f in _FIELDS) + ">"
+    split = parsed.select("seq", "received_at", "device_id", "kind", v.isNotNull().alias("_ok"),
+                          F.try_variant_get(v, "$", as_struct).alias("_f"))
+    fields = split.select(
+        "seq", "received_at", "device_id", "kind", "_ok",
         *[c for f in _FIELDS for c in (
-            F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"_t_{f}"),
-            F.try_variant_get(v, f"$.{f}", "string").alias(f"_s_{f}"))])
+            F.schema_of_variant(F.col("_f")[f]).alias(f"_t_{f}"),
+            F.try_variant_get(F.col("_f")[f], "$", "string").alias(f"_s_{f}"))])
 
     def text(f: str) -> Column:
         return F.when(F.col(f"_t_{f}") == "STRING", F.col(f"_s_{f}"))
