@@ -55,10 +55,18 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
     the files being written.
     """
     existing = try_read(spark, path)
-    if existing is not None and prune_col is not None:
+    if existing is None:
+        # Nothing stored yet: no key can repeat, so the rows are written in place.
+        out = df.sortWithinPartitions(*sort_within) if sort_within else df
+        writer = out.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    if prune_col is not None:
         values = [r[0] for r in df.select(prune_col).distinct().collect()]
         existing = existing.filter(F.col(prune_col).isin(values))
-    fresh = df if existing is None else df.join(existing.select(*key).distinct(), key, "left_anti")
+    fresh = df.join(existing.select(*key).distinct(), key, "left_anti")
     staged = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     write_snapshot(fresh, staged, partition_by)
     # An empty partitioned write leaves no data file, so the schema comes from the rows.
