@@ -65,21 +65,20 @@ def battery_alert_candidates(telemetry: DataFrame, devices: DataFrame, sites: Da
 
 # ---------------------------------------------------------------- cooldown replay
 
-def _fold_burst(times: Column, cooldown_us: int) -> Column:
-    """Fold a burst's sorted candidate times into the micro-times that fire.
+def _fold_burst(items: Column) -> Column:
+    """Fold a burst's sorted (time, free-again time) pairs into the times that fire.
 
-    State is (last fired time, fired list). The first candidate of a burst always
-    fires because it follows a gap of at least one cooldown.
+    State is (time the device is free again, fired list). The first candidate of a
+    burst always fires because it follows a gap of at least one cooldown.
     """
-    init = F.struct(F.lit(None).cast("long").alias("last"),
-                    F.array().cast("array<long>").alias("fired"))
+    init = F.struct(F.lit(None).cast("long").alias("free"), F.array().cast("array<long>").alias("fired"))
 
-    def step(acc, t):
-        fires = acc["last"].isNull() | (t - acc["last"] >= F.lit(cooldown_us))
-        return F.struct(F.when(fires, t).otherwise(acc["last"]).alias("last"),
-                        F.when(fires, F.array_append(acc["fired"], t)).otherwise(acc["fired"]).alias("fired"))
+    def step(acc, x):
+        fires = acc["free"].isNull() | (x["_t"] >= acc["free"])
+        return F.struct(F.when(fires, x["_free"]).otherwise(acc["free"]).alias("free"),
+                        F.when(fires, F.array_append(acc["fired"], x["_t"])).otherwise(acc["fired"]).alias("fired"))
 
-    return F.aggregate(times, init, step, lambda acc: acc["fired"])
+    return F.aggregate(items, init, step, lambda acc: acc["fired"])
 
 
 MAX_FOLD = 4096
@@ -108,8 +107,6 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
     """
     cd = interval_micros(cooldown)
     c = candidates.select(*FIRED_COLUMNS).withColumn("_t", F.unix_micros("detected_at"))
-    if resolutions is not None:
-        return _battery_alerts_with_resolutions(c, cd, resolutions)
     if last_fired is not None:
         # The earlier alert takes part as a device's first candidate (which fires) and
         # is dropped from the result.
@@ -122,6 +119,16 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
     # Equal times: only the first candidate of a time can fire (the next one is 0 later).
     first_of_time = Window.partitionBy("device_id", "_t").orderBy("reading_id")
     c = c.withColumn("_k", F.row_number().over(first_of_time)).filter(F.col("_k") == 1).drop("_k")
+    # A fired alert frees its device again at the earlier of one cooldown later and its
+    # resolution; a later candidate fires once that time has come.
+    if resolutions is not None:
+        res = resolutions.groupBy(F.col("alert_reading_id").alias("reading_id")).agg(
+            F.min(F.unix_micros("resolved_at")).alias("_r"))
+        c = c.join(res, "reading_id", "left")
+    else:
+        c = c.withColumn("_r", F.lit(None).cast("long"))
+    c = c.withColumn("_free", F.greatest(F.least(F.col("_t") + F.lit(cd), F.coalesce("_r", F.col("_t") + F.lit(cd))),
+                                         F.col("_t") + F.lit(1)))
     bucket = max(cd, 24 * 3600 * 1_000_000)
     timed = with_neighbour_times(c, ["device_id"], "detected_at", "reading_id", bucket, prev="_prev", nxt=None)
     starts = timed.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") >= cd),
@@ -132,8 +139,8 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
     small = sizes.filter(F.col("_n") <= max_fold).select("device_id", "_burst")
     folded = (marked.join(small, ["device_id", "_burst"], "left_semi")
               .groupBy("device_id", "_burst")
-              .agg(F.array_sort(F.collect_list("_t")).alias("_times"))
-              .select("device_id", "_burst", F.explode(_fold_burst(F.col("_times"), cd)).alias("_t")))
+              .agg(F.array_sort(F.collect_list(F.struct("_t", "_free"))).alias("_times"))
+              .select("device_id", "_burst", F.explode(_fold_burst(F.col("_times"))).alias("_t")))
     fired_small = marked.join(folded, ["device_id", "_burst", "_t"], "left_semi")
     large = marked.join(sizes.filter(F.col("_n") > max_fold).select("device_id", "_burst"),
                         ["device_id", "_burst"], "left_semi")
@@ -156,12 +163,12 @@ def _chain_fires(c: DataFrame, cd: int) -> DataFrame:
         return c.drop("_burst")
     shared_dir(c.sparkSession)  # checkpoints go to the shared folder
     node = F.struct(F.col("_t").alias("t"), F.col("reading_id").alias("i"))
-    nodes = c.select("device_id", "_burst", "_t", "reading_id", node.alias("_node"),
+    nodes = c.select("device_id", "_burst", "_t", "_free", "reading_id", node.alias("_node"),
                      F.floor(F.col("_t") / F.lit(cd)).alias("_b"))
-    # Probes: candidate c asks for the first candidate at or after t + cooldown, which
-    # falls in bucket _b + 1.
-    probes = nodes.select("device_id", "_burst", (F.col("_b") + 1).alias("_b"),
-                          (F.col("_t") + F.lit(cd)).alias("_at"), F.lit(0).alias("_kind"),
+    # Probes: candidate c asks for the first candidate at or after the time its device
+    # is free again (after c, at most one cooldown later): in c's bucket or the next.
+    probes = nodes.select("device_id", "_burst", F.floor(F.col("_free") / F.lit(cd)).alias("_b"),
+                          F.col("_free").alias("_at"), F.lit(0).alias("_kind"),
                           F.col("_node").alias("_from"), F.lit(None).alias("_cand"))
     cands = nodes.select("device_id", "_burst", "_b", F.col("_t").alias("_at"), F.lit(1).alias("_kind"),
                          F.lit(None).cast(probes.schema["_from"].dataType).alias("_from"),
@@ -180,6 +187,7 @@ def _chain_fires(c: DataFrame, cd: int) -> DataFrame:
     # after the target (or after the probe's own bucket when the target is empty).
     after_target = firsts.select("device_id", "_burst", F.col("_b").alias("_target"),
                                  F.col("_next_first").alias("_after_target"), F.lit(True).alias("_target_seen"))
+    # An empty target bucket can only be the one after the probe's own (non-empty) one.
     after_own = firsts.select("device_id", "_burst", (F.col("_b") + 1).alias("_target"),
                               F.col("_next_first").alias("_after_own"))
     jumps = (within.join(after_target, ["device_id", "_burst", "_target"], "left")
@@ -204,33 +212,6 @@ def _chain_fires(c: DataFrame, cd: int) -> DataFrame:
     return c.join(reached.withColumnRenamed("_id", "_t"), ["device_id", "_t"], "left_semi").drop("_burst")
 
 
-def _battery_alerts_with_resolutions(c: DataFrame, cd: int, resolutions: DataFrame) -> DataFrame:
-    """Cooldown replay where an operator may resolve a fired alert early.
-
-    The next candidate after the resolution fires regardless of the cooldown. The fold
-    runs over each device's candidates together with the resolution times.
-    """
-    res = resolutions.select(F.col("alert_reading_id").alias("reading_id"),
-                             F.unix_micros("resolved_at").alias("_r"))
-    with_res = c.join(res, "reading_id", "left")
-    per_device = with_res.groupBy("device_id").agg(
-        F.array_sort(F.collect_list(F.struct("_t", "reading_id", "_r"))).alias("_c"))
-    init = F.struct(F.lit(None).cast("long").alias("last"), F.lit(None).cast("long").alias("res"),
-                    F.array().cast("array<long>").alias("fired"))
-
-    def step(acc, x):
-        free = (acc["last"].isNull() | (x["_t"] - acc["last"] >= F.lit(cd))
-                | (acc["res"].isNotNull() & (acc["res"] <= x["_t"])))
-        return F.struct(F.when(free, x["_t"]).otherwise(acc["last"]).alias("last"),
-                        F.when(free, x["_r"]).otherwise(acc["res"]).alias("res"),
-                        F.when(free, F.array_append(acc["fired"], x["reading_id"]))
-                        .otherwise(acc["fired"]).alias("fired"))
-
-    fired_ids = per_device.select(F.explode(F.aggregate("_c", init, step, lambda a: a["fired"]))
-                                  .alias("reading_id"))
-    return c.join(fired_ids, "reading_id", "left_semi").select(*FIRED_COLUMNS)
-
-
 # ---------------------------------------------------------------- offline sweep
 
 def site_sightings(telemetry: DataFrame, devices: DataFrame) -> DataFrame:

@@ -391,3 +391,26 @@ def test_cooldown_worked_case_by_pointer_doubling(spark):
     last = spark.createDataFrame([("D1", ts("2025-03-01 23:50"))], "device_id string, detected_at timestamp")
     fired = alerts.battery_alerts(_candidates(spark, [0, 20, 30, 50, 61]), "30 minutes", last_fired=last, max_fold=1)
     assert _minutes(fired) == [20, 50]
+
+
+@pytest.mark.parametrize("max_fold", [1, 4096])
+def test_cooldown_with_resolutions_equals_sequential_replay(spark, max_fold):
+    import random
+    rnd = random.Random(11)
+    base = ts("2025-03-02 00:00")
+    minutes = sorted(rnd.sample(range(0, 400), 60))
+    # Every third candidate, if it fires, is resolved a few minutes after it.
+    resolved_after = {i: rnd.randint(1, 40) for i in range(0, len(minutes), 3)}
+    free, fired = None, set()
+    for i, m in enumerate(minutes):
+        if free is None or m >= free:
+            fired.add(m)
+            free = min(m + 30, m + resolved_after[i]) if i in resolved_after else m + 30
+    rows = [(i, "D", "S", "battery_critical", "critical", "m", base + dt.timedelta(minutes=m))
+            for i, m in enumerate(minutes)]
+    cands = spark.createDataFrame(rows, "reading_id long, device_id string, site_id string, alert_type string, "
+                                        "severity string, message string, detected_at timestamp")
+    res = spark.createDataFrame([(i, base + dt.timedelta(minutes=minutes[i] + d)) for i, d in resolved_after.items()],
+                                "alert_reading_id long, resolved_at timestamp")
+    out = alerts.battery_alerts(cands, "30 minutes", resolutions=res, max_fold=max_fold)
+    assert {int((r["detected_at"].replace(tzinfo=UTC) - base).total_seconds() // 60) for r in out.collect()} == fired
