@@ -149,16 +149,16 @@ def stream_battery_alerts(spark: SparkSession, root: str, cooldown="30 minutes",
 
     def fire(release: DataFrame, last: DataFrame) -> DataFrame:
         fired = alerts.battery_alerts(release, cooldown, last_fired=last)
-        store.append_new(spark, fired, alerts_path, ["reading_id"])
-        return fired
+        return store.append_new(spark, fired, alerts_path, ["reading_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         prior = clock.before(batch_id)
         kept = drop_late(batch, "id", "ts", delay_us, prior)
         now = _newer(prior, _max_us(batch, "ts"))
         cands = alerts.battery_alert_candidates(kept, t.devices, t.sites, t.device_battery_config).select(
             *alerts.FIRED_COLUMNS)
-        pool = pending.load(batch_id).unionByName(cands)
+        pool = pending.load(batch_id).unionByName(cands).persist()
         due = F.unix_micros("detected_at") < F.lit(now - delay_us) if now is not None else F.lit(False)
         last = fired_state.load(batch_id)
         fired = fire(pool.filter(due), last)
@@ -167,6 +167,8 @@ def stream_battery_alerts(spark: SparkSession, root: str, cooldown="30 minutes",
         fired_state.save(batch_id, new_last)
         pending.save(batch_id, pool.filter(~due))
         clock.save(batch_id, now)
+        pool.unpersist()
+        batch.unpersist()
 
     run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
                os.path.join(out, "_checkpoints", "battery"))
@@ -200,11 +202,11 @@ def stream_device_liveness(spark: SparkSession, root: str, timeout="2 minutes",
         store.append_new(spark, changes, changes_path, ["device_id", "at"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        events = liveness.status_events(decode_messages(inbound_messages(batch)))
+        events = liveness.status_events(decode_messages(inbound_messages(batch))).persist()
         prior = clock.before(batch_id)
         kept = drop_late(events, "seq", "at", delay_us, prior)
         now = _newer(prior, _max_us(events, "at"))
-        pool = pending.load(batch_id).unionByName(kept.select("device_id", "at", "seq", "status"))
+        pool = pending.load(batch_id).unionByName(kept.select("device_id", "at", "seq", "status")).persist()
         wm = None if now is None else now - delay_us
         due = F.unix_micros("at") < F.lit(wm) if wm is not None else F.lit(False)
         ctx = context.load(batch_id)
@@ -216,6 +218,8 @@ def stream_device_liveness(spark: SparkSession, root: str, timeout="2 minutes",
         context.save(batch_id, last)
         pending.save(batch_id, pool.filter(~due))
         clock.save(batch_id, now)
+        pool.unpersist()
+        events.unpersist()
 
     run_to_end(table_stream_of(spark, root, "messages", max_files_per_trigger), process,
                os.path.join(out, "_checkpoints", "liveness"))
@@ -250,6 +254,7 @@ def stream_site_offline(spark: SparkSession, root: str, start=D.SPAN_START, end=
         store.append_new(spark, fired, alerts_path, ["site_id", "fired_at"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         prior = clock.before(batch_id)
         kept = drop_late(batch, "id", "ts", delay_us, prior)
         now = _newer(prior, _max_us(batch, "ts"))
@@ -264,6 +269,7 @@ def stream_site_offline(spark: SparkSession, root: str, start=D.SPAN_START, end=
                         + dt.timedelta(microseconds=now - delay_us - 1))
             if until >= t0:
                 sweep(reduced, until)
+        batch.unpersist()
 
     run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
                os.path.join(out, "_checkpoints", "offline"))
@@ -296,6 +302,7 @@ def stream_hourly_rollup(spark: SparkSession, root: str, delay="10 minutes", out
         store.append_new(spark, rows, rollup_path, ["device_id", "hour"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         prior = clock.before(batch_id)
         kept = drop_late(batch, "id", "ts", delay_us, prior).filter(F.col("ts").isNotNull())
         now = _newer(prior, _max_us(batch, "ts"))
@@ -303,11 +310,13 @@ def stream_hourly_rollup(spark: SparkSession, root: str, delay="10 minutes", out
             *[a for m in telemetry.MEASURES for a in (F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}"))],
             F.count(F.lit(1)).alias("record_count"))
         merged = open_hours.load(batch_id).unionByName(fresh).groupBy("device_id", "hour").agg(
-            *[F.sum(c).alias(c) for c in sums], F.sum("record_count").alias("record_count"))
+            *[F.sum(c).alias(c) for c in sums], F.sum("record_count").alias("record_count")).persist()
         closed = (F.unix_micros("hour") + F.lit(hour_us) <= F.lit(now - delay_us)) if now is not None else F.lit(False)
         open_hours.save(batch_id, merged.filter(~closed))
         close(merged.filter(closed))
         clock.save(batch_id, now)
+        merged.unpersist()
+        batch.unpersist()
 
     run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
                os.path.join(out, "_checkpoints", "hourly"))
@@ -328,11 +337,13 @@ def stream_notifications(spark: SparkSession, root: str, out_root: str | None =
     outbox = os.path.join(out, "notification_outbox")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         subscribers = FleetTables(spark, root).alert_subscribers
         recipients = alerts.alert_recipients(batch, subscribers)
         store.append_new(spark, recipients, path, ["alert_id", "email"])
         rendered = alerts.notification_outbox(batch, recipients, t.sites, t.devices)
         store.append_new(spark, rendered, outbox, ["alert_id", "channel", "recipient"])
+        batch.unpersist()
 
     run_to_end(table_stream_of(spark, root, "device_alerts", max_files_per_trigger), process,
                os.path.join(out, "_checkpoints", "notify"))
@@ -370,6 +381,7 @@ def stream_commands(spark: SparkSession, root: str, out_root: str | None = None,
     snapshots = os.path.join(out, "commands")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         requests = batch.filter(F.col("src") == "request").select(*schemas.API_REQUESTS.fieldNames())
         messages = batch.filter(F.col("src") == "message").select(*schemas.MESSAGES.fieldNames())
         created = commands.commands_from_requests(commands.enqueue_commands(requests))
@@ -387,6 +399,7 @@ def stream_commands(spark: SparkSession, root: str, out_root: str | None = None,
         outbound = commands.dispatch_commands(
             latest_snapshot(spark, snapshots), t.devices).withColumn("batch_id", F.lit(batch_id))
         store.append_new(spark, outbound, os.path.join(out, "outbound"), ["batch_id", "id"])
+        batch.unpersist()
 
     run_to_end(req.unionByName(msg), process, os.path.join(out, "_checkpoints", "commands"))
     return latest_snapshot(spark, snapshots)

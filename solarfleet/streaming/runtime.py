@@ -77,7 +77,15 @@ class BatchState:
         return earlier[-1] if earlier else None
 
     def load(self, batch_id: int | None = None) -> DataFrame:
-        """The state left by the latest batch before ``batch_id`` (all batches if None)."""
+        """The state left by the latest batch before ``batch_id`` (all batches if None).
+
+        Batch ids run 0, 1, 2, ... and every batch saves a version, so the previous
+        version is normally found without listing the folder.
+        """
+        if batch_id is not None and batch_id > 0:
+            direct = store.try_read(self.spark, self._path(batch_id - 1), self.schema)
+            if direct is not None:
+                return direct
         prev = self.latest_before(batch_id)
         if prev is None:
             return self.spark.createDataFrame([], self.schema)
