@@ -56,3 +56,12 @@ def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
         return number_rows(df, order, keys, name)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
+
+    The count runs on the (small) dimension only; above the bound the join stays a
+    shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

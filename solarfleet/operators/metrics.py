@@ -2,7 +2,7 @@
 rates that allow for counter resets.
 
 A rule is a row ``(rule_name, metric, op, threshold, hold, severity)``; the stock
-rules are below. Rules are a small fixed list, broadcast to the samples. Windows are
+rules are below. Rules are a short list, broadcast to the samples after a size check. Windows are
 partitioned by series -- a series is one metric of one labelled source over a few
 hours -- never by metric alone.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solarfleet.functions.common import interval_micros
+from solarfleet.functions.ordering import broadcast_if_small
 
 # Stock gauge rules: name, metric, comparison, threshold, hold time, severity.
 GAUGE_RULES = [
@@ -78,7 +79,7 @@ def breach_episodes(samples: DataFrame, max_gap="5 minutes") -> DataFrame:
 
 def sustained_threshold(metrics: DataFrame, rules: DataFrame, max_gap="5 minutes") -> DataFrame:
     """Episodes where a gauge series breaches a rule without a break for its hold time."""
-    evaluated = metrics.select("metric", "series", "ts", "value").join(F.broadcast(rules), "metric")
+    evaluated = metrics.select("metric", "series", "ts", "value").join(broadcast_if_small(rules), "metric")
     evaluated = evaluated.withColumn("breach", _compare(F.col("value"), F.col("op"), F.col("threshold")))
     return breach_episodes(evaluated.select("rule_name", "series", "ts", "breach", "hold_us", "severity"),
                            max_gap)
