@@ -208,18 +208,20 @@ def battery_config_changes(requests: DataFrame) -> DataFrame:
 
 def merge_battery_config(configs: DataFrame, changes: DataFrame, devices: DataFrame) -> DataFrame:
     """Battery settings after changes of registered devices; the last change (by ts,
-    request_id) replaces all six settings, omitted ones becoming NULL."""
+    request_id) replaces all six settings, omitted ones becoming NULL. A device without
+    stored settings gets its row at its first change (``created_at``)."""
     registered = devices.select("device_id").dropDuplicates(["device_id"])
     ok = changes.filter("valid").join(registered, "device_id", "left_semi")
     o = F.struct(F.col("ts").alias("t"), F.col("request_id").alias("i"))
     last = ok.groupBy("device_id").agg(
-        F.max_by(F.struct(*CONFIG_SETTINGS, F.col("ts").alias("_ts")), o).alias("_c"))
+        F.max_by(F.struct(*CONFIG_SETTINGS, F.col("ts").alias("_ts")), o).alias("_c"),
+        F.min("ts").alias("_first_ts"))
     merged = configs.select(*CONFIG_COLUMNS).withColumn("_stored", F.lit(True)).join(last, "device_id", "full_outer")
     changed = F.col("_c").isNotNull()
     return merged.select(
         "device_id",
         *[F.when(changed, F.col(f"_c.{c}")).otherwise(F.col(c)).alias(c) for c in CONFIG_SETTINGS],
-        F.when(F.col("_stored").isNotNull(), F.col("created_at")).otherwise(F.col("_c._ts")).alias("created_at"),
+        F.when(F.col("_stored").isNotNull(), F.col("created_at")).otherwise(F.col("_first_ts")).alias("created_at"),
         F.when(changed, F.col("_c._ts")).otherwise(F.col("updated_at")).alias("updated_at"))
 
 

@@ -14,6 +14,9 @@ WITH changes AS (
            CASE WHEN json_type(body, '$.warning_percentage') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(body ->> '$.warning_percentage' AS DOUBLE) END AS warning_percentage
     FROM changes WHERE device_id IN (SELECT device_id FROM devices)
     ORDER BY device_id, ts DESC, request_id DESC
+), first_change AS (
+    SELECT device_id, min(ts) AS first_ts FROM changes WHERE device_id IN (SELECT device_id FROM devices)
+    GROUP BY device_id
 )
 SELECT coalesce(c.device_id, l.device_id) AS device_id,
        CASE WHEN l.device_id IS NULL THEN c.battery_type ELSE l.battery_type END AS battery_type,
@@ -22,6 +25,7 @@ SELECT coalesce(c.device_id, l.device_id) AS device_id,
        CASE WHEN l.device_id IS NULL THEN c.max_voltage ELSE l.max_voltage END AS max_voltage,
        CASE WHEN l.device_id IS NULL THEN c.critical_percentage ELSE l.critical_percentage END AS critical_percentage,
        CASE WHEN l.device_id IS NULL THEN c.warning_percentage ELSE l.warning_percentage END AS warning_percentage,
-       CASE WHEN c.device_id IS NOT NULL THEN c.created_at ELSE l.ts END AS created_at,
+       CASE WHEN c.device_id IS NOT NULL THEN c.created_at ELSE f.first_ts END AS created_at,
        CASE WHEN l.device_id IS NULL THEN c.updated_at ELSE l.ts END AS updated_at
 FROM device_battery_config c FULL OUTER JOIN last l ON l.device_id = c.device_id
+LEFT JOIN first_change f ON f.device_id = l.device_id
