@@ -22,7 +22,16 @@ from solarfleet.session import new_run_dir
 from solarfleet.sources import store
 from solarfleet.sources.messages import DECODED_COLUMNS
 
-READINGS_LAYOUT = ["device_id", "ts"]
+READINGS_LAYOUT = ["date", "device_id", "ts"]
+
+
+def clustered_readings(readings: DataFrame) -> DataFrame:
+    """Readings laid out for the store: range-partitioned on (date, device_id, ts), so
+    each task writes a few files of one date, sorted by device and time (min/max
+    statistics then skip files on device filters), and a busy device spreads over
+    several tasks."""
+    with_date = readings if "date" in readings.columns else ingest.with_date(readings)
+    return with_date.repartitionByRange(*READINGS_LAYOUT)
 
 
 def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
@@ -39,8 +48,8 @@ def _decoded_once(spark: SparkSession, t: FleetTables, out: str) -> DataFrame:
 
 
 def _append_readings(spark: SparkSession, readings: DataFrame, out: str) -> DataFrame:
-    new = store.append_new(spark, ingest.with_date(readings), os.path.join(out, "telemetry"), ["id"],
-                           partition_by=["date"], sort_within=READINGS_LAYOUT)
+    new = store.append_new(spark, clustered_readings(readings), os.path.join(out, "telemetry"), ["id"],
+                           partition_by=["date"], sort_within=READINGS_LAYOUT, prune_col="date")
     return new.select(*telemetry.READING_COLUMNS)
 
 
@@ -323,7 +332,9 @@ def archive_telemetry(spark: SparkSession, root: str, cutoff=D.ARCHIVE_CUTOFF,
         store.write_snapshot(split.filter("archived").drop("archived"), os.path.join(out, "archive"),
                              partition_by=["month"])
     live = split.filter(~F.col("archived")).drop("archived", "month")
-    _snapshot_if_new(spark, ingest.with_date(live).sortWithinPartitions(*READINGS_LAYOUT), os.path.join(out, "telemetry"))
+    if store.try_read(spark, os.path.join(out, "telemetry")) is None:
+        store.write_snapshot(clustered_readings(live), os.path.join(out, "telemetry"), partition_by=["date"],
+                             sort_within=READINGS_LAYOUT)
     return split.select("id", "archived", "month")
 
 

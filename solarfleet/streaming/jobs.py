@@ -29,6 +29,7 @@ from solarfleet.functions.lateness import drop_late
 from solarfleet.operators import alerts, commands, ingest, liveness, registry, telemetry
 from solarfleet.plans import defaults as D
 from solarfleet.plans.fleet_tables import FleetTables
+from solarfleet.plans.jobs import READINGS_LAYOUT, clustered_readings
 from solarfleet.session import new_run_dir
 from solarfleet.sources import store
 from solarfleet.sources.messages import decode_messages, inbound_messages
@@ -99,9 +100,9 @@ def stream_ingest(spark: SparkSession, root: str, out_root: str | None = None,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(inbound_messages(batch)).persist()
-        readings = ingest.with_date(ingest.ingest_telemetry(decoded))
+        readings = clustered_readings(ingest.ingest_telemetry(decoded))
         store.append_new(spark, readings, os.path.join(out, "telemetry"), ["id"], partition_by=["date"],
-                         sort_within=["device_id", "ts"], prune_col="date")
+                         sort_within=READINGS_LAYOUT, prune_col="date")
         store.append_new(spark, ingest.dead_letters(decoded), os.path.join(out, "device_errors"), ["id"])
         devs = dev_state.save(batch_id, registry.combine_device_changes(
             dev_state.load(batch_id), registry.device_changes(decoded)))
