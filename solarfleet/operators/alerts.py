@@ -376,6 +376,18 @@ def subscriptions(subscribers: DataFrame) -> DataFrame:
             .filter(F.col("email") != "").dropDuplicates())
 
 
+def active_subscribers(subscribers: DataFrame, alert_type: str | None = None) -> DataFrame:
+    """Active subscription rows (``is_active`` true; NULL is inactive), verbatim.
+
+    Given an ``alert_type``, only rows of that type or of 'all' (exact text), as the
+    recipients of such an alert; repeated (type, address) rows are kept.
+    """
+    rows = subscribers.filter(F.col("is_active") == F.lit(True))
+    if alert_type is not None:
+        rows = rows.filter(F.col("alert_type").isin(alert_type, "all"))
+    return rows.select("id", "alert_type", "email")
+
+
 def alert_recipients(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Distinct recipients of every alert: active subscribers of its type or of 'all'.
 

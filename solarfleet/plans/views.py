@@ -187,9 +187,7 @@ def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
 
 def active_subscribers(spark: SparkSession, root: str, alert_type: str = "battery_critical") -> DataFrame:
     """Active subscriptions receiving alerts of a type (its own or 'all')."""
-    subs = FleetTables(spark, root).alert_subscribers
-    return (subs.filter((F.col("is_active") == F.lit(True)) & F.col("alert_type").isin(alert_type, "all"))
-            .select("id", "alert_type", "email"))
+    return alerts.active_subscribers(FleetTables(spark, root).alert_subscribers, alert_type)
 
 
 def sustained_threshold(spark: SparkSession, root: str) -> DataFrame:
