@@ -18,7 +18,7 @@ from solarfleet import schemas
 from solarfleet.operators import access, alerts, commands, ingest, liveness, registry, reports, telemetry
 from solarfleet.plans import defaults as D
 from solarfleet.plans.fleet_tables import FleetTables
-from solarfleet.session import new_run_dir
+from solarfleet.session import new_run_dir, use_utc
 from solarfleet.sources import store
 from solarfleet.sources.messages import DECODED_COLUMNS
 
@@ -35,6 +35,7 @@ def clustered_readings(readings: DataFrame) -> DataFrame:
 
 
 def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
+    use_utc(spark)
     return out_root or new_run_dir(spark, job)
 
 
