@@ -13,6 +13,7 @@ from solarfleet.operators import access, alerts, battery, commands, conform, fle
 from solarfleet.operators import ingest, liveness, metrics, registry, reports, telemetry
 from solarfleet.plans import defaults as D
 from solarfleet.plans.fleet_tables import FleetTables
+from solarfleet.sources import messages
 from solarfleet.sources.messages import DECODED_COLUMNS
 
 
@@ -351,8 +352,7 @@ def attribute_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     """Inbound device messages of the landed log, one per seq."""
-    from solarfleet.sources.messages import read_messages as read
-    return read(spark, FleetTables(spark, root).path("messages"))
+    return messages.read_messages(spark, FleetTables(spark, root).path("messages"))
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
