@@ -241,6 +241,7 @@ def _messages(spark, rows):
 
 
 def test_decode_errors_and_numbers(spark):
+    # Made-up messages for the test, several deliberately corrupted.
     t = "solar/D1/telemetry"
     rows = [(t, "{bad"), (t, "null"), (t, "[1]"), (t, ""), (t, "{'device_id': 'D1'}"), (t, "{}"),
             (t, '{"device_id": "D1", "current": "x"}'), (t, '{"device_id": "D1", "current": " 2.5 "}'),
@@ -259,6 +260,7 @@ def test_decode_errors_and_numbers(spark):
 
 
 def test_vendor_is_kept_until_full_identity_telemetry(spark):
+    # Made-up messages for the test.
     devices = table(spark, "devices", [])
     msgs = _messages(spark, [("solar/N/status", '{"status": "online", "oem": "A"}'),
                              ("solar/N/status", '{"status": "maintenance", "oem": "B"}')])
@@ -271,6 +273,7 @@ def test_vendor_is_kept_until_full_identity_telemetry(spark):
 
 
 def test_subscriber_changes_are_keyed_by_type_and_address(spark):
+    # Made-up addresses and requests for the test.
     stored = table(spark, "alert_subscribers", [{"id": 1, "alert_type": "all", "email": "a@x", "is_active": False}])
     def req(i, method, body):
         return {"request_id": i, "ts": ts(f"2025-03-02 00:0{i}"), "method": method,

@@ -19,6 +19,7 @@ VALUES = [None, 0, 7, -3, 2.25, 19.0, 1e21, True, False, "", "abc", {"a": 1}, [1
 
 
 def _random_payload(rnd: random.Random, kind: str) -> str:
+    # Made-up payloads for the test, some deliberately corrupted.
     if rnd.random() < 0.08:
         return rnd.choice(["{bad", "null", "[1]", "", "5", '"s"', "{'a': 1}"])
     obj: dict = {}

@@ -16,6 +16,7 @@ BASE = ts("2025-03-02 00:00")
 
 
 def _random_messages(rnd: random.Random, n: int):
+    # Made-up device messages for the test, some deliberately corrupted.
     devices = ["D1", "D2", "D3", "N1"]
     rows = []
     for seq in range(1, n + 1):
@@ -91,6 +92,7 @@ def _replay_subscribers(stored: list[tuple], changes: list[tuple]) -> dict:
 @pytest.mark.parametrize("seed", [4, 5])
 def test_merge_subscribers_equals_one_at_a_time_replay(spark, seed):
     rnd = random.Random(seed)
+    # Made-up subscriptions and requests for the test.
     types, emails = ["all", "site_offline", "Site_Offline"], ["a@x", " a@x", "b@x", ""]
     stored = [(rnd.choice(types), rnd.choice(emails[:3]), rnd.choice([True, False, None])) for _ in range(5)]
     changes = [(BASE + dt.timedelta(minutes=rnd.randint(0, 5)), i, rnd.choice(["POST", "DELETE"]),
