@@ -135,7 +135,9 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
     starts = timed.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") >= cd),
                                                 F.col("_us")))
     marked = fill_forward(starts, ["device_id"], "detected_at", "reading_id", "_start", bucket, "_burst")
-    marked = marked.drop("_prev", "_start", "_us").persist()
+    # Materialised once in the shared checkpoint folder: four branches read it.
+    shared_dir(c.sparkSession)
+    marked = marked.drop("_prev", "_start", "_us").checkpoint()
     sizes = marked.groupBy("device_id", "_burst").agg(F.count(F.lit(1)).alias("_n"))
     small = sizes.filter(F.col("_n") <= max_fold).select("device_id", "_burst")
     folded = (marked.join(small, ["device_id", "_burst"], "left_semi")
