@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solarfleet.llm.filters import bit_filter, may_occur, unpack
 from solarfleet.llm.storage import write_once
 from solarfleet.llm.text import NOT_LETTERS_OR_DIGITS, find_words, shingle_hashes, text_slices, utf8, with_row_key
 
 SHINGLE = 3
-FILTER_BITS = 22  # a bit per hash value tells tasks which shingles occur in the benchmark
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -49,7 +49,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
     sizes = [row.size for row in shingles.select("size").distinct().collect()]
     keyed = with_row_key(docs.select("doc_id", "text"))
-    wanted = _bit_filter(shingles)
+    wanted = bit_filter(shingles, "shingle")
     frequency = (keyed.select("text").mapInArrow(lambda batches: _count_shingles(batches, sizes, wanted),
                                                  "shingle long, n long")
                  .groupBy("shingle").agg(F.sum("n").alias("n")))
@@ -59,7 +59,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
               .filter("rarest.n > 0").select("words", "rarest.offset", "rarest.shingle"))
     rarest = write_once(rarest, "benchmark-prefixes")
 
-    chosen = _bit_filter(rarest)
+    chosen = bit_filter(rarest, "shingle")
     places = write_once(keyed.mapInArrow(
         lambda batches: _places(batches, sizes, chosen, window),
         "doc_id long, _id long, _text long, n_words long, position int, shingle long, around array<long>"),
@@ -101,20 +101,6 @@ def _merge_spans(spans):
     return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), step)
 
 
-def _bit_filter(shingles: DataFrame) -> np.ndarray:
-    """A table of 2^22 flags, at any benchmark size, of the shingle hashes that occur."""
-    low = shingles.select(F.col("shingle").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).cast("int").alias("low"))
-    flags = np.zeros(1 << FILTER_BITS, dtype=bool)
-    flags[low.distinct().toPandas()["low"].to_numpy(dtype=np.int64)] = True
-    return np.packbits(flags)
-
-
-def _filtered(hashes: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    """Positions of the hashes whose flag is set."""
-    low = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-    return np.flatnonzero(flags[low])
-
-
 def _windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = find_words(utf8(batch.column("text")), NOT_LETTERS_OR_DIGITS, lower=True)
@@ -140,12 +126,12 @@ def _text_shingles(words, i: int, sizes: list[int], flags: np.ndarray) -> Iterat
     own = words.hashes[words.first[i]:words.first[i + 1]]
     for size in sizes:
         hashes = shingle_hashes(own, size)
-        at = _filtered(hashes, flags)
+        at = may_occur(hashes, flags)
         yield at, hashes[at].view(np.int64)
 
 
 def _count_shingles(batches: Iterable[pa.RecordBatch], sizes: list[int], packed: np.ndarray) -> Iterator[pa.RecordBatch]:
-    flags = np.unpackbits(packed).view(bool)
+    flags = unpack(packed)
     for batch in text_slices(batches):
         words = find_words(utf8(batch.column("text")), NOT_LETTERS_OR_DIGITS, lower=True)
         found = [h for i in range(batch.num_rows) for _, h in _text_shingles(words, i, sizes, flags)]
@@ -159,7 +145,7 @@ def _places(batches: Iterable[pa.RecordBatch], sizes: list[int], packed: np.ndar
     ``around`` has the words from ``window - 1`` before the place to ``window - 1`` after
     it; places beyond the text's ends hold 0 and are ruled out by their position.
     """
-    flags = np.unpackbits(packed).view(bool)
+    flags = unpack(packed)
     reach = np.arange(1 - window, window)
     for batch in text_slices(batches):
         words = find_words(utf8(batch.column("text")), NOT_LETTERS_OR_DIGITS, lower=True)

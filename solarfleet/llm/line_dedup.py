@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
 
+from solarfleet.llm.storage import write_once
 from solarfleet.llm.text import WHITE_SPACE, with_row_key
 
 _SPACE = WHITE_SPACE.decode()
@@ -39,6 +40,8 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_documents: int
     shared = (lines.groupBy("h1", "h2")
               .agg(F.sum("is_first").alias("n_documents"), F.max("_id").alias("keeper"))
               .filter(F.col("n_documents") >= min_documents).select("h1", "h2", "keeper"))
+    # Stored, so that the join below shuffles both sides and a very common line can be split.
+    shared = write_once(shared, "shared-lines")
     dropped = (lines.join(shared, ["h1", "h2"]).filter(F.col("_id") != F.col("keeper"))
                .groupBy("_id", "_text").agg(F.collect_set("line").alias("_dropped")))
     joined = keyed.join(dropped, ["_id", "_text"], "left").drop("_id", "_text")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from solarfleet.llm.decontamination import find_passages
 from solarfleet.llm.line_dedup import drop_shared_lines
+from solarfleet.llm.repetition import judge_repetition
+from solarfleet.llm.similarity_join import near_copies
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -31,3 +33,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition measures of every document, and which documents pass the quality rules."""
+    return judge_repetition(_documents(spark, root)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_covered", "longest_repeat")
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The number of shingles of every document, and the first document of its group of near copies."""
+    return near_copies(_documents(spark, root)).select("doc_id", "n_shingles", "component_id")
