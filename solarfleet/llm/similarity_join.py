@@ -51,7 +51,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sets = write_once(keyed.mapInArrow(lambda batches: _sets(batches, rarity),
                                        "doc_id long, _id long, _text long, n_shingles long, set_id long, "
                                        "prefix array<long>"), "shingle-sets")
-    edges = write_once(_links(keyed, sets, rarity), "similar-sets")
+    edges = write_once(_links(keyed, sets), "similar-sets")
     labels = connected_components(edges).withColumnRenamed("node", "set_id")
     rows = (sets.drop("prefix").join(labels, "set_id", "left")
             .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))))
@@ -145,23 +145,26 @@ def _sets(batches: Iterable[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.
             "prefix": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes)))})
 
 
-def _links(keyed: DataFrame, sets: DataFrame, rarity: np.ndarray) -> DataFrame:
+def _links(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of similar sets ``(a, b)`` that connect every group; not all pairs of a group."""
-    postings = sets.select("set_id", F.explode("prefix").alias("shingle"))
+    postings = sets.select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
     # The smallest set that has a prefix shingle is the meeting point of all that have it.
     hubs = write_once(postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
                       .filter("hub < other").select("shingle", "hub"), "meeting-shingles")
-    meetings = write_once(postings.join(hubs, "shingle").select("set_id", "hub").distinct(), "meetings")
-
-    chosen = sets.groupBy("set_id").agg(F.min("_id").alias("_id"), F.min_by("_text", "_id").alias("_text"),
-                                        F.first("n_shingles").alias("n_shingles"))
-    chosen = write_once(chosen.join(meetings.select("set_id").distinct(), "set_id"), "meeting-sets")
-    cells = _cells(meetings.join(chosen.select("set_id", "n_shingles"), "set_id"))
-    wanted = bit_filter(chosen, "_text")
-    shingles = keyed.mapInArrow(lambda batches: _wanted_sets(batches, rarity, wanted),
-                                "_id long, _text long, shingles array<long>")
-    members = (shingles.join(chosen, ["_id", "_text"]).join(cells, "set_id")
-               .select("cell", "set_id", "shingles").dropDuplicates(["cell", "set_id"]))
+    meetings = postings.join(hubs, "shingle").select("set_id", "n_shingles", "hub").distinct()
+    # Similar sets differ in size by a quarter at most, so they are one class apart or none.
+    size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT)))
+    meetings = write_once(meetings.select("set_id", "n_shingles", F.explode(F.array(
+        F.xxhash64("hub", size_class), F.xxhash64("hub", size_class + 1))).alias("point")), "meetings")
+    cells = write_once(_cells(meetings), "cells")
+
+    chosen = (sets.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id")
+              .agg(F.min("_id").alias("_id"), F.min_by("_text", "_id").alias("_text")))
+    places = write_once(chosen.join(cells, "set_id"), "cell-members")
+    wanted = bit_filter(places, "_text")
+    texts = keyed.select("_id", "_text", "text").mapInArrow(lambda batches: _wanted_texts(batches, wanted),
+                                                            "_id long, _text long, text string")
+    members = texts.join(places, ["_id", "_text"]).select("cell", "set_id", "text")
     return members.groupBy("cell").applyInArrow(_link_cell, "a long, b long")
 
 
@@ -171,32 +174,39 @@ def _cells(meetings: DataFrame) -> DataFrame:
     Small meeting points share cells. A large one is split into blocks, and every two
     blocks get a cell of their own, so that any two of its sets meet in one.
     """
-    sizes = write_once(meetings.groupBy("hub").agg(F.sum("n_shingles").alias("total")), "meeting-sizes")
-    total = sizes.agg(F.coalesce(F.sum("total"), F.lit(0))).head()[0]
-    shared = 1 + total // CELL_SHINGLES
-    blocks = F.ceil(F.col("total") * 2 / F.lit(CELL_SHINGLES)).cast("int")
-    placed = (meetings.join(sizes, "hub").withColumn("blocks", F.when(F.col("total") > CELL_SHINGLES, blocks).otherwise(1))
-              .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")))
-    pairs = placed.select("set_id", "hub", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("hub"), F.lit(shared))).otherwise(
-        F.xxhash64("hub", F.least("own", "with"), F.greatest("own", "with")))
+    sizes = (meetings.groupBy("point").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("sets"))
+             .filter("sets > 1").select("point", "total"))
+    sizes = write_once(sizes, "meeting-sizes")
+    shared = 1 + sizes.agg(F.coalesce(F.sum("total"), F.lit(0))).head()[0] // CELL_SHINGLES
+    blocks = F.when(F.col("total") > CELL_SHINGLES, F.ceil(F.col("total") * 2 / F.lit(CELL_SHINGLES))).otherwise(1)
+    placed = (meetings.join(sizes, "point").withColumn("blocks", blocks.cast("long"))
+              .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks"))))
+    pairs = placed.select("set_id", "point", "blocks", "own",
+                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+    cell = F.when(F.col("blocks") == 1, F.pmod("point", F.lit(shared))).otherwise(
+        F.xxhash64("point", F.least("own", "with"), F.greatest("own", "with")))
     return pairs.select("set_id", cell.alias("cell")).distinct()
 
 
-def _wanted_sets(batches: Iterable[pa.RecordBatch], rarity: np.ndarray, packed: np.ndarray) -> Iterator[pa.RecordBatch]:
-    flags = unpack(packed)
-    for batch in text_slices(batches):
-        batch = batch.take(pa.array(may_occur(batch.column("_text").to_numpy(zero_copy_only=False), flags)))
-        if batch.num_rows:
-            yield pa.record_batch({
-                "_id": batch.column("_id"), "_text": batch.column("_text"),
-                "shingles": pa.array([s.view(np.int64) for s in _ordered_sets(batch, rarity)], pa.list_(pa.int64()))})
+def _wanted_texts(batches: Iterable[pa.RecordBatch], packed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The texts that may have been chosen; copies of a row that the task has passed on already stay out."""
+    flags, passed = unpack(packed), set()
+    for batch in batches:
+        ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_id", "_text"))
+        rows = []
+        for row in may_occur(keys, flags):
+            name = (ids[row], keys[row])
+            if name not in passed:
+                passed.add(name)
+                rows.append(row)
+        yield batch.take(pa.array(rows, pa.int64()))
 
 
 def _link_cell(cell: pa.Table) -> pa.Table:
-    names = cell.column("set_id").to_numpy()
-    column = cell.column("shingles").combine_chunks()
-    groups = similar_groups(column.values.to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py())
+    names, rows = np.unique(cell.column("set_id").to_numpy(), return_index=True)
+    texts = cell.select(["text"]).take(pa.array(rows)).combine_chunks().to_batches()
+    sets = [_distinct(s) for batch in text_slices(texts) for s in _shingle_sets(batch)]
+    groups = similar_groups(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))
     linked = np.flatnonzero(groups != np.arange(len(groups)))
     return pa.table({"a": names[linked], "b": names[groups[linked]]})
 
