@@ -1,9 +1,10 @@
 """Joining near copies: documents whose five-word shingles agree to at least four fifths.
 
 Two sets with a Jaccard similarity of 0.8 share all but a fifth of the larger one's
-shingles. Ordered from rare to common, the first fifth of each set (its prefix) therefore
-has a shingle in common with every similar set. Prefix shingles found in several sets bring
-those sets together in cells of bounded size. Inside a cell, a T-occurrence search finds
+shingles. Ordered from rare to common, the first fifth of each set therefore has a shingle
+in common with every similar set. Prefixes of a quarter have several, which rules out most
+sets that share a phrase or a passage only. Prefix shingles found in several sets bring the
+rest together in cells of bounded size. Inside a cell, a T-occurrence search finds
 for every set those that share enough shingles with it: it merges the short inverted
 lists and probes the long ones (DivideSkip).
 """
@@ -25,8 +26,10 @@ from solarfleet.llm.text import WHITE_SPACE, find_words, mix, shingle_hashes, te
 
 SHINGLE = 5
 PERCENT = 80
+PREFIX_SHARE = 20  # prefixes are a twentieth of the set longer than one common shingle needs
 CELL_SHINGLES = 1_000_000  # a task holds about this many shingles of one cell
 LONG_LIST_WEIGHT = 0.0085  # the cost of a probe against that of a merge step, as DivideSkip's authors measured it
+PROBE_COST = 20  # of a binary search, in list entries read one after the other
 _RANGE = 16  # shingle frequencies are counted by the hashes' upper 16 bits
 
 
@@ -137,7 +140,8 @@ def _sets(batches: Iterable[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.
         for shingles in _ordered_sets(batch, rarity):
             sizes.append(len(shingles))
             names.append(np.add.reduce(mix(shingles + np.uint64(1))).view(np.int64))
-            prefixes.append(shingles[:len(shingles) - _required(len(shingles)) + 1].view(np.int64))
+            size = len(shingles)
+            prefixes.append(shingles[:size - _required(size) + 1 + size // PREFIX_SHARE].view(np.int64))
         offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
         yield pa.record_batch({
             **{c: batch.column(c) for c in ("doc_id", "_id", "_text")},
@@ -151,7 +155,12 @@ def _links(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     # The smallest set that has a prefix shingle is the meeting point of all that have it.
     hubs = write_once(postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
                       .filter("hub < other").select("shingle", "hub"), "meeting-shingles")
-    meetings = postings.join(hubs, "shingle").select("set_id", "n_shingles", "hub").distinct()
+    met = write_once(postings.join(hubs, "shingle").distinct(), "met-shingles")
+    # Each shingle that a prefix is longer adds one to what it shares with a similar set's
+    # prefix, as far as that one is longer too; the smaller set has four fifths of the size.
+    enough = F.floor(F.col("n_shingles") * PERCENT / (100 * PREFIX_SHARE)) + 1
+    partnered = met.groupBy("set_id", "n_shingles").count().filter(F.col("count") >= enough).select("set_id")
+    meetings = met.join(partnered, "set_id").select("set_id", "n_shingles", "hub").distinct()
     # Similar sets differ in size by a quarter at most, so they are one class apart or none.
     size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT)))
     meetings = write_once(meetings.select("set_id", "n_shingles", F.explode(F.array(
@@ -217,7 +226,8 @@ def similar_groups(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     For a set with ``required`` shingles to share, the longest inverted lists are laid
     aside; a similar set must then occur in the others often enough to reach ``required``
     with all the long ones. The short lists are merged and counted, and only what is left is
-    looked up in the long lists. Sets that are in the same group already are not looked up.
+    looked up in the long lists by binary search, or by one pass over them where that costs
+    less. Sets that are in the same group already are not looked up.
     """
     n = len(first) - 1
     sizes = np.diff(first)
@@ -243,18 +253,19 @@ def similar_groups(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
         merged = np.sort(np.concatenate([entries[bounds[k]:bounds[k + 1]] - k * n for k in short]), kind="stable")
         starts = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
         found, times = merged[starts], np.diff(np.append(starts, len(merged)))
-        left = (times >= required - aside) & (groups[found] != groups[x])
-        found, times = found[left], times[left]
-        fits = (100 * sizes[found] >= PERCENT * sizes[x]) & (100 * sizes[x] >= PERCENT * sizes[found])
-        found, times = found[fits], times[fits]
-        while len(found):
-            y, shared = found[0], times[0]
-            probes = long * n + y
-            at = np.searchsorted(entries, probes)
-            shared += np.count_nonzero(entries[np.minimum(at, len(entries) - 1)] == probes)
-            if 100 * shared >= PERCENT * (sizes[x] + sizes[y] - shared):
-                groups[groups == groups[y]] = groups[x]
-            rest = groups[found] != groups[x]
-            rest[0] = False
-            found, times = found[rest], times[rest]
+        left = (found > x) & (times >= required - aside) & (groups[found] != groups[x])
+        left &= (100 * sizes[found] >= PERCENT * sizes[x]) & (100 * sizes[x] >= PERCENT * sizes[found])
+        found, shared = found[left], times[left]
+        if not len(found):
+            continue
+        if len(found) * len(long) * PROBE_COST <= lengths[long].sum():
+            probes = (long[:, None] * n + found).ravel()
+            at = np.minimum(np.searchsorted(entries, probes), len(entries) - 1)
+            shared = shared + (entries[at] == probes).reshape(len(long), len(found)).sum(axis=0)
+        else:
+            tally = np.bincount(np.concatenate([entries[bounds[k]:bounds[k + 1]] - k * n for k in long]), minlength=n)
+            shared = shared + tally[found]
+        similar = found[100 * shared >= PERCENT * (sizes[x] + sizes[found] - shared)]
+        if len(similar):
+            groups[np.isin(groups, groups[similar])] = groups[x]
     return groups
