@@ -165,6 +165,11 @@ def _links(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT)))
     meetings = write_once(meetings.select("set_id", "n_shingles", F.explode(F.array(
         F.xxhash64("hub", size_class), F.xxhash64("hub", size_class + 1))).alias("point")), "meetings")
+    # Meeting points that share sets become one, so that most texts go to a single cell.
+    attended = meetings.groupBy("point").count().filter("count > 1").select("point")
+    joined = connected_components(meetings.join(attended, "point").select(F.col("set_id").alias("a"), F.col("point").alias("b")))
+    joined = joined.withColumnRenamed("node", "set_id").withColumnRenamed("component", "point")
+    meetings = meetings.select("set_id", "n_shingles").distinct().join(joined, "set_id")
     cells = write_once(_cells(meetings), "cells")
 
     chosen = (sets.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id")
