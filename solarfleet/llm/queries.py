@@ -13,6 +13,7 @@ from solarfleet.llm.decontamination import find_passages
 from solarfleet.llm.line_dedup import drop_shared_lines
 from solarfleet.llm.repetition import judge_repetition
 from solarfleet.llm.similarity_join import near_copies
+from solarfleet.llm.substring_dedup import drop_repeated_strings
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -45,3 +46,11 @@ def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The number of shingles of every document, and the first document of its group of near copies."""
     return near_copies(_documents(spark, root)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document, how many of them repeat other places, and a digest of the rest."""
+    cut = drop_repeated_strings(_documents(spark, root))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
