@@ -6,14 +6,19 @@ row by row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarfleet.llm.decontamination import find_passages
 from solarfleet.llm.line_dedup import drop_shared_lines
+from solarfleet.llm.packing import pack_documents
 from solarfleet.llm.repetition import judge_repetition
 from solarfleet.llm.similarity_join import near_copies
 from solarfleet.llm.substring_dedup import drop_repeated_strings
+from solarfleet.llm.token_files import read_tokens, write_tokens
+from solarfleet.session import new_run_dir
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +59,21 @@ def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2,048 tokens."""
+    pieces = pack_documents(_documents(spark, root), _tokenizer("word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Encode the corpus to token files, and read back where every document lies in them."""
+    path = new_run_dir(spark, "corpus-tokens")
+    write_tokens(_documents(spark, root), path, _tokenizer("byte_bpe_50k.json"), end_id=0)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
