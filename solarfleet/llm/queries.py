@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from solarfleet.llm.decontamination import find_passages
 from solarfleet.llm.line_dedup import drop_shared_lines
 from solarfleet.llm.packing import pack_documents
+from solarfleet.llm import quality_classifier, sharding, url_filter
 from solarfleet.llm.repetition import judge_repetition
 from solarfleet.llm.similarity_join import near_copies
 from solarfleet.llm.substring_dedup import drop_repeated_strings
@@ -77,3 +78,34 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "corpus-tokens")
     write_tokens(_documents(spark, root), path, _tokenizer("byte_bpe_50k.json"), end_id=0)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is held out from training."""
+    docs = _documents(spark, root)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality_classifier.train(docs, spark.read.parquet(f"{root}/labels.parquet").filter(~held_out))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Place all documents in eight shards of nearly equal bytes."""
+    slotted = sharding.with_slots(_documents(spark, root))
+    path = new_run_dir(spark, "slot-map")
+    sharding.rebalance(slotted, path, shards=8)
+    version = sharding.rebalance(slotted, path, shards=8)
+    placed = sharding.place(slotted.drop("text"), path, version)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+URL_RULES = (url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/"),
+             url_filter.Rule("block", "example.com", "/de/"), url_filter.Rule("allow", "org", "/fr/"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Block or allow every page by its URL."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url")
+    model = url_filter.fit(url_filter.labelled_urls(spark))
+    return url_filter.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
