@@ -74,8 +74,8 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     doc_ids are all NULL.
     """
     copies = near_copies(docs).filter("n_shingles > 0 and component_id is not null")
-    keeper = copies.filter("doc_id = component_id").groupBy("_id").agg(F.min("_text").alias("_kept"))
-    gone = (copies.join(keeper, copies["component_id"] == keeper["_id"]).drop(keeper["_id"])
+    keeper = copies.filter("doc_id = component_id").groupBy("component_id").agg(F.min("_text").alias("_kept"))
+    gone = (copies.join(write_once(keeper, "kept-copies"), "component_id")
             .filter("not (doc_id <=> component_id) or _text != _kept").select("_id", "_text").distinct())
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "text")
     kept = with_row_key(packed).join(gone, ["_id", "_text"], "left_anti")
@@ -165,11 +165,7 @@ def _links(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT)))
     meetings = write_once(meetings.select("set_id", "n_shingles", F.explode(F.array(
         F.xxhash64("hub", size_class), F.xxhash64("hub", size_class + 1))).alias("point")), "meetings")
-    # Meeting points that share sets become one, so that most texts go to a single cell.
-    attended = meetings.groupBy("point").count().filter("count > 1").select("point")
-    joined = connected_components(meetings.join(attended, "point").select(F.col("set_id").alias("a"), F.col("point").alias("b")))
-    joined = joined.withColumnRenamed("node", "set_id").withColumnRenamed("component", "point")
-    meetings = meetings.select("set_id", "n_shingles").distinct().join(joined, "set_id")
+    meetings = _joined_points(meetings)
     cells = write_once(_cells(meetings), "cells")
 
     chosen = (sets.join(cells.select("set_id").distinct(), "set_id").groupBy("set_id")
@@ -182,6 +178,20 @@ def _links(keyed: DataFrame, sets: DataFrame) -> DataFrame:
     return members.groupBy("cell").applyInArrow(_link_cell, "a long, b long")
 
 
+def _joined_points(meetings: DataFrame) -> DataFrame:
+    """Make meeting points that share sets one, where that fits into a cell, so that most texts go to one."""
+    attended = meetings.groupBy("point").count().filter("count > 1").select("point")
+    meetings = write_once(meetings.join(attended, "point"), "attended-meetings")
+    labels = connected_components(meetings.select(F.col("set_id").alias("a"), F.col("point").alias("b")))
+    sets = meetings.select("set_id", "n_shingles").distinct().join(labels.withColumnRenamed("node", "set_id"), "set_id")
+    small = (sets.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+             .filter(F.col("total") <= CELL_SHINGLES).select("component"))
+    joined = write_once(sets.join(small, "component").select("set_id", "n_shingles", F.col("component").alias("point")),
+                        "joined-meetings")
+    rest = meetings.join(joined.select("set_id"), "set_id", "left_anti").select("set_id", "n_shingles", "point")
+    return joined.unionByName(rest)
+
+
 def _cells(meetings: DataFrame) -> DataFrame:
     """Deal the sets of every meeting point to cells that fit into a task: ``(set_id, cell)``.
 

@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 KNOWN_CHUNKS = 1_000_000  # per worker; the memory for them stays below 250 MB
 _LOOSE = re.compile(r"^\s|\s\s|\s$")
 _BEFORE_SPACED_WORD = re.compile(r"(?<=\S)(?= \S)")
+# Between a letter and a mark or line break, and between a line break and a letter.
+_BORDERS = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?#*$%&|\n])|(?<=\n)(?=[^\W\d_])")
 
 
 class Encoder:
@@ -30,12 +32,18 @@ class Encoder:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         chunked = [self._chunks(text) for text in texts]
         needed = set(chain.from_iterable(chunked))
-        missing = list(needed - self.known.keys())
-        if len(self.known) + len(missing) > KNOWN_CHUNKS:
+        missing = needed - self.known.keys()
+        if len(self.known) + 2 * len(missing) > KNOWN_CHUNKS:
             self.known.clear()
-            missing = list(needed)
-        for chunk, encoding in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.known[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
+            missing = needed
+        # New chunks often differ from known ones only in the marks after a word.
+        parts = {chunk: _BORDERS.split(chunk) for chunk in missing}
+        new = list(set(chain.from_iterable(parts.values())) - self.known.keys())
+        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = np.array(encoding.ids, dtype="<u4").tobytes()
+        for chunk, own in parts.items():
+            if len(own) > 1:
+                self.known[chunk] = b"".join(map(self.known.__getitem__, own))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
 
     @staticmethod
