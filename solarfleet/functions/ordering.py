@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarfleet.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id() = partition index << 33 | row index
 
 
@@ -30,6 +32,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[s
     ranged = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS)))
+    # Stored once: the counts and the join must see the same partitions, and two plans of
+    # one range partitioning may cut the rows differently.
+    shared_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     runs = ranged.groupBy("_pid", *keys).agg(F.min("_mid").alias("_first"),
                                              F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

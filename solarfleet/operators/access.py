@@ -112,19 +112,30 @@ _ROUTES = [
     ("POST", r"^/api/alerts/subscribers$", "ADD_ALERT_SUBSCRIBER", "email"),
     ("DELETE", r"^/api/alerts/subscribers$", "REMOVE_ALERT_SUBSCRIBER", "email"),
     ("POST", r"^/api/sites/([^/]+)/reports/weekly/generate$", "GENERATE_WEEKLY_REPORT", 1),
+    ("POST", r"^/api/reports/weekly/generate$", "GENERATE_WEEKLY_REPORT", "siteId"),
+    ("POST", r"^/api/analytics/aggregate$", "AGGREGATE_TELEMETRY", None),
     ("POST", r"^/api/devices/commands/bulk$", "SEND_BULK_COMMAND", None),
     ("POST", r"^/api/devices/([^/]+)/commands$", "SEND_COMMAND", 1),
     ("DELETE", r"^/api/devices/([^/]+)/commands$", "DELETE_COMMANDS", 1),
     ("POST", r"^/api/devices/([^/]+)/battery-config$", "SET_BATTERY_CONFIG", 1),
     ("POST", r"^/api/alerts/([^/]+)/resolve$", "RESOLVE_ALERT", 1),
     ("POST", r"^/api/(sites|clients)$", "UPSERT_SITE", "site_id"),
+    ("POST", r"^/api/auth/keys$", "CREATE_API_KEY", None),
+    ("POST", r"^/api/auth/device-tokens$", "CREATE_DEVICE_TOKEN", "deviceId"),
 ]
 
 
+# Fields of request bodies that the audit trail keeps; tokens are in none of them.
+_DETAILS = ("site_id", "site_name", "oem", "location", "capacity_kw", "battery_type", "battery_capacity_kwh",
+            "min_voltage", "max_voltage", "critical_percentage", "warning_percentage", "alert_type", "email",
+            "command", "deviceIds", "deviceId", "siteId", "description", "week_start", "weekStart")
+
+
 def audit_trail(requests: DataFrame, attributed: DataFrame) -> DataFrame:
     """One audit row per successful, authenticated, mutating API request.
 
-    Columns: user_id, action, resource_id, details (the JSON body, '{}' when absent),
+    Columns: user_id, action, resource_id, details (JSON of the body's known
+    harmless fields, '{}' when it has none),
     created_at and request_id. Unrecognised mutating routes are kept with action
     ``<METHOD> <path>``.
     """
@@ -147,5 +158,5 @@ def audit_trail(requests: DataFrame, attributed: DataFrame) -> DataFrame:
         "user_id",
         F.coalesce(action, F.concat_ws(" ", "method", "path")).alias("action"),
         resource.alias("resource_id"),
-        F.coalesce(F.when(body.isNotNull(), F.to_json(body)), F.lit("{}")).alias("details"),
+        F.to_json(F.struct(*[F.try_variant_get(body, f"$.{f}", "variant").alias(f) for f in _DETAILS])).alias("details"),
         F.col("ts").alias("created_at"), "request_id")

@@ -39,13 +39,15 @@ def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
     return out_root or new_run_dir(spark, job)
 
 
-def _decoded_once(spark: SparkSession, t: FleetTables, out: str) -> DataFrame:
-    path = os.path.join(out, "_decoded")
-    existing = store.try_read(spark, path)
-    if existing is not None:
-        return existing
-    store.write_snapshot(t.decoded().select(*DECODED_COLUMNS), path)
-    return spark.read.parquet(path)
+def _stored_once(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """An intermediate result that several outputs of this run share, stored for this run alone."""
+    path = new_run_dir(spark, name)
+    store.write_snapshot(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _decoded(spark: SparkSession, t: FleetTables) -> DataFrame:
+    return _stored_once(spark, t.decoded().select(*DECODED_COLUMNS), "decoded")
 
 
 def _append_readings(spark: SparkSession, readings: DataFrame, out: str) -> DataFrame:
@@ -65,7 +67,7 @@ def ingest_telemetry(spark: SparkSession, root: str, out_root: str | None = None
     readings of the run. Re-running over the same messages adds no row twice."""
     out = _out(spark, out_root, "ingest-telemetry")
     t = FleetTables(spark, root)
-    _append_readings(spark, ingest.ingest_telemetry(_decoded_once(spark, t, out)), out)
+    _append_readings(spark, ingest.ingest_telemetry(_decoded(spark, t)), out)
     return _stored_readings(spark, out)
 
 
@@ -74,7 +76,7 @@ def dead_letters(spark: SparkSession, root: str, out_root: str | None = None) ->
     out = _out(spark, out_root, "dead-letters")
     t = FleetTables(spark, root)
     path = os.path.join(out, "device_errors")
-    store.append_new(spark, ingest.dead_letters(_decoded_once(spark, t, out)), path, ["id"])
+    store.append_new(spark, ingest.dead_letters(_decoded(spark, t)), path, ["id"])
     return spark.read.parquet(path)
 
 
@@ -86,20 +88,25 @@ def message_ingest_job(spark: SparkSession, root: str, out_root: str | None = No
     """
     out = _out(spark, out_root, "message-ingest")
     t = FleetTables(spark, root)
-    decoded = _decoded_once(spark, t, out)
+    decoded = _decoded(spark, t)
     _append_readings(spark, ingest.ingest_telemetry(decoded), out)
     store.append_new(spark, ingest.dead_letters(decoded), os.path.join(out, "device_errors"), ["id"])
-    _snapshot_if_new(spark, registry.merge_devices(t.devices, decoded), os.path.join(out, "devices"))
+    _snapshot(spark, registry.merge_devices(t.devices, decoded), os.path.join(out, "devices"))
     no_edits = t.api_requests.limit(0)
-    _snapshot_if_new(spark, registry.merge_sites(t.sites, registry.site_edits(no_edits), decoded),
+    _snapshot(spark, registry.merge_sites(t.sites, registry.site_edits(no_edits), decoded),
                      os.path.join(out, "sites"))
     return _stored_readings(spark, out)
 
 
-def _snapshot_if_new(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write a snapshot unless this run already wrote it (a rerun changes nothing)."""
-    if store.try_read(spark, path) is None:
-        store.write_snapshot(df, path)
+def _snapshot(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Write a full table version and return its folder: ``path``, or where a run before
+    wrote that, the first free one of ``path.2``, ``path.3`` and so on."""
+    folder, version = path, 1
+    while store.try_read(spark, folder) is not None:
+        version += 1
+        folder = f"{path}.{version}"
+    store.write_snapshot(df, folder)
+    return folder
 
 
 # ---------------------------------------------------------------- rollups and reports
@@ -114,7 +121,7 @@ def refresh_hourly(spark: SparkSession, root: str, as_of=D.AS_OF, lookback=D.LOO
     existing = store.try_read(spark, stored, schemas.HOURLY) if stored else None
     fresh, table = telemetry.refresh_hourly(existing, t.telemetry, as_of, lookback)
     path = os.path.join(out, "telemetry_hourly")
-    _snapshot_if_new(spark, table, path)
+    path = _snapshot(spark, table, path)
     lo, hi = telemetry.refresh_window(as_of, lookback)
     return spark.read.parquet(path).filter((F.col("hour") >= F.lit(lo)) & (F.col("hour") < F.lit(hi)))
 
@@ -126,11 +133,9 @@ def weekly_report(spark: SparkSession, root: str, week_starts=D.WEEK_STARTS, sto
     out = _out(spark, out_root, "weekly-report")
     t = FleetTables(spark, root)
     fresh = reports.weekly_report(t.sites, t.devices, t.telemetry, t.device_alerts, reports.Weeks(week_starts))
-    fresh_path = os.path.join(out, "_report_rows")
-    _snapshot_if_new(spark, fresh, fresh_path)
-    fresh = spark.read.parquet(fresh_path)
+    fresh = _stored_once(spark, fresh, "report-rows")
     existing = store.try_read(spark, stored, schemas.WEEKLY_REPORTS) if stored else None
-    _snapshot_if_new(spark, reports.upsert_reports(existing, fresh), os.path.join(out, "weekly_reports"))
+    _snapshot(spark, reports.upsert_reports(existing, fresh), os.path.join(out, "weekly_reports"))
     return fresh
 
 
@@ -157,9 +162,7 @@ def raise_alerts(spark: SparkSession, root: str, as_of=D.AS_OF, out_root: str |
     t = FleetTables(spark, root)
     cands = alerts.battery_alert_candidates(t.telemetry, t.devices, t.sites, t.device_battery_config)
     kept = alerts.raise_alerts(cands, t.sites, t.devices, t.device_alerts, as_of)
-    kept_path = os.path.join(out, "_raised")
-    _snapshot_if_new(spark, kept, kept_path)
-    kept = spark.read.parquet(kept_path)
+    kept = _stored_once(spark, kept, "raised")
     key = [F.col("alert_type"), F.coalesce(F.col("device_id"), F.col("site_id")), F.col("detected_at").cast("string")]
     _append_alerts(spark, t, _as_alert_rows(kept, key), out)
     return kept
@@ -172,13 +175,12 @@ def battery_alert_job(spark: SparkSession, root: str, cooldown="30 minutes",
     out = _out(spark, out_root, "battery-alerts")
     t = FleetTables(spark, root)
     cands = alerts.battery_alert_candidates(t.telemetry, t.devices, t.sites, t.device_battery_config)
-    fired_path = os.path.join(out, "_fired")
-    _snapshot_if_new(spark, alerts.battery_alerts(cands, cooldown), fired_path)
-    fired = spark.read.parquet(fired_path)
+    fired = _stored_once(spark, alerts.battery_alerts(cands, cooldown), "fired")
     rows = _as_alert_rows(fired, [F.lit("battery_critical"), F.col("reading_id").cast("string")])
-    new = _append_alerts(spark, t, rows, out)
-    recipients = alerts.alert_recipients(new, t.alert_subscribers)
-    outbox = alerts.notification_outbox(new, recipients, t.sites, t.devices)
+    _append_alerts(spark, t, rows, out)
+    # All fired alerts, so that a run stopped before this step loses none; known rows are not added again.
+    recipients = alerts.alert_recipients(rows, t.alert_subscribers)
+    outbox = alerts.notification_outbox(rows, recipients, t.sites, t.devices)
     store.append_new(spark, outbox, os.path.join(out, "notification_outbox"), ["alert_id", "channel", "recipient"])
     return fired
 
@@ -190,11 +192,9 @@ def offline_sweep_job(spark: SparkSession, root: str, start=D.SPAN_START, end=D.
     out = _out(spark, out_root, "offline-sweep")
     t = FleetTables(spark, root)
     sightings = alerts.site_sightings(t.telemetry, t.devices)
-    fired_path = os.path.join(out, "_fired")
-    _snapshot_if_new(spark, alerts.site_offline_alerts(t.sites, sightings, start, end), fired_path)
-    fired = spark.read.parquet(fired_path)
-    _snapshot_if_new(spark, liveness.expire_devices(t.devices, as_of, "2 minutes"), os.path.join(out, "devices"))
-    _snapshot_if_new(spark, liveness.site_status(t.sites, t.devices, as_of, "4 hours"), os.path.join(out, "sites"))
+    fired = _stored_once(spark, alerts.site_offline_alerts(t.sites, sightings, start, end), "fired")
+    _snapshot(spark, liveness.expire_devices(t.devices, as_of, "2 minutes"), os.path.join(out, "devices"))
+    _snapshot(spark, liveness.site_status(t.sites, t.devices, as_of, "4 hours"), os.path.join(out, "sites"))
     rows = fired.select(
         F.lit(None).cast("string").alias("device_id"), "site_id", F.lit("site_offline").alias("alert_type"),
         F.lit("critical").alias("severity"),
@@ -231,12 +231,12 @@ def api_change_replay_job(spark: SparkSession, root: str, out_root: str | None =
     subs = registry.subscriber_changes(req)
     resolutions = alerts.resolve_requests(t.api_requests)
     empty_msgs = t.decoded().limit(0)
-    _snapshot_if_new(spark, registry.merge_sites(t.sites, site_edits, empty_msgs), os.path.join(out, "sites"))
-    _snapshot_if_new(spark, registry.merge_battery_config(t.device_battery_config, battery, t.devices),
+    _snapshot(spark, registry.merge_sites(t.sites, site_edits, empty_msgs), os.path.join(out, "sites"))
+    _snapshot(spark, registry.merge_battery_config(t.device_battery_config, battery, t.devices),
                      os.path.join(out, "device_battery_config"))
-    _snapshot_if_new(spark, registry.merge_subscribers(t.alert_subscribers, subs),
+    _snapshot(spark, registry.merge_subscribers(t.alert_subscribers, subs),
                      os.path.join(out, "alert_subscribers"))
-    _snapshot_if_new(spark, alerts.resolve_alerts(t.device_alerts, resolutions), os.path.join(out, "device_alerts"))
+    _snapshot(spark, alerts.resolve_alerts(t.device_alerts, resolutions), os.path.join(out, "device_alerts"))
     registered = t.devices.select("device_id").distinct().withColumn("_known", F.lit(True))
     alert_ids = t.device_alerts.select(F.col("id").alias("alert_id")).distinct().withColumn("_exists", F.lit(True))
     resolve_reqs = (req.filter((F.col("method") == "POST") & F.col("path").rlike(alerts.RESOLVE_PATH))
@@ -270,12 +270,12 @@ def command_lifecycle_job(spark: SparkSession, root: str, out_root: str | None =
     t = FleetTables(spark, root)
     created = commands.commands_from_requests(commands.enqueue_commands(t.api_requests))
     table = t.commands.select(*commands.COMMAND_COLUMNS).unionByName(created)
-    decoded = _decoded_once(spark, t, out)
+    decoded = _decoded(spark, t)
     result = commands.apply_command_responses(table, commands.command_responses(decoded))
     path = os.path.join(out, "commands")
-    _snapshot_if_new(spark, result, path)
+    path = _snapshot(spark, result, path)
     stored = spark.read.parquet(path)
-    _snapshot_if_new(spark, commands.dispatch_commands(stored, t.devices), os.path.join(out, "outbound"))
+    _snapshot(spark, commands.dispatch_commands(stored, t.devices), os.path.join(out, "outbound"))
     return stored
 
 
@@ -287,7 +287,7 @@ def merge_credential_events(spark: SparkSession, root: str, out_root: str | None
     out = _out(spark, out_root, "credentials")
     t = FleetTables(spark, root)
     path = os.path.join(out, "credentials")
-    _snapshot_if_new(spark, access.merge_credential_events(t.credentials, t.api_requests), path)
+    path = _snapshot(spark, access.merge_credential_events(t.credentials, t.api_requests), path)
     return spark.read.parquet(path).select("id", "kind", "is_active", "revoked", "last_used")
 
 
@@ -295,13 +295,11 @@ def access_audit_job(spark: SparkSession, root: str, out_root: str | None = None
     """Attribute every request; write the credentials snapshot and the audit trail."""
     out = _out(spark, out_root, "access-audit")
     t = FleetTables(spark, root)
-    attributed_path = os.path.join(out, "_attributed")
-    _snapshot_if_new(spark, access.attribute_requests(t.api_requests, t.credentials), attributed_path)
-    attributed = spark.read.parquet(attributed_path)
-    _snapshot_if_new(spark, access.merge_credential_events(t.credentials, t.api_requests, attributed),
+    attributed = _stored_once(spark, access.attribute_requests(t.api_requests, t.credentials), "attributed")
+    _snapshot(spark, access.merge_credential_events(t.credentials, t.api_requests, attributed),
                      os.path.join(out, "credentials"))
     trail = access.audit_trail(t.api_requests, attributed)
-    store.append_new(spark, trail.repartition("user_id"), os.path.join(out, "audit_logs"), ["request_id"],
+    store.append_new(spark, trail.repartitionByRange("user_id", "created_at"), os.path.join(out, "audit_logs"), ["request_id"],
                      sort_within=[F.col("user_id"), F.col("created_at").desc()])
     return attributed.select("request_id", "user_id", "auth_status", "credential_kind")
 
@@ -313,7 +311,7 @@ def audit_trail(spark: SparkSession, root: str, out_root: str | None = None) ->
     t = FleetTables(spark, root)
     trail = access.audit_trail(t.api_requests, access.attribute_requests(t.api_requests, t.credentials))
     path = os.path.join(out, "audit_logs")
-    store.append_new(spark, trail.repartition("user_id"), path, ["request_id"],
+    store.append_new(spark, trail.repartitionByRange("user_id", "created_at"), path, ["request_id"],
                      sort_within=[F.col("user_id"), F.col("created_at").desc()])
     return spark.read.parquet(path)
 
@@ -326,9 +324,7 @@ def archive_telemetry(spark: SparkSession, root: str, cutoff=D.ARCHIVE_CUTOFF,
     into the new ``telemetry`` live table. Returns (id, archived, month) per reading."""
     out = _out(spark, out_root, "retention")
     t = FleetTables(spark, root)
-    split_path = os.path.join(out, "_split")
-    _snapshot_if_new(spark, ingest.archive_split(t.telemetry, cutoff), split_path)
-    split = spark.read.parquet(split_path)
+    split = _stored_once(spark, ingest.archive_split(t.telemetry, cutoff), "split")
     if store.try_read(spark, os.path.join(out, "archive")) is None:
         store.write_snapshot(split.filter("archived").drop("archived"), os.path.join(out, "archive"),
                              partition_by=["month"])

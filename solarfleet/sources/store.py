@@ -66,7 +66,9 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
     if prune_col is not None:
         values = [r[0] for r in df.select(prune_col).distinct().collect()]
         existing = existing.filter(F.col(prune_col).isin(values))
-    fresh = df.join(existing.select(*key).distinct(), key, "left_anti")
+    known = existing.select(*[F.col(k).alias(f"_known_{k}") for k in key]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in key]  # NULL is a key value like any other
+    fresh = df.join(known, same, "left_anti")
     staged = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     write_snapshot(fresh, staged, partition_by)
     # An empty partitioned write leaves no data file, so the schema comes from the rows.

@@ -78,3 +78,10 @@ def test_audit_trail_rows(spark):
     assert got == {r["request_id"]: r["user_id"] for r in expected.collect()}
     logouts = trail.filter("action = 'LOGOUT'").collect()
     assert all(r["resource_id"] == str(r["user_id"]) for r in logouts)
+
+
+def test_audit_details_hold_no_token(spark):
+    trail = jobs.audit_trail(spark, SOURCE)
+    tokens = [r[0] for r in spark.read.parquet(f"{SOURCE}/credentials.parquet").select("token").collect() if r[0]]
+    details = "\n".join(r[0] for r in trail.select("details").collect())
+    assert not [token for token in tokens if token in details]
