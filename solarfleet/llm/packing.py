@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.llm.text import text_slices
-from solarfleet.llm.tokens import encoder
+from solarfleet.llm.tokens import SLICE_BYTES, encoder
 
 BATCH_TOKENS = 8_000_000  # packed together; about 4,000 sequences of 2,048 tokens
 
@@ -44,9 +44,8 @@ def _pack(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, capaci
     next_id = TaskContext.get().partitionId() << 33
     pieces: list[tuple] = []
     waiting = 0
-    for batch in text_slices(batches):
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer).encode(texts)):
+    for batch in text_slices(batches, SLICE_BYTES):
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer).encode(batch.column("text"))):
             ids += end
             total = len(ids) // 4
             pieces += [(doc_id, start, min(capacity, total - start), total, ids[4 * start:4 * (start + capacity)])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from solarfleet.llm.range_coder import LANES, Block, Table, decode, encode, frequency_table
 from solarfleet.llm.storage import write_once
 from solarfleet.llm.text import text_slices
-from solarfleet.llm.tokens import encoder
+from solarfleet.llm.tokens import SLICE_BYTES, encoder
 
 BLOCK_TOKENS = 1 << 18
 
@@ -70,8 +70,8 @@ def _read_table(spark: SparkSession, path: str) -> np.ndarray:
 def _tokenise(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     end = np.array([end_id], dtype="<u4").tobytes()
     part, total = TaskContext.get().partitionId(), 0
-    for batch in text_slices(batches):
-        ids = [x + end for x in encoder(tokenizer).encode([text or "" for text in batch.column("text").to_pylist()])]
+    for batch in text_slices(batches, SLICE_BYTES):
+        ids = [x + end for x in encoder(tokenizer).encode(batch.column("text"))]
         lengths = np.array([len(x) // 4 for x in ids])
         before = total + np.cumsum(lengths) - lengths
         total += int(lengths.sum())

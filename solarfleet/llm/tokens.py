@@ -3,55 +3,98 @@
 from __future__ import annotations
 
 import functools
-import re
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KNOWN_CHUNKS = 1_000_000  # per worker; the memory for them stays below 250 MB
-_LOOSE = re.compile(r"^\s|\s\s|\s$")
-_BEFORE_SPACED_WORD = re.compile(r"(?<=\S)(?= \S)")
-# Between a letter and a mark or line break, and between a line break and a letter.
-_BORDERS = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?#*$%&|\n])|(?<=\n)(?=[^\W\d_])")
+SLICE_BYTES = 8 << 20  # of text to encode at once: the more, the fewer chunks to look up
+KNOWN_CHUNKS = 600_000  # in each of two generations per worker; the memory for both stays below 300 MB
+
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+_MARKS = np.zeros(256, dtype=bool)
+_MARKS[list(b".,;:!?#*$%&|\n")] = True
+_SPACE = np.zeros(256, dtype=bool)
+_SPACE[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]] = True
+# Unicode's further white space has one of these as its last byte but one.
+_BEFORE_SPACE_END = np.zeros(256, dtype=bool)
+_BEFORE_SPACE_END[[0xC2, 0x80, 0x81, 0x9A]] = True
 
 
 class Encoder:
     """Encodes texts chunk by chunk and remembers the ids of chunks it has met.
 
-    A chunk is a word with the single space before it. The tokenizers used here never build
-    a token over such a border, so the ids of a text are those of its chunks in a row.
+    A chunk is a word with the single space before it, or marks after a word. The
+    tokenizers used here never build a token over such a border, so the ids of a text are
+    those of its chunks in a row.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers; NULL is an empty text."""
+        joined, first = _joined(texts)
+        begins = np.append(_borders(joined), False)
+        begins[first[:-1]] = True
+        starts = np.flatnonzero(begins[:-1])
+        offsets = np.append(starts, len(joined))
+        chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(joined))
+        coded = chunks.dictionary_encode()
+        ids = self._look_up(coded.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        own = np.cumsum(lengths) - lengths  # where a chunk's ids begin among those of all different chunks
+        codes = coded.indices.to_numpy()
+        ends = np.cumsum(lengths[codes])
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(own[codes] - ends + lengths[codes], lengths[codes])
+        result = np.frombuffer(b"".join(ids), dtype="<u4")[places].tobytes()
+        cuts = 4 * np.concatenate([[0], ends])[np.searchsorted(starts, first)]
+        return [result[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _look_up(self, chunks: list[str]) -> list[bytes]:
+        found = [self.known.get(chunk) for chunk in chunks]
+        if None in found:
+            again = [chunk for chunk, ids in zip(chunks, found) if ids is None]
+            if len(self.known) + len(again) > KNOWN_CHUNKS:
+                self.known, self.older = {}, self.known
+            new = []
+            for chunk in again:
+                if (ids := self.older.get(chunk)) is None:
+                    new.append(chunk)
+                else:
+                    self.known[chunk] = ids
+            for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
+            found = [self.known[chunk] if ids is None else ids for chunk, ids in zip(chunks, found)]
+        return found
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text begins (and the last ends)."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    first = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    joined = np.frombuffer(data, dtype=np.uint8)[first[0]:first[-1]] if data else np.empty(0, dtype=np.uint8)
+    return joined, first - first[0]
+
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of every text as little-endian unsigned 32-bit integers."""
-        chunked = [self._chunks(text) for text in texts]
-        needed = set(chain.from_iterable(chunked))
-        missing = needed - self.known.keys()
-        if len(self.known) + 2 * len(missing) > KNOWN_CHUNKS:
-            self.known.clear()
-            missing = needed
-        # New chunks often differ from known ones only in the marks after a word.
-        parts = {chunk: _BORDERS.split(chunk) for chunk in missing}
-        new = list(set(chain.from_iterable(parts.values())) - self.known.keys())
-        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(encoding.ids, dtype="<u4").tobytes()
-        for chunk, own in parts.items():
-            if len(own) > 1:
-                self.known[chunk] = b"".join(map(self.known.__getitem__, own))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
-
-    @staticmethod
-    def _chunks(text: str) -> list[str]:
-        if _LOOSE.search(text):
-            return _BEFORE_SPACED_WORD.split(text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)]
+def _borders(joined: np.ndarray) -> np.ndarray:
+    """Flags of the bytes that begin a chunk, wherever the texts begin."""
+    here, following = joined, np.append(joined[1:], 0x20)
+    before, second = (np.concatenate([np.full(n, 0x20, dtype=np.uint8), joined])[:len(joined)] for n in (1, 2))
+    space = _SPACE[here]
+    # À to ÿ but for the two signs among them.
+    latin = (second == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
+    spaced = (here == 0x20) & ~_SPACE[before] & ~_SPACE[following] & ((before < 0x80) | ~_BEFORE_SPACE_END[second])
+    marked = _MARKS[here] & (_LETTERS[before] | latin)
+    # One line break alone; several in a row are cut up differently before a word and at an end.
+    broken = (before == 0x0A) & ~space & (second < 0x80) & ~_SPACE[second] & _LETTERS[here]
+    return spaced | marked | broken
 
 
 @functools.lru_cache(maxsize=2)

@@ -1,10 +1,12 @@
 """Round trips of token ids, packing, sharding, URL rules and held-out accuracy, on made-up rows."""
 
+import functools
 import os
 import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,6 +14,7 @@ from solarfleet.llm import quality_classifier, sharding, url_filter
 from solarfleet.llm.packing import pack_documents
 from solarfleet.llm.range_coder import CHECKPOINT_STEPS, LANES, decode, encode, frequency_table
 from solarfleet.llm.token_files import read_tokens, write_tokens
+from solarfleet.llm.tokens import Encoder
 
 TEXTS = [(3, None), (1, ""), (2, "It's  a <|endoftext|> test,\n\n with Ünicode　blanks.\nNext Line"), (2, " padded "),
          (None, "no id"), (5, "a long text, " * 3000), (6, "x" * 5000), (7, "tab\there\r\nand, there\n")]
@@ -21,10 +24,15 @@ def path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def direct(name, text, end):
+@functools.cache
+def tokenizer_of(name):
     tokenizer = Tokenizer.from_file(path(name))
     tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return tokenizer
+
+
+def direct(name, text, end):
+    return [*tokenizer_of(name).encode(text or "", add_special_tokens=False).ids, end]
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +40,18 @@ def docs(spark):
     return spark.createDataFrame([(i, t, "x", 1) for i, t in TEXTS], "doc_id long, text string, score string, shard int")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_chunks_are_those_of_whole_texts(name):
+    parts = [*"ab .,'sé×\xa0\u3000ßA1|#<>\t\x1c\x85中=\u0338İ", "  ", "\n", "\n\n", " a", "'s", "<|endoftext|>", "É."]
+    draw = random.Random(5)
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(20_000))]
+    encoder = Encoder(path(name))
+    for _ in range(2):  # first met, then known
+        found = encoder.encode(pa.array(texts))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [direct(name, t, 0)[:-1] for t in texts]
+    assert encoder.encode(pa.array([], pa.string())) == []
+
+
 def test_token_files(spark, docs, tmp_path):
     write_tokens(docs, str(tmp_path / "t"), path("byte_bpe_50k.json"), 0)
     rows = sorted(read_tokens(spark, str(tmp_path / "t")).collect(), key=lambda r: r.start)
