@@ -49,7 +49,9 @@ def js_number_text(col: Column) -> Column:
 
     This is how JavaScript prints numbers in alert texts (19 rather than 19.0).
     """
-    return F.regexp_replace(col.cast("string"), r"\.0$", "")
+    text = col.cast("string")
+    written_out = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), F.coalesce(written_out, text)).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def round_half_up(col: Column) -> Column:

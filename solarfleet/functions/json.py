@@ -14,10 +14,14 @@ def parse_object(text: Column) -> Column:
     """The parsed value when ``text`` is one strict JSON object, else NULL.
 
     Single quotes, truncation, empty text, ``null``, arrays and bare values are not
-    objects.
+    objects, and only white space may follow one.
     """
-    v = F.try_parse_json(text)
-    return F.when(v.isNotNull() & text.rlike(r"^\s*\{"), v)
+    # The parser stops at the end of the first value. Inside brackets, anything after the
+    # object is an error or a second element, unless it begins with a closing bracket itself.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.variant_get(listed, "$[1]", "variant").isNull()
+    closed = ~text.rlike(r"\}\s*\]") | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(text.rlike(r"^\s*\{") & alone & closed, F.variant_get(listed, "$[0]", "variant"))
 
 
 def json_type(v: Column, name: str) -> Column:

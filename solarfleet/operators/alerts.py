@@ -152,6 +152,29 @@ def battery_alerts(candidates: DataFrame, cooldown="30 minutes",
     return fired.filter(F.col("reading_id").isNotNull()).select(*FIRED_COLUMNS)
 
 
+def next_resolutions(candidates: DataFrame, alerts: DataFrame, cooldown) -> DataFrame:
+    """For each candidate, when its device's next battery alert is resolved after it.
+
+    ``(alert_reading_id, resolved_at)``, as :func:`battery_alerts` takes it. Resolutions a
+    cooldown later or more make no difference and may be missing. Rows are compared within
+    spans of one cooldown per device, never over a whole device.
+    """
+    span = interval_micros(cooldown)
+    at = F.unix_micros("resolved_at")
+    resolved = (alerts.filter((F.col("alert_type") == BATTERY_CRITICAL) & F.col("is_resolved") & at.isNotNull())
+                .select(F.lit(None).cast("long").alias("reading_id"), "device_id", at.alias("_t"), at.alias("_r"))
+                .distinct().withColumn("_span", F.floor(F.col("_t") / span)))
+    rows = candidates.select("reading_id", "device_id", F.unix_micros("detected_at").alias("_t"),
+                             F.lit(None).cast("long").alias("_r")).withColumn("_span", F.floor(F.col("_t") / span))
+    later = Window.partitionBy("device_id", "_span").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
+    own = rows.unionByName(resolved).withColumn("_own", F.min("_r").over(later)).filter("reading_id is not null")
+    following = resolved.groupBy("device_id", (F.col("_span") - 1).alias("_span")).agg(F.min("_r").alias("_following"))
+    return (own.join(following, ["device_id", "_span"], "left")
+            .select(F.col("reading_id").alias("alert_reading_id"),
+                    F.timestamp_micros(F.coalesce("_own", "_following")).alias("resolved_at"))
+            .filter("resolved_at is not null"))
+
+
 def _chain_fires(c: DataFrame, cd: int) -> DataFrame:
     """Fired candidates of long bursts by pointer doubling.
 
@@ -434,7 +457,7 @@ def notification_outbox(alerts: DataFrame, recipients: DataFrame, sites: DataFra
          .select(F.col("id").alias("alert_id"), "alert_type", "severity", "message", "site_id",
                  "site_name", "device_id", F.col("_device_oem").alias("oem"), "detected_at"))
     sev = F.upper(F.coalesce(F.col("severity"), F.lit("warning")))
-    title = F.when(F.col("alert_type") == SITE_OFFLINE, F.lit("Site Offline")).otherwise(F.lit("Battery Critical"))
+    title = F.initcap(F.replace("alert_type", F.lit("_"), F.lit(" ")))
     log_text = F.format_string("[%s] %s: %s", F.upper("alert_type"), sev, F.coalesce("message", F.lit("")))
     log_rows = a.select("alert_id", F.lit("log").alias("channel"), F.lit(None).cast("string").alias("recipient"),
                         F.lit(None).cast("string").alias("subject"), log_text.alias("body"))

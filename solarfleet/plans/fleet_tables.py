@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solarfleet.session import use_utc
+from solarfleet.session import configure
 from solarfleet.sources.messages import decode_messages, inbound_messages
 from solarfleet.sources.tables import read_table, table_path
 
@@ -13,7 +13,7 @@ class FleetTables:
     """Lazily read tables ``<root>/<name>.parquet`` with their fixed schemas."""
 
     def __init__(self, spark: SparkSession, root: str):
-        use_utc(spark)
+        configure(spark)
         self.spark = spark
         self.root = root
 

@@ -18,9 +18,9 @@ from solarfleet import schemas
 from solarfleet.operators import access, alerts, commands, ingest, liveness, registry, reports, telemetry
 from solarfleet.plans import defaults as D
 from solarfleet.plans.fleet_tables import FleetTables
-from solarfleet.session import new_run_dir, use_utc
+from solarfleet.session import new_run_dir, configure
 from solarfleet.sources import store
-from solarfleet.sources.messages import DECODED_COLUMNS
+from solarfleet.sources.messages import DECODED_COLUMNS, decode_messages, inbound_messages
 
 READINGS_LAYOUT = ["date", "device_id", "ts"]
 
@@ -35,7 +35,7 @@ def clustered_readings(readings: DataFrame) -> DataFrame:
 
 
 def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
-    use_utc(spark)
+    configure(spark)
     return out_root or new_run_dir(spark, job)
 
 
@@ -98,6 +98,38 @@ def message_ingest_job(spark: SparkSession, root: str, out_root: str | None = No
     return _stored_readings(spark, out)
 
 
+def late_delivery_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load the message log and then a second delivery of it that landed late.
+
+    Messages whose seq the first delivery had are skipped. Both deliveries go to the same
+    ``telemetry`` and ``device_errors``; ``devices``, ``sites`` and ``telemetry_hourly`` are
+    new snapshots. Returns the hourly averages of the hours that gained readings, with
+    the number gained as ``new_readings``.
+    """
+    out = _out(spark, out_root, "late-delivery")
+    t = FleetTables(spark, root)
+    first = _decoded(spark, t)
+    unseen = t.late_messages.join(t.messages.select("seq").distinct(), "seq", "left_anti")
+    late = _stored_once(spark, decode_messages(inbound_messages(unseen)).select(*DECODED_COLUMNS), "decoded-late")
+    for decoded in (first, late):
+        _append_readings(spark, ingest.ingest_telemetry(decoded), out)
+        store.append_new(spark, ingest.dead_letters(decoded), os.path.join(out, "device_errors"), ["id"])
+    both = first.unionByName(late)
+    _snapshot(spark, registry.merge_devices(t.devices, both), os.path.join(out, "devices"))
+    _snapshot(spark, registry.merge_sites(t.sites, registry.site_edits(t.api_requests.limit(0)), both),
+              os.path.join(out, "sites"))
+    hour = F.date_trunc("hour", "ts").alias("hour")
+    gained = ingest.ingest_telemetry(late).groupBy("device_id", hour).agg(F.count(F.lit(1)).alias("new_readings"))
+    gained = _stored_once(spark, gained, "touched-hours")
+    touched = (_stored_readings(spark, out).withColumn("hour", F.date_trunc("hour", "ts"))
+               .join(gained.select("device_id", "hour"), ["device_id", "hour"], "left_semi").drop("hour"))
+    fresh = _stored_once(spark, telemetry.hourly_rollup(touched), "refreshed-hours")
+    untouched = telemetry.hourly_rollup(ingest.ingest_telemetry(first)).join(gained, ["device_id", "hour"], "left_anti")
+    _snapshot(spark, untouched.unionByName(fresh), os.path.join(out, "telemetry_hourly"))
+    return gained.join(fresh, ["device_id", "hour"]).select(
+        "device_id", "hour", "new_readings", "record_count", *[f"avg_{m}" for m in telemetry.MEASURES])
+
+
 def _snapshot(spark: SparkSession, df: DataFrame, path: str) -> str:
     """Write a full table version and return its folder: ``path``, or where a run before
     wrote that, the first free one of ``path.2``, ``path.3`` and so on."""

@@ -159,6 +159,14 @@ def battery_alerts(spark: SparkSession, root: str, cooldown="24 hours") -> DataF
     return alerts.battery_alerts(battery_alert_candidates(spark, root), cooldown)
 
 
+def battery_alert_resolutions(spark: SparkSession, root: str, cooldown="24 hours") -> DataFrame:
+    """Battery candidates replayed through the cooldown, which ends early where an operator
+    resolves a battery alert of the device."""
+    candidates = battery_alert_candidates(spark, root).filter("detected_at is not null")
+    resolved = alerts.next_resolutions(candidates, FleetTables(spark, root).device_alerts, cooldown)
+    return alerts.battery_alerts(candidates, cooldown, resolutions=resolved)
+
+
 def site_offline_alerts(spark: SparkSession, root: str, start=D.SPAN_START, end=D.SPAN_END,
                         minutes: float = 60, tick="1 minute", cooldown="1 hour") -> DataFrame:
     """Every site-offline alert raised by the minute-by-minute sweep over the span."""

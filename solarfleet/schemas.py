@@ -68,6 +68,7 @@ HOURLY = _schema(("device_id", _S), ("hour", _TS), ("avg_pv_voltage", _D),
 
 TABLES: dict[str, T.StructType] = {
     "messages": MESSAGES,
+    "late_messages": MESSAGES,
     "telemetry": TELEMETRY,
     "sites": SITES,
     "devices": DEVICES,

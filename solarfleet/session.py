@@ -30,13 +30,14 @@ def create_session(master: str | None = None, app_name: str = "solarfleet",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    use_utc(spark)
+    configure(spark)
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (hour truncation and text rendering depend on it)."""
+def configure(spark: SparkSession) -> None:
+    """Set what results depend on: times are UTC, and of a repeated JSON key the last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarfleet.functions.common import ISO_MILLIS
+from solarfleet.functions.json import parse_object
 
 LOG_LINE_SCHEMA = "request_id bigint, time bigint, method string, path string, status int"
 
@@ -20,7 +21,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     ISO text and route it to its UTC ``yyyy.MM.dd`` bucket. Lines that are not JSON
     objects are dropped."""
     parsed = lines.select(F.from_json("value", LOG_LINE_SCHEMA, {"mode": "PERMISSIVE"}).alias("j"),
-                          F.col("value")).filter(F.col("j").isNotNull() & F.col("value").rlike(r"^\s*\{"))
+                          F.col("value")).filter(parse_object(F.col("value")).isNotNull())
     at = F.timestamp_millis(F.col("j.time"))
     return parsed.select(F.col("j.request_id").alias("request_id"),
                          F.date_format(at, ISO_MILLIS).alias("timestamp_text"),

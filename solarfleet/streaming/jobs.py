@@ -30,7 +30,7 @@ from solarfleet.operators import alerts, commands, ingest, liveness, registry, t
 from solarfleet.plans import defaults as D
 from solarfleet.plans.fleet_tables import FleetTables
 from solarfleet.plans.jobs import READINGS_LAYOUT, clustered_readings
-from solarfleet.session import new_run_dir, use_utc
+from solarfleet.session import new_run_dir, configure
 from solarfleet.sources import store
 from solarfleet.sources.messages import decode_messages, inbound_messages
 from solarfleet.streaming.runtime import BatchState, run_to_end, table_stream_of
@@ -39,7 +39,7 @@ MAX_US = "max_us bigint"
 
 
 def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
-    use_utc(spark)
+    configure(spark)
     return out_root or new_run_dir(spark, job)
 
 
