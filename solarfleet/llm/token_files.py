@@ -93,8 +93,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(batches: Iterable[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Gather neighbouring documents into blocks; a gap in the order begins a new one."""
+    encoder.cache_clear()  # a worker that tokenised before needs its memory for blocks now
     table, docs, size = frequency_table(counts), [], 0
-    for batch in batches:
+    for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
         for start, doc_id, ids in zip(*(batch.column(c).to_pylist() for c in ("start", "doc_id", "ids"))):
             if docs and (size >= BLOCK_TOKENS or start != docs[0][0] + size):
                 yield _block(docs, table)

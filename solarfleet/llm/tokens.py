@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-SLICE_BYTES = 8 << 20  # of text to encode at once: the more, the fewer chunks to look up
-KNOWN_CHUNKS = 600_000  # in each of two generations per worker; the memory for both stays below 300 MB
+SLICE_BYTES = 4 << 20  # of text to encode at once: the more, the fewer chunks to look up
+KNOWN_CHUNKS = 400_000  # in each of two generations per worker; the memory for both stays below 200 MB
 
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
