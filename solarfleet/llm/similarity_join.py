@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarfleet.llm.components import connected_components
@@ -31,6 +31,7 @@ CELL_SHINGLES = 1_000_000  # a task holds about this many shingles of one cell
 LONG_LIST_WEIGHT = 0.0085  # the cost of a probe against that of a merge step, as DivideSkip's authors measured it
 PROBE_COST = 20  # of a binary search, in list entries read one after the other
 _RANGE = 16  # shingle frequencies are counted by the hashes' upper 16 bits
+COMMON = 4  # a range with this many times the average count may hold a shingle of very many sets
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -50,11 +51,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Shingles and sets are known by 64-bit hashes.
     """
     keyed = with_row_key(docs.select("doc_id", "text"))
-    rarity = _rarity(keyed)
+    rarity, first_common = _rarity(keyed)
     sets = write_once(keyed.mapInArrow(lambda batches: _sets(batches, rarity),
                                        "doc_id long, _id long, _text long, n_shingles long, set_id long, "
                                        "prefix array<long>"), "shingle-sets")
-    edges = write_once(_links(keyed, sets), "similar-sets")
+    edges = write_once(_links(keyed, sets, first_common), "similar-sets")
     labels = connected_components(edges).withColumnRenamed("node", "set_id")
     rows = (sets.drop("prefix").join(labels, "set_id", "left")
             .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))))
@@ -82,11 +83,12 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     return kept.select(*[F.col("_row").getField(c).alias(c) for c in docs.columns])
 
 
-def _rarity(keyed: DataFrame) -> np.ndarray:
+def _rarity(keyed: DataFrame) -> tuple[np.ndarray, int]:
     """Rank of each of 65,536 ranges of hash values, from the rarest in the corpus to the commonest.
 
     The counts cover every shingle of the corpus; a passage that very many documents share
-    lifts its ranges to the end of the order.
+    lifts its ranges to the end of the order. Also returns the first rank of the common
+    ranges. Any shingle of a lower rank occurs in a 16,384th of all places at most.
     """
     counts = (keyed.select("text").mapInArrow(_count_ranges, "hash_range int, n long")
               .groupBy("hash_range").agg(F.sum("n").alias("n")).toPandas())
@@ -94,7 +96,7 @@ def _rarity(keyed: DataFrame) -> np.ndarray:
     totals[counts["hash_range"].to_numpy(dtype=np.int64)] = counts["n"].to_numpy(dtype=np.int64)
     ranks = np.empty(1 << _RANGE, dtype=np.uint64)
     ranks[np.argsort(totals, kind="stable")] = np.arange(1 << _RANGE, dtype=np.uint64)
-    return ranks
+    return ranks, int((totals <= COMMON * totals.mean()).sum())
 
 
 def _shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -149,18 +151,37 @@ def _sets(batches: Iterable[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.
             "prefix": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(prefixes)))})
 
 
-def _links(keyed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of similar sets ``(a, b)`` that connect every group; not all pairs of a group."""
+def _met(sets: DataFrame, first_common: int) -> DataFrame:
+    """``(set_id, n_shingles, shingle, hub, places)`` for every prefix shingle that several sets have.
+
+    The hub, the smallest set that has a shingle, is the meeting point of all that have it.
+    Most shingles are rare: their sets are shuffled once, side by side. The sets of common
+    ones would fill a task, so these are reduced to their hubs before the shuffle and joined.
+    """
     postings = sets.select("set_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    # The smallest set that has a prefix shingle is the meeting point of all that have it.
-    hubs = write_once(postings.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
-                      .filter("hub < other").select("shingle", "hub"), "meeting-shingles")
-    met = write_once(postings.join(hubs, "shingle").distinct(), "met-shingles")
+    common = F.shiftrightunsigned("shingle", 64 - _RANGE) >= first_common
+    own = Window.partitionBy("shingle")
+    rare = postings.filter(~common).withColumns({"hub": F.min("set_id").over(own), "other": F.max("set_id").over(own),
+                                                  "places": F.count("*").over(own)})
+    hubs = (postings.filter(common).groupBy("shingle")
+            .agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"), F.count("*").alias("places"))
+            .filter("hub < other").drop("other"))
+    joined = postings.filter(common).join(write_once(hubs, "common-shingles"), "shingle")
+    columns = ("set_id", "n_shingles", "shingle", "hub", "places")
+    return rare.filter("hub < other").select(*columns).unionByName(joined.select(*columns)).distinct()
+
+
+def _links(keyed: DataFrame, sets: DataFrame, first_common: int) -> DataFrame:
+    """Pairs of similar sets ``(a, b)`` that connect every group; not all pairs of a group."""
     # Each shingle that a prefix is longer adds one to what it shares with a similar set's
     # prefix, as far as that one is longer too; the smaller set has four fifths of the size.
     enough = F.floor(F.col("n_shingles") * PERCENT / (100 * PREFIX_SHARE)) + 1
-    partnered = met.groupBy("set_id", "n_shingles").count().filter(F.col("count") >= enough).select("set_id")
-    meetings = met.join(partnered, "set_id").select("set_id", "n_shingles", "hub").distinct()
+    # So many are shared that each set can leave out all but one of that number, the ones with
+    # most places: the shared shingle with the fewest is still there in both. This drops
+    # passages that many texts quote, and sets that share too little.
+    by_places = Window.partitionBy("set_id").orderBy(F.desc("places"), "shingle")
+    meetings = (_met(sets, first_common).withColumn("rank", F.row_number().over(by_places))
+                .filter(F.col("rank") >= enough).select("set_id", "n_shingles", "hub").distinct())
     # Similar sets differ in size by a quarter at most, so they are one class apart or none.
     size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT)))
     meetings = write_once(meetings.select("set_id", "n_shingles", F.explode(F.array(
