@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from solarfleet.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() = partition index << 33 | row index
+_GROUP_LIMIT = 1000  # spark.sql.optimizer.windowGroupLimitThreshold: no limit before the shuffle beyond it
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
@@ -54,20 +55,13 @@ def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
                   name: str = "rank") -> DataFrame:
     """Keep the first ``n`` rows of each key in ``order`` and number them 1..n.
 
-    With a rank filter Spark plans a ``WindowGroupLimit`` before the shuffle, so each
-    task keeps at most ``n`` rows per key and a hot key never reaches one task whole.
-    ``n=None`` keeps every row and numbers it with :func:`number_rows`.
+    With a rank filter of up to 1,000 Spark plans a ``WindowGroupLimit`` before the
+    shuffle, so each task keeps at most ``n`` rows per key and a hot key never reaches one
+    task whole. For a larger ``n``, and for ``n=None``, which keeps every row,
+    :func:`number_rows` splits hot keys.
     """
-    if n is None:
-        return number_rows(df, order, keys, name)
+    if n is None or n > _GROUP_LIMIT:
+        numbered = number_rows(df, order, keys, name)
+        return numbered if n is None else numbered.filter(F.col(name) <= n)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as is.
-
-    The count runs on the (small) dimension only; above the bound the join stays a
-    shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

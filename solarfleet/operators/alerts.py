@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from solarfleet.functions import battery as B
 from solarfleet.functions.common import interval_micros, js_number_text, round_half_up, to_datetime
 from solarfleet.functions.neighbours import fill_forward, with_neighbour_times
-from solarfleet.functions.ordering import broadcast_if_small
 from solarfleet.session import shared_dir
 from solarfleet.operators.battery import with_limits
 from solarfleet.operators.liveness import offline_sites
@@ -416,11 +415,9 @@ def active_subscribers(subscribers: DataFrame, alert_type: str | None = None) ->
 def alert_recipients(alerts: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Distinct recipients of every alert: active subscribers of its type or of 'all'.
 
-    The subscription list is a small dimension, broadcast to the alerts after a size
-    check (a shuffle join above the bound); each alert looks it up under its own type
-    and under 'all'.
+    Each alert looks up the subscriptions under its own type and under 'all'.
     """
-    subs = broadcast_if_small(subscriptions(subscribers).withColumnRenamed("alert_type", "_key"))
+    subs = subscriptions(subscribers).withColumnRenamed("alert_type", "_key")
     keyed = alerts.select(F.col("id").alias("alert_id"),
                           F.explode(F.array(F.col("alert_type"), F.lit("all"))).alias("_key"))
     return keyed.join(subs, "_key").select("alert_id", "email").dropDuplicates()

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solarfleet.functions.common import interval_micros
-from solarfleet.functions.ordering import broadcast_if_small
 
 # Stock gauge rules: name, metric, comparison, threshold, hold time, severity.
 GAUGE_RULES = [
@@ -79,7 +78,7 @@ def breach_episodes(samples: DataFrame, max_gap="5 minutes") -> DataFrame:
 
 def sustained_threshold(metrics: DataFrame, rules: DataFrame, max_gap="5 minutes") -> DataFrame:
     """Episodes where a gauge series breaches a rule without a break for its hold time."""
-    evaluated = metrics.select("metric", "series", "ts", "value").join(broadcast_if_small(rules), "metric")
+    evaluated = metrics.select("metric", "series", "ts", "value").join(rules, "metric")
     evaluated = evaluated.withColumn("breach", _compare(F.col("value"), F.col("op"), F.col("threshold")))
     return breach_episodes(evaluated.select("rule_name", "series", "ts", "breach", "hold_us", "severity"),
                            max_gap)

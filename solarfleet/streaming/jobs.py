@@ -150,8 +150,9 @@ def stream_battery_alerts(spark: SparkSession, root: str, cooldown="30 minutes",
     alerts_path = os.path.join(out, "alerts")
 
     def fire(release: DataFrame, last: DataFrame) -> DataFrame:
-        fired = alerts.battery_alerts(release, cooldown, last_fired=last)
-        return store.append_new(spark, fired, alerts_path, ["reading_id"])
+        fired = alerts.battery_alerts(release, cooldown, last_fired=last).persist()
+        store.append_new(spark, fired, alerts_path, ["reading_id"])
+        return fired  # all of them: a batch that is run again finds its alerts stored already
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -169,13 +170,14 @@ def stream_battery_alerts(spark: SparkSession, root: str, cooldown="30 minutes",
         fired_state.save(batch_id, new_last)
         pending.save(batch_id, pool.filter(~due))
         clock.save(batch_id, now)
+        fired.unpersist()
         pool.unpersist()
         batch.unpersist()
 
     run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
                os.path.join(out, "_checkpoints", "battery"))
     if final:
-        fire(pending.load(), fired_state.load())
+        fire(pending.load(), fired_state.load()).unpersist()
     return _read(spark, alerts_path)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from solarfleet.functions.ordering import top_n_per_key
 from solarfleet.operators import fleet
 from solarfleet.sources import store
 
@@ -22,3 +23,12 @@ def test_every_device_is_listed_once_in_its_place(spark, tmp_path):
     listed = spark.read.parquet(str(tmp_path / "listed"))
     row = listed.agg(F.count("*"), F.countDistinct("device_id"), F.countDistinct("position"), F.max("position")).head()
     assert tuple(row) == (n, n, n, n)
+
+
+def test_many_first_rows_of_a_hot_key(spark):
+    rows = spark.range(0, 40_000, 1, 8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(100))
+    top = top_n_per_key(rows, ["key"], [F.col("id").desc()], 5000)
+    found = {r["key"]: (r["n"], r["last"], r["top"]) for r in top.groupBy("key").agg(
+        F.count("*").alias("n"), F.max("rank").alias("last"), F.max_by("id", -F.col("rank")).alias("top")).collect()}
+    assert found[100] == (5000, 5000, 39_999)
+    assert sum(n for n, _, _ in found.values()) == 9000
