@@ -6,6 +6,11 @@ any 32 bytes in it. Neighbouring strings mostly agree in it, so a text falls int
 of strings with one such key. Only keys that occur again matter. Equal segments are
 counted and represented by one; the different segments of a key meet in a task, whose
 suffix array shows which of their strings are repeated.
+
+A passage that very many texts quote gives a key with more segments than a task can sort.
+Their strings are divided in the same way once more, by the part that is rarest among them:
+strings that reach out of the passage then part by what surrounds it. What is still too
+much after two such rounds is divided into single strings.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from solarfleet.llm.text import mix, text_slices, utf8, with_row_key
 
 GRAM = 32
 BIN_BYTES = 400_000  # a suffix array is built over about this many bytes
+SINGLE_STRINGS = 3  # the round in which every string is a segment of its own
+_RANGE = 16  # frequencies are counted by the hashes' upper 16 bits
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -43,8 +50,23 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     docs = docs.drop("spans", "kept", "_id", "_text", "_starts")
     keyed = with_row_key(docs)
-    segments = write_once(keyed.select("_id", "_text", "text").mapInArrow(
-        lambda batches: _segments(batches, length),
+    span = F.struct(F.col("first").alias("start"), (F.col("last") + length - 1).alias("end"))
+    starts = _repeated_strings(keyed.select("_id", "_text", "text"), length).select("_id", "_text", span.alias("span"))
+    starts = starts.groupBy("_id", "_text").agg(F.array_sort(F.collect_set("span")).alias("_starts"))
+    joined = keyed.join(starts, ["_id", "_text"], "left").drop("_id", "_text")
+    span = StructType().add("start", IntegerType()).add("end", IntegerType())
+    schema = StructType([*docs.schema]).add("spans", ArrayType(span)).add("kept", BinaryType())
+    return joined.mapInArrow(lambda batches: _cut(batches, to_arrow_schema(schema)), schema)
+
+
+def _repeated_strings(keyed: DataFrame, length: int, level: int = 0) -> DataFrame:
+    """Runs ``(_id, _text, first, last)`` of places where strings start that also start elsewhere.
+
+    ``level`` counts how often the texts were divided before; each has its own keys.
+    """
+    ranks = _rarity(keyed, level) if 0 < level < SINGLE_STRINGS else None
+    segments = write_once(keyed.mapInArrow(
+        lambda batches: _segments(batches, length, level, ranks),
         "_id long, _text long, start int, stop int, gram long, digest long, place long, loops boolean"), "segments")
     grams = (segments.groupBy("gram")
              .agg(F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"),
@@ -56,40 +78,72 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     kinds = write_once(segments.groupBy("gram", "digest")
                        .agg(F.count("*").alias("n"), F.min("place").alias("place"), F.max("differ").alias("differ")),
                        "segment-kinds")
-    copied = kinds.filter("n > 1").select("gram", "digest", F.lit(0).alias("first"), F.lit(2 ** 31 - 1).alias("last"))
-    chosen = kinds.filter("differ").select("gram", "digest", "place")
-    partly = _sorted_segments(keyed, segments.join(chosen, ["gram", "digest", "place"]), length)
-    repeated = write_once(copied.unionByName(partly), "repeated-strings")
-
-    starts = (segments.join(repeated, ["gram", "digest"])
-              .withColumn("last", F.least(F.col("last"), F.col("stop") - F.col("start")))
-              .select("_id", "_text", F.struct((F.col("start") + F.col("first")).alias("start"),
-                                               (F.col("start") + F.col("last") + length - 1).alias("end")).alias("span")))
-    starts = starts.groupBy("_id", "_text").agg(F.array_sort(F.collect_set("span")).alias("_starts"))
-    joined = keyed.join(starts, ["_id", "_text"], "left").drop("_id", "_text")
-    span = StructType().add("start", IntegerType()).add("end", IntegerType())
-    schema = StructType([*docs.schema]).add("spans", ArrayType(span)).add("kept", BinaryType())
-    return joined.mapInArrow(lambda batches: _cut(batches, to_arrow_schema(schema)), schema)
+    repeated = kinds.filter("n > 1").select("gram", "digest", F.lit(0).alias("first"), F.lit(2 ** 31 - 1).alias("last"))
+    if level < SINGLE_STRINGS:  # segments of one string are equal or have nothing in common
+        chosen = kinds.filter("differ").select("gram", "digest", "place")
+        repeated = repeated.unionByName(
+            _sorted_segments(keyed, segments.join(chosen, ["gram", "digest", "place"]), length, level))
+    repeated = write_once(repeated, "repeated-strings")
+    last = F.least(F.col("last"), F.col("stop") - F.col("start"))
+    return segments.join(repeated, ["gram", "digest"]).select(
+        "_id", "_text", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + last).alias("last"))
 
 
-def _sorted_segments(keyed: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+def _sorted_segments(keyed: DataFrame, chosen: DataFrame, length: int, level: int) -> DataFrame:
     """Runs of repeated strings ``first:last`` in one segment of every kind."""
-    chosen = write_once(chosen.select("_id", "_text", "start", "stop", "gram", "digest"), "chosen-segments")
-    total = chosen.agg(F.coalesce(F.sum(F.col("stop") - F.col("start") + length), F.lit(0))).head()[0]
+    # Repeated rows of the corpus have the same segments.
+    chosen = write_once(chosen.select("_id", "_text", "start", "stop", "gram", "digest").distinct(), "chosen-segments")
+    size = F.sum(F.col("stop") - F.col("start") + length)
+    large = write_once(chosen.groupBy("gram").agg(size.alias("size")).filter(F.col("size") > BIN_BYTES), "large-keys")
+    small = chosen.join(F.broadcast(large), "gram", "left_anti")
+    total = small.agg(F.coalesce(size, F.lit(0))).head()[0]
+    bins = F.pmod(F.xxhash64("gram"), F.lit(1 + total // BIN_BYTES))
+    runs = _cut_out(keyed, small, length).groupBy(bins.alias("bin")).applyInArrow(
+        lambda table: _repeated_runs(table, length), "gram long, digest long, first int, last int")
+    if large.isEmpty():
+        return runs
+    pieces = _cut_out(keyed, chosen.join(F.broadcast(large), "gram", "left_semi"), length).dropDuplicates(["gram", "digest"])
+    pieces = write_once(pieces.select(F.col("gram").alias("_id"), F.col("digest").alias("_text"), F.col("piece").alias("text")),
+                        "large-key-pieces")
+    return runs.unionByName(_repeated_strings(pieces, length, level + 1)
+                            .withColumnsRenamed({"_id": "gram", "_text": "digest"}))
+
+
+def _cut_out(keyed: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """``(gram, digest, piece)`` with the bytes of the chosen segments."""
     per_text = chosen.groupBy("_id", "_text").agg(F.collect_set(F.struct("start", "stop", "gram", "digest")).alias("segments"))
     wanted = bit_filter(chosen, "_text")
-    texts = keyed.select("_id", "_text", "text").mapInArrow(lambda batches: _wanted(batches, wanted),
-                                                            "_id long, _text long, text string")
-    pieces = texts.join(per_text, ["_id", "_text"]).select("text", "segments").mapInArrow(
+    text_type = keyed.schema["text"].dataType.simpleString()
+    texts = keyed.mapInArrow(lambda batches: _wanted(batches, wanted), f"_id long, _text long, text {text_type}")
+    return texts.join(per_text, ["_id", "_text"]).select("text", "segments").mapInArrow(
         lambda batches: _pieces(batches, length), "gram long, digest long, piece binary")
-    bins = F.pmod(F.xxhash64("gram"), F.lit(1 + total // BIN_BYTES))
-    return pieces.groupBy(bins.alias("bin")).applyInArrow(
-        lambda table: _repeated_runs(table, length), "gram long, digest long, first int, last int")
 
 
-def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _rarity(keyed: DataFrame, level: int) -> np.ndarray:
+    """Rank of each range of hash values, from the rarest in the texts to the commonest."""
+    counts = (keyed.select("text").mapInArrow(lambda batches: _count_ranges(batches, level), "hash_range int, n long")
+              .groupBy("hash_range").agg(F.sum("n").alias("n")).toPandas())
+    totals = np.zeros(1 << _RANGE, dtype=np.int64)
+    totals[counts["hash_range"].to_numpy(dtype=np.int64)] = counts["n"].to_numpy(dtype=np.int64)
+    ranks = np.empty(1 << _RANGE, dtype=np.uint32)
+    ranks[np.argsort(totals, kind="stable")] = np.arange(1 << _RANGE, dtype=np.uint32)
+    return ranks
+
+
+def _count_ranges(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(1 << _RANGE, dtype=np.int64)
+    for batch in text_slices(batches):
+        hashes = mix(_gram_hashes(np.frombuffer(b"".join(utf8(batch.column("text"))), dtype=np.uint8)) + np.uint64(level))
+        totals += np.bincount((hashes >> np.uint64(64 - _RANGE)).view(np.int64), minlength=1 << _RANGE)
+    used = np.flatnonzero(totals)
+    yield pa.record_batch({"hash_range": pa.array(used, pa.int32()), "n": pa.array(totals[used], pa.int64())})
+
+
+def _segments(batches: Iterable[pa.RecordBatch], length: int, level: int,
+              ranks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     names = ["_id", "_text", "start", "stop", "gram", "digest", "place", "loops"]
-    width = length - GRAM + 1
+    single = level == SINGLE_STRINGS
+    width = 1 if single else length - GRAM + 1
     for batch in text_slices(batches):
         texts = utf8(batch.column("text"))
         columns: list[list[np.ndarray]] = [[] for _ in range(7)]
@@ -99,8 +153,12 @@ def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             if len(text) < length:
                 continue
             hashes = _gram_hashes(np.frombuffer(text, dtype=np.uint8))
+            if single:
+                hashes = _string_hashes(hashes, length)
+            elif ranks is not None:
+                hashes = _by_rarity(mix(hashes + np.uint64(level)), ranks)
             smallest = _window_minima(hashes, width)
-            start = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
+            start = np.flatnonzero(np.concatenate([[True], (smallest[1:] != smallest[:-1]) | single]))
             stop = np.append(start[1:], len(smallest))
             digest = np.array([xxhash.xxh3_64_intdigest(text[a:b + length - 1]) for a, b in zip(start, stop)], dtype=np.uint64)
             row_key = mix(keys[0][row:row + 1].view(np.uint64)) + keys[1][row:row + 1].view(np.uint64)
@@ -133,6 +191,21 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
+def _by_rarity(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Swap the upper bits of hashes for their rank: still distinct, but ordered from rare to common."""
+    low = np.uint64(64 - _RANGE)
+    return (ranks[(hashes >> low).view(np.int64)].astype(np.uint64) << low) | (hashes & np.uint64((1 << (64 - _RANGE)) - 1))
+
+
+def _string_hashes(grams: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes, from those of the runs of 32 bytes that cover them."""
+    n = len(grams) - (length - GRAM)
+    total = np.zeros(n, dtype=np.uint64)
+    for offset in (*range(0, length - GRAM, GRAM), length - GRAM):
+        total = mix(total + grams[offset:offset + n]) * np.uint64(0x9E3779B97F4A7C15)
+    return total
+
+
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` neighbouring values, from minima within fixed blocks."""
     n = len(values)

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from solarfleet.llm import substring_dedup
 from solarfleet.llm.decontamination import drop_contaminated, find_passages
 from solarfleet.llm.line_dedup import drop_shared_lines
 from solarfleet.llm.repetition import judge_repetition
@@ -133,6 +134,50 @@ def test_repeated_strings(docs, texts, no_docs):
     assert drop_repeated_strings(no_docs).count() == 0
 
 
+def check_repeated_strings(spark, texts):
+    data = [text.encode() for text in texts]
+    seen = Counter(text[s:s + 400] for text in data for s in range(len(text) - 399))
+    got = drop_repeated_strings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    for row in got.collect():
+        text = data[row.doc_id]
+        cut = np.zeros(len(text), dtype=bool)
+        for s in range(len(text) - 399):
+            if seen[text[s:s + 400]] > 1:
+                cut[s:s + 400] = True
+        assert bytes(row.kept) == np.frombuffer(text, dtype=np.uint8)[~cut].tobytes()
+
+
+@pytest.mark.parametrize("size", [250, 350, 399])
+def test_passage_quoted_in_many_surroundings(spark, monkeypatch, size):
+    """No suffix array gets much more than a bin, however many texts quote a passage."""
+    monkeypatch.setattr(substring_dedup, "BIN_BYTES", 40_000)
+    limit, sort = 4 * substring_dedup.BIN_BYTES, substring_dedup._repeated_runs
+
+    def sort_small(table, length):
+        assert table.column("piece").nbytes < limit
+        return sort(table, length)
+
+    monkeypatch.setattr(substring_dedup, "_repeated_runs", sort_small)
+    r = random.Random(size)
+    passage = " ".join(words(r, 90))[:size]
+    texts = [" ".join(words(r, 60)) + passage + " ".join(words(r, 60)) for _ in range(400)]
+    texts[7] = texts[7][:200] + texts[8][200:]
+    check_repeated_strings(spark, texts)
+
+
+def test_strings_divided_in_rounds(spark, monkeypatch):
+    """Tiny bins send nearly every key through all rounds; runs of one letter repeat inside a segment."""
+    monkeypatch.setattr(substring_dedup, "BIN_BYTES", 900)
+    r = random.Random(5)
+    base = words(r, 200)
+    texts = ["-" * n for n in (399, 400, 401, 450, 700)] + ["ab" * 300, "Ö" * 333]
+    for _ in range(40):
+        near = list(base)
+        near[r.randrange(200)] = "changed"
+        texts.append(" ".join(near[r.randrange(30):]) + "-" * r.randrange(600))
+    check_repeated_strings(spark, texts)
+
+
 def test_suffix_order():
     r = np.random.default_rng(1)
     for letters in (2, 3, 200):
