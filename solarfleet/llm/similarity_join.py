@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from solarfleet.llm.components import connected_components
 from solarfleet.llm.filters import bit_filter, may_occur, unpack
 from solarfleet.llm.storage import write_once
-from solarfleet.llm.text import WHITE_SPACE, find_words, mix, shingle_hashes, text_slices, utf8, with_row_key
+from solarfleet.llm.text import NO_ID, WHITE_SPACE, find_words, mix, shingle_hashes, text_slices, utf8, with_row_key
 
 SHINGLE = 5
 PERCENT = 80
@@ -50,15 +50,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     Shingles and sets are known by 64-bit hashes.
     """
-    keyed = with_row_key(docs.select("doc_id", "text"))
-    rarity, first_common = _rarity(keyed)
-    sets = write_once(keyed.mapInArrow(lambda batches: _sets(batches, rarity),
-                                       "doc_id long, _id long, _text long, n_shingles long, set_id long, "
-                                       "prefix array<long>"), "shingle-sets")
-    edges = write_once(_links(keyed, sets, first_common), "similar-sets")
-    labels = connected_components(edges).withColumnRenamed("node", "set_id")
-    rows = (sets.drop("prefix").join(labels, "set_id", "left")
-            .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))))
+    rows = _grouped(docs)
     first = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     first = write_once(first.filter("component is not null"), "component-firsts")
     # Sets without shingles find no component and keep their own doc_id.
@@ -70,17 +62,37 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One row of every group of near copies: that of the smallest doc_id, unchanged.
 
-    Of rows that share that doc_id, the one with the smallest text hash stays. Documents
-    without words are no copies of each other and all stay, and so do groups whose
-    doc_ids are all NULL.
+    Of rows that share that doc_id, and in groups whose doc_ids are all NULL, the one with
+    the smallest text hash stays; of rows that share the text too, one stays. Documents
+    without words are no copies of each other and all stay.
     """
-    copies = near_copies(docs).filter("n_shingles > 0 and component_id is not null")
-    keeper = copies.filter("doc_id = component_id").groupBy("component_id").agg(F.min("_text").alias("_kept"))
-    gone = (copies.join(write_once(keeper, "kept-copies"), "component_id")
-            .filter("not (doc_id <=> component_id) or _text != _kept").select("_id", "_text").distinct())
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "text")
-    kept = with_row_key(packed).join(gone, ["_id", "_text"], "left_anti")
-    return kept.select(*[F.col("_row").getField(c).alias(c) for c in docs.columns])
+    rows = _grouped(docs).filter("n_shingles > 0").groupBy("component", "_id", "_text").agg(F.count("*").alias("n"))
+    rows = write_once(rows, "grouped-rows")
+    keeper = F.min(F.struct((F.col("_id") == NO_ID).alias("unnamed"), "_id", "_text"))
+    groups = rows.groupBy("component").agg(keeper.alias("keeper"), F.sum("n").alias("size")).filter("size > 1")
+    # A row that stays and has no repeats needs no more work than one without copies.
+    copies = (rows.join(write_once(groups, "copied-groups"), "component")
+              .withColumn("stays", F.expr("_id = keeper._id and _text = keeper._text"))
+              .filter("n > 1 or not stays").select("_id", "_text", "stays"))
+    copies = write_once(copies, "copies")
+    packed = with_row_key(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "text"))
+    single = packed.join(copies, ["_id", "_text"], "left_anti").select("_row")
+    repeated = (packed.join(copies.filter("stays"), ["_id", "_text"]).groupBy("_id", "_text")
+                .agg(F.min_by("_row", F.to_json("_row")).alias("_row")).select("_row"))
+    return single.unionByName(repeated).select(*[F.col("_row").getField(c).alias(c) for c in docs.columns])
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` by key, with ``n_shingles`` and the ``component`` of those that have shingles."""
+    keyed = with_row_key(docs.select("doc_id", "text"))
+    rarity, first_common = _rarity(keyed)
+    sets = write_once(keyed.mapInArrow(lambda batches: _sets(batches, rarity),
+                                       "doc_id long, _id long, _text long, n_shingles long, set_id long, "
+                                       "prefix array<long>"), "shingle-sets")
+    edges = write_once(_links(keyed, sets, first_common), "similar-sets")
+    labels = connected_components(edges).withColumnRenamed("node", "set_id")
+    return (sets.drop("prefix").join(labels, "set_id", "left")
+            .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))))
 
 
 def _rarity(keyed: DataFrame) -> tuple[np.ndarray, int]:

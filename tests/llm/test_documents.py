@@ -92,6 +92,19 @@ def test_near_copies(docs, texts, no_docs):
     assert near_copies(no_docs).count() == drop_near_copies(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Also where the kept row was delivered twice, has no doc_id, or shares its doc_id with another group."""
+    r = random.Random(8)
+    a, b, c, d, e = (" ".join(words(r, 60)) for _ in range(5))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (None, b, "x"), (None, b, "x"), (None, b + " end", "x"),
+            (3, c, "x"), (3, d, "x"), (4, d, "x"), (None, e, "x"), (5, e, "x"), (6, "", "x"), (6, "", "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").repartition(3)
+    got = Counter((row.doc_id, row.text) for row in drop_near_copies(docs).collect())
+    without_id = [key for key in got if key[0] is None and key[1]]
+    assert len(without_id) == 1 and without_id[0][1] in (b, b + " end") and got.pop(without_id[0]) == 1
+    assert got == {(1, a): 1, (3, c): 1, (3, d): 1, (5, e): 1, (6, ""): 2, (None, None): 1}
+
+
 def test_benchmark_passages(spark, docs, texts, no_docs):
     find = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     items = [(1, " ".join(texts[3][1].split()[40:65])), (2, "TEXT"), (3, None), (4, ""), (None, "short"), (1, "not anywhere"),
