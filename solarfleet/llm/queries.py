@@ -6,6 +6,7 @@ row by row.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from solarfleet.llm.decontamination import find_passages
 from solarfleet.llm.line_dedup import drop_shared_lines
 from solarfleet.llm.packing import pack_documents
-from solarfleet.llm import quality_classifier, sharding, url_filter
+from solarfleet.llm import quality_classifier, sharding, url_filter, vector_clusters, vector_codes
+from solarfleet.llm.fingerprints import near_fingerprints
+from solarfleet.llm.integer_vectors import integer_vectors
 from solarfleet.llm.repetition import judge_repetition
 from solarfleet.llm.similarity_join import near_copies
+from solarfleet.llm.storage import write_once
 from solarfleet.llm.substring_dedup import drop_repeated_strings
 from solarfleet.llm.token_files import read_tokens, write_tokens
 from solarfleet.session import new_run_dir
@@ -109,3 +113,41 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url")
     model = url_filter.fit(url_filter.labelled_urls(spark))
     return url_filter.judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
+
+
+def _embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding", "label")
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(str(n) for n in numbers.ravel().tolist()).encode()).hexdigest()
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codes of four bits, and the squared error that this costs."""
+    vectors = integer_vectors(_embeddings(spark, root), ["vec_id", "label"], 4096, vector_codes.LARGEST, parts=8)
+    codebooks = vector_codes.learn_codebooks(vectors, parts=8, entries=16, rounds=6)
+    coded = write_once(vector_codes.encode_vectors(vectors, codebooks), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster of eight, how far it is from the centroid, and the sums of that."""
+    vectors = integer_vectors(_embeddings(spark, root), ["vec_id"], 1024, vector_clusters.LARGEST, length=64)
+    centroids = vector_clusters.find_centroids(vectors, clusters=8, rounds=10, seed="3")
+    assigned = write_once(vector_clusters.assign_clusters(vectors, centroids), "vector-clusters")
+    # One row for each centroid that has vectors.
+    sums = {row["cluster"]: row["inertia"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = spark.createDataFrame([(k, sums.get(k), sum(sums.values()), _digest(c)) for k, c in enumerate(centroids)],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of every document, and the first document of its group of near fingerprints."""
+    found = near_fingerprints(_documents(spark, root))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
