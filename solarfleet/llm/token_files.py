@@ -23,6 +23,7 @@ from solarfleet.llm.text import text_slices
 from solarfleet.llm.tokens import SLICE_BYTES, encoder
 
 BLOCK_TOKENS = 1 << 18
+COUNTS = -1  # stands in ``before`` of the row with a task's token counts, which comes after its documents
 
 _BLOCKS = ("start long, doc_ids array<long>, lengths array<long>, n_tokens long, words binary, "
            "checkpoints binary, crc32 long")
@@ -39,8 +40,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     tokens = write_once(ordered.mapInArrow(lambda batches: _tokenise(batches, tokenizer, end_id),
                                            "part int, before long, doc_id long, n_tokens long, ids binary"),
                         "token-ids", compression="zstd")
-    counts = tokens.select("ids").mapInArrow(_count, "token int, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    counts.coalesce(1).write.parquet(f"{path}/frequencies")
+    counts = tokens.filter(F.col("before") == COUNTS).select("ids").mapInArrow(_list_counts, "token int, n long")
+    counts.groupBy("token").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{path}/frequencies")
+    tokens = tokens.filter(F.col("before") != COUNTS)
     # One row per task that tokenised; their running total places each of them in the corpus.
     parts = tokens.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,25 +72,31 @@ def _read_table(spark: SparkSession, path: str) -> np.ndarray:
 def _tokenise(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     end = np.array([end_id], dtype="<u4").tobytes()
     part, total = TaskContext.get().partitionId(), 0
+    counts = np.zeros(1, dtype=np.int64)
+
+    def rows(before, doc_ids, lengths, ids) -> pa.RecordBatch:
+        return pa.record_batch({
+            "part": pa.array(np.full(len(ids), part), pa.int32()), "before": pa.array(before, pa.int64()),
+            "doc_id": doc_ids, "n_tokens": pa.array(lengths, pa.int64()), "ids": pa.array(ids, pa.binary())})
+
     for batch in text_slices(batches, SLICE_BYTES):
         ids = [x + end for x in encoder(tokenizer).encode(batch.column("text"))]
         lengths = np.array([len(x) // 4 for x in ids])
         before = total + np.cumsum(lengths) - lengths
         total += int(lengths.sum())
-        yield pa.record_batch({
-            "part": pa.array(np.full(len(ids), part), pa.int32()), "before": pa.array(before, pa.int64()),
-            "doc_id": batch.column("doc_id"), "n_tokens": pa.array(lengths, pa.int64()), "ids": pa.array(ids, pa.binary())})
+        found = np.bincount(np.frombuffer(b"".join(ids), dtype="<u4"), minlength=len(counts))
+        found[:len(counts)] += counts
+        counts = found
+        yield rows(before, batch.column("doc_id"), lengths, ids)
+    yield rows([COUNTS], pa.array([None], pa.int64()), [0], [counts.astype("<i8").tobytes()])
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(1, dtype=np.int64)
+def _list_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(totals))
-            found[:len(totals)] += totals
-            totals = found
-    used = np.flatnonzero(totals)
-    yield pa.record_batch({"token": pa.array(used, pa.int32()), "n": pa.array(totals[used], pa.int64())})
+        for counts in batch.column("ids"):
+            counts = np.frombuffer(counts.as_buffer(), dtype="<i8")
+            used = np.flatnonzero(counts)
+            yield pa.record_batch({"token": pa.array(used, pa.int32()), "n": pa.array(counts[used], pa.int64())})
 
 
 def _encode(batches: Iterable[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:

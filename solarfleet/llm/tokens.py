@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import functools
+import json
+import re
+import threading
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-SLICE_BYTES = 4 << 20  # of text to encode at once: the more, the fewer chunks to look up
-KNOWN_CHUNKS = 400_000  # in each of two generations per worker; the memory for both stays below 200 MB
+SLICE_BYTES = 2 << 20  # of text to encode at once: the more, the fewer chunks to look up
+KNOWN_CHUNKS = 300_000  # in each of two generations per worker; the memory for both stays below 150 MB
+IDLE_SECONDS = 2  # after which a worker forgets its chunks, as other operators need the memory
+
+# How the tokenizers that never build a token over a chunk's border find words.
+_LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -24,21 +32,47 @@ _BEFORE_SPACE_END[[0xC2, 0x80, 0x81, 0x9A]] = True
 
 
 class Encoder:
-    """Encodes texts chunk by chunk and remembers the ids of chunks it has met.
+    """Encodes texts as the tokenizer does, without the special tokens it may add around them.
 
-    A chunk is a word with the single space before it, or marks after a word. The
-    tokenizers used here never build a token over such a border, so the ids of a text are
-    those of its chunks in a row.
+    A chunk is a word with the single space before it, or marks after a word. Common kinds
+    of tokenizers never build a token over such a border, so the ids of a text are those of
+    its chunks in a row, and chunks met before are not encoded again. Texts that spell out a
+    special token, and all texts with tokenizers of another kind, are encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.by_chunk = _cuts_at_borders(json.loads(self.tokenizer.to_str()))
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(added)
+        self.idle = threading.Timer(0, self.forget)
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; NULL is an empty text."""
+        self.idle.cancel()
+        texts = pc.fill_null(texts, "")
+        if not self.by_chunk:
+            return self._encode_whole(texts.to_pylist())
+        result = self._encode_chunks(texts)
+        if self.special:
+            spelled = np.flatnonzero(pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False))
+            for place, ids in zip(spelled, self._encode_whole(texts.take(pa.array(spelled)).to_pylist())):
+                result[place] = ids
+        self.idle = threading.Timer(IDLE_SECONDS, self.forget)
+        self.idle.daemon = True
+        self.idle.start()
+        return result
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", encoding.ids).tobytes()
+                for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_chunks(self, texts: pa.Array) -> list[bytes]:
         joined, first = _joined(texts)
         begins = np.append(_borders(joined), False)
         begins[first[:-1]] = True
@@ -57,26 +91,41 @@ class Encoder:
         return [result[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _look_up(self, chunks: list[str]) -> list[bytes]:
-        found = [self.known.get(chunk) for chunk in chunks]
-        if None in found:
-            again = [chunk for chunk, ids in zip(chunks, found) if ids is None]
-            if len(self.known) + len(again) > KNOWN_CHUNKS:
-                self.known, self.older = {}, self.known
-            new = []
-            for chunk in again:
-                if (ids := self.older.get(chunk)) is None:
-                    new.append(chunk)
-                else:
-                    self.known[chunk] = ids
-            for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
-            found = [self.known[chunk] if ids is None else ids for chunk, ids in zip(chunks, found)]
+        found = list(map(self.known.get, chunks))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        if len(self.known) + len(missing) > KNOWN_CHUNKS:
+            self.known, self.older = {}, self.known
+        new = []
+        for place in missing:
+            ids = self.older.get(chunks[place])
+            if ids is None:
+                new.append(place)
+            else:
+                found[place] = self.known[chunks[place]] = ids
+        for at in range(0, len(new), 20_000):
+            places = new[at:at + 20_000]
+            for place, ids in zip(places, self._encode_whole([chunks[place] for place in places])):
+                found[place] = self.known[chunks[place]] = ids
         return found
 
 
+def _cuts_at_borders(tokenizer: dict) -> bool:
+    """Whether a tokenizer, given as its file's content, is of a kind that cuts texts at all chunks' borders."""
+    steps = tokenizer["pre_tokenizer"] or {"type": None}
+    first = steps.get("pretokenizers", [steps])[0]
+    normalizers = tokenizer["normalizer"] or {"normalizers": []}
+    changes = {(n["type"], n.get("content")) for n in normalizers.get("normalizers", [normalizers])}
+    if any(token["normalized"] for token in tokenizer["added_tokens"]):
+        return False
+    if first["type"] == "ByteLevel":
+        return first["use_regex"] and not first["add_prefix_space"] and not changes
+    return (first["type"] == "Split" and first["pattern"].get("Regex") == _LETTER_RUNS
+            and changes <= {("NFC", None), ("Replace", " "), ("Lowercase", None)})
+
+
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text begins (and the last ends)."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    texts = texts.cast(pa.large_string())
     first = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     joined = np.frombuffer(data, dtype=np.uint8)[first[0]:first[-1]] if data else np.empty(0, dtype=np.uint8)

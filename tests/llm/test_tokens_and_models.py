@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from solarfleet.llm import quality_classifier, sharding, url_filter
 from solarfleet.llm.packing import pack_documents
@@ -26,9 +26,7 @@ def path(name):
 
 @functools.cache
 def tokenizer_of(name):
-    tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path(name))
 
 
 def direct(name, text, end):
@@ -50,6 +48,21 @@ def test_ids_of_chunks_are_those_of_whole_texts(name):
         found = encoder.encode(pa.array(texts))
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [direct(name, t, 0)[:-1] for t in texts]
     assert encoder.encode(pa.array([], pa.string())) == []
+    assert encoder.by_chunk
+
+
+def test_special_tokens_in_texts_and_other_tokenizers(tmp_path):
+    text = "one<|endoftext|> two words"
+    special = tokenizer_of("byte_bpe_50k.json").token_to_id("<|endoftext|>")
+    assert special in direct("byte_bpe_50k.json", text, 9)  # not the ids of the marks that spell it
+    other = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)  # tokens may span words
+    other.save(str(tmp_path / "other.json"))
+    encoder = Encoder(str(tmp_path / "other.json"))
+    assert not encoder.by_chunk
+    texts = [text, "of the of the", ""]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == [
+        other.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_token_files(spark, docs, tmp_path):
