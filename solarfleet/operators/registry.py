@@ -92,9 +92,10 @@ def site_changes(edits: DataFrame, decoded: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_sighting"), F.col("_o"))).alias("_seen"))
 
 
-def combine_site_changes(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Reduced site changes of two batches as one (the order fields decide)."""
-    return a.unionByName(b).groupBy("site_id").agg(
+def combine_site_changes(changes: DataFrame) -> DataFrame:
+    """Reduced site changes of several batches as one (the order fields decide). A batch that
+    is in ``changes`` twice counts once."""
+    return changes.groupBy("site_id").agg(
         F.max("_names").alias("_names"), F.max("_edit").alias("_edit"),
         F.min("_created").alias("_created"), F.max("_seen").alias("_seen"))
 
@@ -156,9 +157,9 @@ def device_changes(decoded: DataFrame) -> DataFrame:
                      F.struct(o.alias("o"), F.col("site_id").alias("s"), F.col("oem").alias("v")))).alias("_site"))
 
 
-def combine_device_changes(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Reduced device changes of two batches as one."""
-    return a.unionByName(b).groupBy("device_id").agg(
+def combine_device_changes(changes: DataFrame) -> DataFrame:
+    """Reduced device changes of several batches as one; one that is there twice counts once."""
+    return changes.groupBy("device_id").agg(
         F.max("_status").alias("_status"), F.min("_first").alias("_first"), F.max("_site").alias("_site"))
 
 

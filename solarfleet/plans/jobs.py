@@ -50,10 +50,9 @@ def _decoded(spark: SparkSession, t: FleetTables) -> DataFrame:
     return _stored_once(spark, t.decoded().select(*DECODED_COLUMNS), "decoded")
 
 
-def _append_readings(spark: SparkSession, readings: DataFrame, out: str) -> DataFrame:
-    new = store.append_new(spark, clustered_readings(readings), os.path.join(out, "telemetry"), ["id"],
-                           partition_by=["date"], sort_within=READINGS_LAYOUT, prune_col="date")
-    return new.select(*telemetry.READING_COLUMNS)
+def _append_readings(spark: SparkSession, readings: DataFrame, out: str) -> None:
+    store.append_new(spark, ingest.with_date(readings), os.path.join(out, "telemetry"), ["id"],
+                     partition_by=["date"], sort_within=READINGS_LAYOUT, prune_col="date")
 
 
 def _stored_readings(spark: SparkSession, out: str) -> DataFrame:
@@ -180,12 +179,12 @@ def _as_alert_rows(df: DataFrame, key: list) -> DataFrame:
                      F.lit(None).cast("timestamp").alias("resolved_at"))
 
 
-def _append_alerts(spark: SparkSession, t: FleetTables, new_alerts: DataFrame, out: str) -> DataFrame:
+def _append_alerts(spark: SparkSession, t: FleetTables, new_alerts: DataFrame, out: str) -> None:
     """Append alerts to the run's alert table, seeded from the stored alerts."""
     path = os.path.join(out, "device_alerts")
     if store.try_read(spark, path) is None:
         store.write_snapshot(t.device_alerts, path)
-    return store.append_new(spark, new_alerts, path, ["id"])
+    store.append_new(spark, new_alerts, path, ["id"])
 
 
 def raise_alerts(spark: SparkSession, root: str, as_of=D.AS_OF, out_root: str | None = None) -> DataFrame:
@@ -331,7 +330,7 @@ def access_audit_job(spark: SparkSession, root: str, out_root: str | None = None
     _snapshot(spark, access.merge_credential_events(t.credentials, t.api_requests, attributed),
                      os.path.join(out, "credentials"))
     trail = access.audit_trail(t.api_requests, attributed)
-    store.append_new(spark, trail.repartitionByRange("user_id", "created_at"), os.path.join(out, "audit_logs"), ["request_id"],
+    store.append_new(spark, trail, os.path.join(out, "audit_logs"), ["request_id"],
                      sort_within=[F.col("user_id"), F.col("created_at").desc()])
     return attributed.select("request_id", "user_id", "auth_status", "credential_kind")
 
@@ -343,7 +342,7 @@ def audit_trail(spark: SparkSession, root: str, out_root: str | None = None) ->
     t = FleetTables(spark, root)
     trail = access.audit_trail(t.api_requests, access.attribute_requests(t.api_requests, t.credentials))
     path = os.path.join(out, "audit_logs")
-    store.append_new(spark, trail.repartitionByRange("user_id", "created_at"), path, ["request_id"],
+    store.append_new(spark, trail, path, ["request_id"],
                      sort_within=[F.col("user_id"), F.col("created_at").desc()])
     return spark.read.parquet(path)
 

@@ -7,8 +7,6 @@ stored yet, so re-running a job over the same input changes nothing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,37 +43,26 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str],
                partition_by: list[str] | None = None, sort_within: list | None = None,
-               prune_col: str | None = None) -> DataFrame:
+               prune_col: str | None = None) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
-    Returns the rows that were new. Re-running with the same rows appends nothing.
-    With ``prune_col`` (a partition column that is a function of the key, such as the
-    date of a reading), only the stored partitions the new rows fall in are read.
-    The new rows are written to a staging folder first, so the anti-join never reads
-    the files being written.
+    Re-running with the same rows appends nothing, and after a stop halfway only what is
+    missing. With ``sort_within``, files are cut and sorted by these columns, so that a busy
+    key spreads over several tasks and filters skip files. With ``prune_col`` (a partition column that is a function of the key, such as the
+    date of a reading), only the stored partitions the new rows fall in are read. Files are
+    listed before the write begins, so the anti-join never reads what is being written.
     """
     existing = try_read(spark, path)
-    if existing is None:
-        # Nothing stored yet: no key can repeat, so the rows are written in place.
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer = out.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    if prune_col is not None:
-        values = [r[0] for r in df.select(prune_col).distinct().collect()]
-        existing = existing.filter(F.col(prune_col).isin(values))
-    known = existing.select(*[F.col(k).alias(f"_known_{k}") for k in key]).distinct()
-    same = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in key]  # NULL is a key value like any other
-    fresh = df.join(known, same, "left_anti")
-    staged = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
-    write_snapshot(fresh, staged, partition_by)
-    # An empty partitioned write leaves no data file, so the schema comes from the rows.
-    staged_df = spark.read.schema(fresh.schema).parquet(staged)
-    out = staged_df.sortWithinPartitions(*sort_within) if sort_within else staged_df
-    writer = out.write.mode("append")
+    if existing is not None:
+        if prune_col is not None:
+            values = [r[0] for r in df.select(prune_col).distinct().collect()]
+            existing = existing.filter(F.col(prune_col).isin(values))
+        known = existing.select(*[F.col(k).alias(f"_known_{k}") for k in key]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in key]  # NULL is a key value like any other
+        df = df.join(known, same, "left_anti")
+    if sort_within:
+        df = df.repartitionByRange(*sort_within).sortWithinPartitions(*sort_within)
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return staged_df

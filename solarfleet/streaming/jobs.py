@@ -1,18 +1,16 @@
 """The continuous jobs as Structured Streaming queries.
 
 Every job reads its source table as a stream (``max_files_per_trigger`` sets the
-micro-batch size), runs ``foreachBatch`` to the end of the available input with a
-checkpoint under ``out_root``, and returns its final output table. Any number of
+micro-batch size), processes what is there now, keeps its progress and state in
+checkpoints under ``out_root``, and returns its final output table. Any number of
 micro-batches, stops and restarts gives the same final output as the batch job.
 
-Streams delivered in sequence order use one late rule: a row more than ``delay``
-older than the newest earlier row is ignored. The watermark after a batch is the
-newest time seen minus ``delay``; rows at or after it are held back in state until
-the watermark passes them (or the input ends), so results never depend on where
-one micro-batch ends and the next begins. With ``final=True`` (the default, for a
-stored table that is complete) the end of the available input is the end of the
-stream and everything still held back is released; a continuous run that will see
-more input later passes ``final=False``.
+Streams delivered in sequence order use one late rule: a row more than ``delay`` older
+than the newest earlier row is ignored. Rows on time wait in the state of their key until
+the watermark has passed them, so results never depend on where one micro-batch ends and
+the next begins. With ``final=True`` (the default, for a stored table that is complete) the
+end of the available input is the end of the stream and everything still held back is
+released; a run that will see more input later passes ``final=False``.
 """
 
 from __future__ import annotations
@@ -25,17 +23,19 @@ from pyspark.sql import functions as F
 
 from solarfleet import schemas
 from solarfleet.functions.common import interval_micros, to_datetime
-from solarfleet.functions.lateness import drop_late
 from solarfleet.operators import alerts, commands, ingest, liveness, registry, telemetry
 from solarfleet.plans import defaults as D
 from solarfleet.plans.fleet_tables import FleetTables
-from solarfleet.plans.jobs import READINGS_LAYOUT, clustered_readings
-from solarfleet.session import new_run_dir, configure
+from solarfleet.plans.jobs import READINGS_LAYOUT
+from solarfleet.session import configure, new_run_dir
 from solarfleet.sources import store
 from solarfleet.sources.messages import decode_messages, inbound_messages
-from solarfleet.streaming.runtime import BatchState, run_to_end, table_stream_of
+from solarfleet.sources.versions import read_current, replace_partitions
+from solarfleet.streaming.arrivals import ArrivalLog
+from solarfleet.streaming.in_order import STATE_STORE, Cooldown, Liveness, OfflineSweep, process_in_order
+from solarfleet.streaming.runtime import run_to_end, table_stream_of
 
-MAX_US = "max_us bigint"
+FIRST_OF_TIME = -(2 ** 63)  # sorts before every reading_id
 
 
 def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
@@ -48,31 +48,6 @@ def _epoch_us(value) -> int:
     return int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
 
 
-def _max_us(df: DataFrame, col: str) -> int | None:
-    """The newest time of a batch (one aggregated value)."""
-    return df.agg(F.max(F.unix_micros(F.col(col)))).first()[0]
-
-
-def _newer(a: int | None, b: int | None) -> int | None:
-    vals = [v for v in (a, b) if v is not None]
-    return max(vals) if vals else None
-
-
-class _Clock:
-    """The newest event time seen so far, carried between batches."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.state = BatchState(spark, folder, MAX_US)
-
-    def before(self, batch_id: int | None) -> int | None:
-        row = self.state.load(batch_id).first()
-        return None if row is None else row[0]
-
-    def save(self, batch_id: int, value: int | None) -> None:
-        self.state.save(batch_id, self.spark.createDataFrame([(value,)], MAX_US))
-
-
 def _read(spark: SparkSession, path: str) -> DataFrame:
     df = store.try_read(spark, path)
     if df is None:
@@ -86,99 +61,98 @@ def stream_ingest(spark: SparkSession, root: str, out_root: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuous ingestion: readings (by date), dead letters and registry snapshots.
 
-    Readings and dead letters are keyed appends, so copies of a seq and batches
-    replayed after a restart are stored once. The registry is carried as reduced
-    changes (per-column latest write) and a snapshot is written for every batch.
+    Readings and dead letters are keyed appends, so copies of a seq and batches that run
+    again after a stop are stored once. Of the registry, a batch stores only the changes it
+    brings, reduced per device and site; equal ones count once. The ``devices`` and ``sites``
+    after all changes become the current versions of these tables when the run ends.
     """
     out = _out(spark, out_root, "stream-ingest")
     t = FleetTables(spark, root)
-    empty = decode_messages(inbound_messages(spark.createDataFrame([], t.messages.schema)))
-    dev_state = BatchState(spark, os.path.join(out, "_state", "device_changes"),
-                           registry.device_changes(empty).schema)
     no_edits = registry.site_edits(spark.createDataFrame([], t.api_requests.schema))
-    site_state = BatchState(spark, os.path.join(out, "_state", "site_changes"),
-                            registry.site_changes(no_edits, empty).schema)
+    device_changes, site_changes = (os.path.join(out, "changes", name) for name in ("devices", "sites"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(inbound_messages(batch)).persist()
-        readings = clustered_readings(ingest.ingest_telemetry(decoded))
-        store.append_new(spark, readings, os.path.join(out, "telemetry"), ["id"], partition_by=["date"],
-                         sort_within=READINGS_LAYOUT, prune_col="date")
+        store.append_new(spark, ingest.with_date(ingest.ingest_telemetry(decoded)), os.path.join(out, "telemetry"),
+                         ["id"], partition_by=["date"], sort_within=READINGS_LAYOUT, prune_col="date")
         store.append_new(spark, ingest.dead_letters(decoded), os.path.join(out, "device_errors"), ["id"])
-        devs = dev_state.save(batch_id, registry.combine_device_changes(
-            dev_state.load(batch_id), registry.device_changes(decoded)))
-        sites = site_state.save(batch_id, registry.combine_site_changes(
-            site_state.load(batch_id), registry.site_changes(no_edits, decoded)))
-        _snapshot(spark, registry.apply_device_changes(t.devices, devs), os.path.join(out, "devices"), batch_id)
-        _snapshot(spark, registry.apply_site_changes(t.sites, sites), os.path.join(out, "sites"), batch_id)
+        registry.device_changes(decoded).write.mode("append").parquet(device_changes)
+        registry.site_changes(no_edits, decoded).write.mode("append").parquet(site_changes)
         decoded.unpersist()
 
     run_to_end(table_stream_of(spark, root, "messages", max_files_per_trigger), process,
                os.path.join(out, "_checkpoints", "ingest"))
+    devices = registry.combine_device_changes(_read(spark, device_changes))
+    replace_partitions(registry.apply_device_changes(t.devices, devices), os.path.join(out, "devices"))
+    sites = registry.combine_site_changes(_read(spark, site_changes))
+    replace_partitions(registry.apply_site_changes(t.sites, sites), os.path.join(out, "sites"))
     return _read(spark, os.path.join(out, "telemetry")).select(*telemetry.READING_COLUMNS)
 
 
-def _snapshot(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> None:
-    path = os.path.join(folder, f"batch_id={batch_id:012d}")
-    if store.try_read(spark, path) is None:
-        store.write_snapshot(df, path)
+# ---------------------------------------------------------------- battery alerts
 
+def _candidate_log(spark: SparkSession, t: FleetTables, out: str, delay, max_files: int | None) -> ArrivalLog:
+    """The battery candidates among the readings that are on time."""
+    log = ArrivalLog(spark, os.path.join(out, "candidates"), Cooldown.WAITING, delay)
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest registry snapshot written by :func:`stream_ingest`."""
-    df = spark.read.parquet(folder)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.filter(F.col("batch_id") == last).drop("batch_id")
+    def candidates(readings: DataFrame) -> DataFrame:
+        found = alerts.battery_alert_candidates(readings, t.devices, t.sites, t.device_battery_config)
+        return found.filter(F.col("detected_at").isNotNull()).select(
+            F.col("device_id").alias("key"), F.col("detected_at").alias("at"), F.unix_micros("detected_at").alias("us"),
+            F.col("reading_id").alias("tie"), "reading_id", "site_id", "alert_type", "severity", "message")
 
+    log.fill(table_stream_of(spark, t.root, "telemetry", max_files), "id", "ts", candidates)
+    return log
+
+
+def _fired(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.schema(Cooldown.RESULT).parquet(path)
+    return rows.withColumn("detected_at", F.timestamp_micros("us")).select(*alerts.FIRED_COLUMNS)
 
-# ---------------------------------------------------------------- battery alerts
 
 def stream_battery_alerts(spark: SparkSession, root: str, cooldown="30 minutes", delay="10 minutes",
                           out_root: str | None = None, max_files_per_trigger: int | None = None,
                           final: bool = True) -> DataFrame:
-    """Continuous battery-critical alerting with the per-device cooldown carried across
-    micro-batches. Candidates wait in state until the watermark passes them and are
-    then replayed after each device's last fired alert."""
+    """Continuous battery-critical alerting with the cooldown in the state of each device."""
     out = _out(spark, out_root, "stream-battery")
-    t = FleetTables(spark, root)
-    delay_us = interval_micros(delay)
-    clock = _Clock(spark, os.path.join(out, "_state", "clock"))
-    cand_schema = "reading_id bigint, device_id string, site_id string, alert_type string, severity string, " \
-                  "message string, detected_at timestamp"
-    pending = BatchState(spark, os.path.join(out, "_state", "pending"), cand_schema)
-    fired_state = BatchState(spark, os.path.join(out, "_state", "last_fired"), "device_id string, detected_at timestamp")
-    alerts_path = os.path.join(out, "alerts")
-
-    def fire(release: DataFrame, last: DataFrame) -> DataFrame:
-        fired = alerts.battery_alerts(release, cooldown, last_fired=last).persist()
-        store.append_new(spark, fired, alerts_path, ["reading_id"])
-        return fired  # all of them: a batch that is run again finds its alerts stored already
+    log = _candidate_log(spark, FleetTables(spark, root), out, delay, max_files_per_trigger)
+    if final:
+        log.finish()
+    path = os.path.join(out, "alerts")
+    process_in_order(log.stream(), Cooldown(interval_micros(cooldown)), path, os.path.join(out, "_checkpoints", "battery"))
+    return _fired(spark, path)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        prior = clock.before(batch_id)
-        kept = drop_late(batch, "id", "ts", delay_us, prior)
-        now = _newer(prior, _max_us(batch, "ts"))
-        cands = alerts.battery_alert_candidates(kept, t.devices, t.sites, t.device_battery_config).select(
-            *alerts.FIRED_COLUMNS)
-        pool = pending.load(batch_id).unionByName(cands).persist()
-        due = F.unix_micros("detected_at") < F.lit(now - delay_us) if now is not None else F.lit(False)
-        last = fired_state.load(batch_id)
-        fired = fire(pool.filter(due), last)
-        new_last = last.unionByName(fired.select("device_id", "detected_at")).groupBy("device_id").agg(
-            F.max("detected_at").alias("detected_at"))
-        fired_state.save(batch_id, new_last)
-        pending.save(batch_id, pool.filter(~due))
-        clock.save(batch_id, now)
-        fired.unpersist()
-        pool.unpersist()
-        batch.unpersist()
 
-    run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
-               os.path.join(out, "_checkpoints", "battery"))
+def stream_battery_resolutions(spark: SparkSession, root: str, cooldown="24 hours", delay="10 minutes",
+                               out_root: str | None = None, max_files_per_trigger: int | None = None,
+                               final: bool = True) -> DataFrame:
+    """Continuous battery alerting in which an operator's resolution frees the device.
+
+    Resolutions come with the stored alerts, a second stream, in the order in which the
+    alerts were detected. None can lie before its alert, so once an alert is read, all
+    resolutions before its time are known. Whichever stream is behind holds the other back.
+    """
+    out = _out(spark, out_root, "stream-battery-resolutions")
+    t = FleetTables(spark, root)
+    readings = _candidate_log(spark, t, out, delay, max_files_per_trigger)
+    resolved = ArrivalLog(spark, os.path.join(out, "resolutions"), Cooldown.WAITING, "0 seconds")
+
+    def resolutions(rows: DataFrame) -> DataFrame:
+        own = ((F.col("alert_type") == alerts.BATTERY_CRITICAL) & F.col("is_resolved")
+               & F.col("device_id").isNotNull() & F.col("resolved_at").isNotNull())
+        return rows.filter(own).select(
+            F.col("device_id").alias("key"), F.col("detected_at").alias("at"), F.unix_micros("resolved_at").alias("us"),
+            F.lit(FIRST_OF_TIME).alias("tie"))
+
+    resolved.fill(table_stream_of(spark, root, "device_alerts", max_files_per_trigger), "id", "detected_at", resolutions,
+                  late_rows=True)
     if final:
-        fire(pending.load(), fired_state.load()).unpersist()
-    return _read(spark, alerts_path)
+        readings.finish()
+        resolved.finish()
+    path = os.path.join(out, "alerts")
+    process_in_order(readings.stream().unionByName(resolved.stream()), Cooldown(interval_micros(cooldown)), path,
+                     os.path.join(out, "_checkpoints", "battery"))
+    return _fired(spark, path)
 
 
 # ---------------------------------------------------------------- device liveness
@@ -188,48 +162,21 @@ def stream_device_liveness(spark: SparkSession, root: str, timeout="2 minutes",
                            max_files_per_trigger: int | None = None, final: bool = True) -> DataFrame:
     """Online and offline transitions per device from the message stream.
 
-    Silence produces the offline transition: once the watermark passes a device's
+    A timer of the device produces the offline transition: once the watermark passes its
     last message plus the timeout, no later message can prevent it.
     """
     out = _out(spark, out_root, "stream-liveness")
-    delay_us = interval_micros(delay)
-    end_us = _epoch_us(end)
-    clock = _Clock(spark, os.path.join(out, "_state", "clock"))
-    ev_schema = "device_id string, at timestamp, seq bigint, status string"
-    pending = BatchState(spark, os.path.join(out, "_state", "pending"), ev_schema)
-    context = BatchState(spark, os.path.join(out, "_state", "context"), ev_schema)
-    changes_path = os.path.join(out, "changes")
-
-    def emit(release: DataFrame, ctx: DataFrame, until_us: int) -> None:
-        until = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=until_us)
-        changes = liveness.device_status_changes(release, timeout, until, ctx)
-        store.append_new(spark, changes, changes_path, ["device_id", "at"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        events = liveness.status_events(decode_messages(inbound_messages(batch))).persist()
-        prior = clock.before(batch_id)
-        kept = drop_late(events, "seq", "at", delay_us, prior)
-        now = _newer(prior, _max_us(events, "at"))
-        pool = pending.load(batch_id).unionByName(kept.select("device_id", "at", "seq", "status")).persist()
-        wm = None if now is None else now - delay_us
-        due = F.unix_micros("at") < F.lit(wm) if wm is not None else F.lit(False)
-        ctx = context.load(batch_id)
-        release = pool.filter(due)
-        if wm is not None:
-            emit(release, ctx, min(end_us, wm - 1))
-        last = ctx.unionByName(release).groupBy("device_id").agg(
-            F.max(F.struct("at", "seq", "status")).alias("e")).select("device_id", "e.*")
-        context.save(batch_id, last)
-        pending.save(batch_id, pool.filter(~due))
-        clock.save(batch_id, now)
-        pool.unpersist()
-        events.unpersist()
-
-    run_to_end(table_stream_of(spark, root, "messages", max_files_per_trigger), process,
-               os.path.join(out, "_checkpoints", "liveness"))
+    log = ArrivalLog(spark, os.path.join(out, "events"), Liveness.WAITING, delay)
+    log.fill(table_stream_of(spark, root, "messages", max_files_per_trigger), "seq", "at",
+             lambda events: events.select(F.col("device_id").alias("key"), "at", F.unix_micros("at").alias("us"),
+                                          F.col("seq").alias("tie"), "status"),
+             prepare=lambda batch: liveness.status_events(decode_messages(inbound_messages(batch))))
     if final:
-        emit(pending.load(), context.load(), end_us)
-    return _read(spark, changes_path)
+        log.finish()
+    path = os.path.join(out, "changes")
+    process_in_order(log.stream(), Liveness(interval_micros(timeout), _epoch_us(end)), path,
+                     os.path.join(out, "_checkpoints", "liveness"))
+    return spark.read.schema(Liveness.RESULT).parquet(path).select("device_id", "status", F.timestamp_micros("us").alias("at"))
 
 
 # ---------------------------------------------------------------- site offline sweep
@@ -238,48 +185,32 @@ def stream_site_offline(spark: SparkSession, root: str, start=D.SPAN_START, end=
                         minutes: float = 60, tick="1 minute", cooldown="1 hour", delay="10 minutes",
                         out_root: str | None = None, max_files_per_trigger: int | None = None,
                         final: bool = True) -> DataFrame:
-    """Continuous site-offline alerting. Sightings are kept reduced per site and
-    ``minutes`` bucket; after each batch the sweep is replayed up to the watermark and
-    new alerts are appended. Sites that never report still alert."""
+    """Continuous site-offline alerting by a timer for each site, which every alert sets again.
+
+    Sites that never report are followed from the start. Of a batch's sightings, the first and
+    last of each span of ``minutes`` are enough, as no outage fits between them.
+    """
     out = _out(spark, out_root, "stream-offline")
     t = FleetTables(spark, root)
-    delay_us = interval_micros(delay)
-    bucket_us = interval_micros(dt.timedelta(minutes=minutes))
-    clock = _Clock(spark, os.path.join(out, "_state", "clock"))
-    seen = BatchState(spark, os.path.join(out, "_state", "sightings"),
-                      "site_id string, bucket bigint, first_ts timestamp, last_ts timestamp")
-    alerts_path = os.path.join(out, "alerts")
-    t0 = to_datetime(start)
-
-    def sweep(reduced: DataFrame, until) -> None:
-        sightings = reduced.select("site_id", F.col("first_ts").alias("ts")).unionByName(
-            reduced.select("site_id", F.col("last_ts").alias("ts")))
-        fired = alerts.site_offline_alerts(t.sites, sightings, start, until, minutes, tick, cooldown)
-        store.append_new(spark, fired, alerts_path, ["site_id", "fired_at"])
+    silence_us = interval_micros(dt.timedelta(minutes=minutes))
+    log = ArrivalLog(spark, os.path.join(out, "sightings"), OfflineSweep.WAITING, delay)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        prior = clock.before(batch_id)
-        kept = drop_late(batch, "id", "ts", delay_us, prior)
-        now = _newer(prior, _max_us(batch, "ts"))
-        fresh = (alerts.site_sightings(kept, t.devices)
-                 .groupBy("site_id", F.floor(F.unix_micros("ts") / F.lit(bucket_us)).alias("bucket"))
-                 .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
-        reduced = seen.save(batch_id, seen.load(batch_id).unionByName(fresh).groupBy("site_id", "bucket").agg(
-            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
-        clock.save(batch_id, now)
-        if now is not None:
-            until = min(to_datetime(end), dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-                        + dt.timedelta(microseconds=now - delay_us - 1))
-            if until >= t0:
-                sweep(reduced, until)
-        batch.unpersist()
+    def sightings(readings: DataFrame) -> DataFrame:
+        us = F.unix_micros("ts")
+        spans = alerts.site_sightings(readings, t.devices).groupBy("site_id", F.floor(us / silence_us)).agg(
+            F.array_distinct(F.array(F.min(us), F.max(us))).alias("seen"))
+        return spans.select(F.col("site_id").alias("key"), F.explode("seen").alias("us"), F.lit(0).alias("tie")).withColumn(
+            "at", F.timestamp_micros("us"))
 
-    run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
-               os.path.join(out, "_checkpoints", "offline"))
+    log.fill(table_stream_of(spark, root, "telemetry", max_files_per_trigger), "id", "ts", sightings)
     if final:
-        sweep(seen.load(), end)
-    return _read(spark, alerts_path)
+        log.finish()
+    path = os.path.join(out, "alerts")
+    sweep = OfflineSweep(_epoch_us(start), _epoch_us(end), silence_us, interval_micros(tick), interval_micros(cooldown))
+    sites = t.sites.select(F.col("site_id").alias("key"), F.lit(_epoch_us(start)).alias("us")).distinct()
+    process_in_order(log.stream(), sweep, path, os.path.join(out, "_checkpoints", "offline"), followed=sites)
+    rows = spark.read.schema(OfflineSweep.RESULT).parquet(path)
+    return rows.select("site_id", F.timestamp_micros("us").alias("fired_at"), F.timestamp_micros("seen").alias("last_seen"))
 
 
 # ---------------------------------------------------------------- hourly rollup
@@ -289,44 +220,34 @@ _PARTIAL = ", ".join([f"sum_{m} double, n_{m} bigint" for m in telemetry.MEASURE
 
 def stream_hourly_rollup(spark: SparkSession, root: str, delay="10 minutes", out_root: str | None = None,
                          max_files_per_trigger: int | None = None, final: bool = True) -> DataFrame:
-    """The hourly rollup emitted once per (device, hour) as the hour closes: partial sums
-    of open hours wait in state until the watermark passes the hour's end."""
+    """The hourly rollup emitted once per device and hour, as the watermark passes the hour.
+
+    A batch adds the sums of its readings, which are known by the smallest reading id among
+    them, so that a batch that runs again adds nothing.
+    """
     out = _out(spark, out_root, "stream-hourly")
-    delay_us = interval_micros(delay)
-    hour_us = 3600 * 1_000_000
-    clock = _Clock(spark, os.path.join(out, "_state", "clock"))
-    open_hours = BatchState(spark, os.path.join(out, "_state", "open_hours"),
-                            f"device_id string, hour timestamp, {_PARTIAL}, record_count bigint")
-    rollup_path = os.path.join(out, "hourly")
+    log = ArrivalLog(spark, os.path.join(out, "sums"), f"first bigint, {_PARTIAL}, record_count bigint", delay)
     sums = [c for m in telemetry.MEASURES for c in (f"sum_{m}", f"n_{m}")]
-
-    def close(hours: DataFrame) -> None:
-        rows = hours.select("device_id", "hour", *[(F.col(f"sum_{m}") / F.col(f"n_{m}")).alias(f"avg_{m}")
-                                                   for m in telemetry.MEASURES], "record_count")
-        store.append_new(spark, rows, rollup_path, ["device_id", "hour"])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        prior = clock.before(batch_id)
-        kept = drop_late(batch, "id", "ts", delay_us, prior).filter(F.col("ts").isNotNull())
-        now = _newer(prior, _max_us(batch, "ts"))
-        fresh = kept.groupBy("device_id", F.date_trunc("hour", "ts").alias("hour")).agg(
-            *[a for m in telemetry.MEASURES for a in (F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}"))],
-            F.count(F.lit(1)).alias("record_count"))
-        merged = open_hours.load(batch_id).unionByName(fresh).groupBy("device_id", "hour").agg(
-            *[F.sum(c).alias(c) for c in sums], F.sum("record_count").alias("record_count")).persist()
-        closed = (F.unix_micros("hour") + F.lit(hour_us) <= F.lit(now - delay_us)) if now is not None else F.lit(False)
-        open_hours.save(batch_id, merged.filter(~closed))
-        close(merged.filter(closed))
-        clock.save(batch_id, now)
-        merged.unpersist()
-        batch.unpersist()
-
-    run_to_end(table_stream_of(spark, root, "telemetry", max_files_per_trigger), process,
-               os.path.join(out, "_checkpoints", "hourly"))
+    log.fill(table_stream_of(spark, root, "telemetry", max_files_per_trigger), "id", "ts",
+             lambda readings: readings.filter("ts is not null").groupBy(
+                 F.col("device_id").alias("key"), F.date_trunc("hour", "ts")).agg(
+                 F.max("ts").alias("at"), F.min("id").alias("first"),
+                 *[a for m in telemetry.MEASURES for a in (F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}"))],
+                 F.count(F.lit(1)).alias("record_count")))
     if final:
-        close(open_hours.load())
-    return _read(spark, rollup_path)
+        log.finish()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Naming the event time keeps the filter above the watermark, which rows without a key move on.
+    added = log.stream().filter("key is not null or at is null").dropDuplicatesWithinWatermark(["key", "first"])
+    hours = added.groupBy("key", F.window("at", "1 hour").alias("hour")).agg(
+        *[F.sum(c).alias(c) for c in sums], F.sum("record_count").alias("record_count"))
+    hours = hours.select(F.col("key").alias("device_id"), F.col("hour.start").alias("hour"),
+                         *[F.try_divide(f"sum_{m}", f"n_{m}").alias(f"avg_{m}") for m in telemetry.MEASURES], "record_count")
+    path = os.path.join(out, "hourly")
+    (hours.writeStream.format("parquet").option("path", path).outputMode("append")
+     .option("checkpointLocation", os.path.join(out, "_checkpoints", "hourly")).trigger(availableNow=True)
+     .start().awaitTermination())
+    return spark.read.schema(hours.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- notifications
@@ -379,10 +300,15 @@ def stream_commands(spark: SparkSession, root: str, out_root: str | None = None,
                  schemas.API_REQUESTS.fieldNames(), wide_schema)
     msg = _widen(table_stream_of(spark, root, "messages", max_files_per_trigger), "message",
                  schemas.MESSAGES.fieldNames(), wide_schema)
-    responses = BatchState(spark, os.path.join(out, "_state", "responses"),
-                           "command_id bigint, received_at timestamp, seq bigint, status string")
-    created_path = os.path.join(out, "created")
-    snapshots = os.path.join(out, "commands")
+    created_path, responses_path = os.path.join(out, "created"), os.path.join(out, "responses")
+
+    def current() -> DataFrame:
+        """All commands with the last response to each. A response that is stored twice counts once."""
+        table = t.commands.select(*commands.COMMAND_COLUMNS)
+        created, responses = store.try_read(spark, created_path), store.try_read(spark, responses_path)
+        if created is not None:
+            table = table.unionByName(created.select(*commands.COMMAND_COLUMNS))
+        return table if responses is None else commands.apply_command_responses(table, responses)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -390,20 +316,13 @@ def stream_commands(spark: SparkSession, root: str, out_root: str | None = None,
         messages = batch.filter(F.col("src") == "message").select(*schemas.MESSAGES.fieldNames())
         created = commands.commands_from_requests(commands.enqueue_commands(requests))
         store.append_new(spark, created, created_path, ["id"])
-        fresh = commands.command_responses(decode_messages(inbound_messages(messages)))
-        reduced = responses.save(batch_id, responses.load(batch_id).unionByName(
-            fresh.select("command_id", "received_at", "seq", "status")).groupBy("command_id").agg(
-            F.max(F.struct("received_at", "seq", "status")).alias("r")).select("command_id", "r.*"))
-        all_created = store.try_read(spark, created_path)
-        table = t.commands.select(*commands.COMMAND_COLUMNS)
-        if all_created is not None:
-            table = table.unionByName(all_created.select(*commands.COMMAND_COLUMNS))
-        result = commands.apply_command_responses(table, reduced)
-        _snapshot(spark, result, snapshots, batch_id)
-        outbound = commands.dispatch_commands(
-            latest_snapshot(spark, snapshots), t.devices).withColumn("batch_id", F.lit(batch_id))
-        store.append_new(spark, outbound, os.path.join(out, "outbound"), ["batch_id", "id"])
+        responses = commands.command_responses(decode_messages(inbound_messages(messages)))
+        responses.write.mode("append").parquet(responses_path)
+        outbound = commands.dispatch_commands(current(), t.devices).withColumn("batch_id", F.lit(batch_id))
+        outbound.write.mode("append").parquet(os.path.join(out, "outbound"))
         batch.unpersist()
 
     run_to_end(req.unionByName(msg), process, os.path.join(out, "_checkpoints", "commands"))
-    return latest_snapshot(spark, snapshots)
+    path = os.path.join(out, "commands")
+    replace_partitions(current(), path)
+    return read_current(spark, path)

@@ -1,16 +1,14 @@
-"""Running a stream to the end of its input, and state carried between micro-batches."""
+"""Stored tables as streams, and running a stream to the end of its input."""
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from solarfleet import schemas
-from solarfleet.sources import store
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -48,51 +46,3 @@ def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], che
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-class BatchState:
-    """State carried between micro-batches: one immutable version per batch id.
-
-    A batch reads the version of the latest earlier batch and writes its own. A batch
-    re-run after a restart finds its version already written and keeps it.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | str):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-
-    def _path(self, batch_id: int) -> str:
-        return os.path.join(self.folder, f"batch_id={batch_id:012d}")
-
-    def _versions(self) -> list[int]:
-        df = store.try_read(self.spark, self.folder)
-        if df is None:
-            return []
-        ids = {int(m.group(1)) for f in df.inputFiles() for m in [re.search(r"batch_id=(\d+)", f)] if m}
-        return sorted(ids)
-
-    def latest_before(self, batch_id: int | None) -> int | None:
-        earlier = [b for b in self._versions() if batch_id is None or b < batch_id]
-        return earlier[-1] if earlier else None
-
-    def load(self, batch_id: int | None = None) -> DataFrame:
-        """The state left by the latest batch before ``batch_id`` (all batches if None).
-
-        Batch ids run 0, 1, 2, ... and every batch saves a version, so the previous
-        version is normally found without listing the folder.
-        """
-        if batch_id is not None and batch_id > 0:
-            direct = store.try_read(self.spark, self._path(batch_id - 1), self.schema)
-            if direct is not None:
-                return direct
-        prev = self.latest_before(batch_id)
-        if prev is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(prev))
-
-    def save(self, batch_id: int, df: DataFrame) -> DataFrame:
-        path = self._path(batch_id)
-        if store.try_read(self.spark, path) is None:
-            store.write_snapshot(df, path)
-        return self.spark.read.schema(self.schema).parquet(path)
