@@ -4,7 +4,7 @@
     python -m solarfleet weekly_report --root /data/fleet --out /data/reports/2025-03
     python -m solarfleet --list
 
-Queries are the functions of ``solarfleet.plans.views``, ``solarfleet.plans.jobs`` and
+Queries are the functions of ``solarfleet.plans`` (``views``, ``jobs``, ``retention``) and
 ``solarfleet.streaming.jobs``; each reads the tables in ``--root``.
 """
 
@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from solarfleet.plans import jobs, views
+from solarfleet.plans import jobs, retention, views
 from solarfleet.session import create_session
 from solarfleet.streaming import jobs as streams
 
-MODULES = (views, jobs, streams)
+MODULES = (views, jobs, retention, streams)
 
 
 def available() -> dict:

@@ -10,28 +10,22 @@ once and read back, which also cuts their lineage.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarfleet import schemas
 from solarfleet.operators import access, alerts, commands, ingest, liveness, registry, reports, telemetry
 from solarfleet.plans import defaults as D
 from solarfleet.plans.fleet_tables import FleetTables
 from solarfleet.session import new_run_dir, configure
 from solarfleet.sources import store
 from solarfleet.sources.messages import DECODED_COLUMNS, decode_messages, inbound_messages
+from solarfleet.sources.versions import read_current, replace_partitions
 
+# How stored readings and hours are cut into files and sorted: filters on device and time skip files.
 READINGS_LAYOUT = ["date", "device_id", "ts"]
-
-
-def clustered_readings(readings: DataFrame) -> DataFrame:
-    """Readings laid out for the store: range-partitioned on (date, device_id, ts), so
-    each task writes a few files of one date, sorted by device and time (min/max
-    statistics then skip files on device filters), and a busy device spreads over
-    several tasks."""
-    with_date = readings if "date" in readings.columns else ingest.with_date(readings)
-    return with_date.repartitionByRange(*READINGS_LAYOUT)
+HOURLY_LAYOUT = ["date", "device_id", "hour"]
 
 
 def _out(spark: SparkSession, out_root: str | None, job: str) -> str:
@@ -142,31 +136,50 @@ def _snapshot(spark: SparkSession, df: DataFrame, path: str) -> str:
 
 # ---------------------------------------------------------------- rollups and reports
 
+def _seeded(spark: SparkSession, path: str, by: str, stored: str | None) -> DataFrame | None:
+    """The table at ``path`` as earlier runs left it or, before the first, the one at ``stored``."""
+    table = read_current(spark, path, by)
+    if table is None and stored is not None:
+        table = read_current(spark, stored, by)
+        table = store.try_read(spark, stored) if table is None else table
+    return table
+
+
 def refresh_hourly(spark: SparkSession, root: str, as_of=D.AS_OF, lookback=D.LOOKBACK,
                    stored: str | None = None, out_root: str | None = None) -> DataFrame:
-    """Recompute the closed hours of the look-back and upsert them into the stored
-    hourly table (read from ``stored`` if given); write the new table version under
-    ``out_root``/telemetry_hourly and return the recomputed rows."""
+    """Recompute the closed hours of the look-back and upsert them into ``telemetry_hourly``
+    under ``out_root``, which starts as the table ``stored`` if given. Only dates of the
+    look-back are rewritten. Returns the recomputed rows."""
     out = _out(spark, out_root, "refresh-hourly")
-    t = FleetTables(spark, root)
-    existing = store.try_read(spark, stored, schemas.HOURLY) if stored else None
-    fresh, table = telemetry.refresh_hourly(existing, t.telemetry, as_of, lookback)
     path = os.path.join(out, "telemetry_hourly")
-    path = _snapshot(spark, table, path)
+    existing = _seeded(spark, path, "date", stored)
     lo, hi = telemetry.refresh_window(as_of, lookback)
-    return spark.read.parquet(path).filter((F.col("hour") >= F.lit(lo)) & (F.col("hour") < F.lit(hi)))
+    if existing is not None:
+        if read_current(spark, path, "date") is None:
+            replace_partitions(existing.withColumn("date", F.to_date("hour")), path, "date", sort_within=HOURLY_LAYOUT)
+            existing = read_current(spark, path, "date")
+        existing = existing.filter(F.col("date").between(F.lit(lo.date()), F.lit(hi.date())))
+    fresh, table = telemetry.refresh_hourly(existing, FleetTables(spark, root).telemetry, as_of, lookback)
+    days = spark.range((hi.date() - lo.date()).days + 1).select(F.date_add(F.lit(lo.date()), F.col("id").cast("int")).alias("date"))
+    replace_partitions(table.withColumn("date", F.to_date("hour")), path, "date", emptied=days, sort_within=HOURLY_LAYOUT)
+    recent = read_current(spark, path, "date").filter((F.col("hour") >= F.lit(lo)) & (F.col("hour") < F.lit(hi)))
+    return recent.select(*fresh.columns)
 
 
 def weekly_report(spark: SparkSession, root: str, week_starts=D.WEEK_STARTS, stored: str | None = None,
                   out_root: str | None = None) -> DataFrame:
-    """Build report rows for every site and week and upsert them into weekly_reports
-    (read from ``stored`` if given); return the built rows."""
+    """Build report rows for every site and week and upsert them into ``weekly_reports`` under
+    ``out_root``, which starts as the table ``stored`` if given. Only these weeks are
+    rewritten. Returns the built rows."""
     out = _out(spark, out_root, "weekly-report")
     t = FleetTables(spark, root)
     fresh = reports.weekly_report(t.sites, t.devices, t.telemetry, t.device_alerts, reports.Weeks(week_starts))
     fresh = _stored_once(spark, fresh, "report-rows")
-    existing = store.try_read(spark, stored, schemas.WEEKLY_REPORTS) if stored else None
-    _snapshot(spark, reports.upsert_reports(existing, fresh), os.path.join(out, "weekly_reports"))
+    path = os.path.join(out, "weekly_reports")
+    existing = _seeded(spark, path, "report_week", stored)
+    if existing is not None and read_current(spark, path, "report_week") is not None:
+        existing = existing.join(fresh.select("report_week").distinct(), "report_week", "left_semi")
+    replace_partitions(reports.upsert_reports(existing, fresh), path, "report_week")
     return fresh
 
 
@@ -188,11 +201,13 @@ def _append_alerts(spark: SparkSession, t: FleetTables, new_alerts: DataFrame, o
 
 
 def raise_alerts(spark: SparkSession, root: str, as_of=D.AS_OF, out_root: str | None = None) -> DataFrame:
-    """One alerting step at ``as_of``; kept candidates are appended as open alerts."""
+    """One alerting step at ``as_of``; kept candidates are appended as open alerts. Alerts that
+    earlier steps raised into the same ``out_root`` suppress later ones."""
     out = _out(spark, out_root, "raise-alerts")
     t = FleetTables(spark, root)
     cands = alerts.battery_alert_candidates(t.telemetry, t.devices, t.sites, t.device_battery_config)
-    kept = alerts.raise_alerts(cands, t.sites, t.devices, t.device_alerts, as_of)
+    known = store.try_read(spark, os.path.join(out, "device_alerts"))
+    kept = alerts.raise_alerts(cands, t.sites, t.devices, t.device_alerts if known is None else known, as_of)
     kept = _stored_once(spark, kept, "raised")
     key = [F.col("alert_type"), F.coalesce(F.col("device_id"), F.col("site_id")), F.col("detected_at").cast("string")]
     _append_alerts(spark, t, _as_alert_rows(kept, key), out)
@@ -347,30 +362,12 @@ def audit_trail(spark: SparkSession, root: str, out_root: str | None = None) ->
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- retention and export
-
-def archive_telemetry(spark: SparkSession, root: str, cutoff=D.ARCHIVE_CUTOFF,
-                      out_root: str | None = None) -> DataFrame:
-    """Split readings at the cutoff: archived ones into ``archive`` by month, the rest
-    into the new ``telemetry`` live table. Returns (id, archived, month) per reading."""
-    out = _out(spark, out_root, "retention")
-    t = FleetTables(spark, root)
-    split = _stored_once(spark, ingest.archive_split(t.telemetry, cutoff), "split")
-    if store.try_read(spark, os.path.join(out, "archive")) is None:
-        store.write_snapshot(split.filter("archived").drop("archived"), os.path.join(out, "archive"),
-                             partition_by=["month"])
-    live = split.filter(~F.col("archived")).drop("archived", "month")
-    if store.try_read(spark, os.path.join(out, "telemetry")) is None:
-        store.write_snapshot(clustered_readings(live), os.path.join(out, "telemetry"), partition_by=["date"],
-                             sort_within=READINGS_LAYOUT)
-    return split.select("id", "archived", "month")
-
+# ---------------------------------------------------------------- export
 
 def export_telemetry(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Keyed JSON records of every reading, written as JSON lines; returns the records."""
+    """Keyed JSON records of every reading, written as JSON lines to a new folder under
+    ``records`` by every run; returns the records."""
     out = _out(spark, out_root, "export")
-    t = FleetTables(spark, root)
-    path = os.path.join(out, "records")
-    if store.try_read(spark, path, fmt="json") is None:
-        ingest.export_telemetry(t.telemetry).write.mode("errorifexists").json(path)
+    path = os.path.join(out, "records", f"export={uuid.uuid4().hex}")
+    ingest.export_telemetry(FleetTables(spark, root).telemetry).write.json(path)
     return spark.read.schema("id bigint, key string, value string").json(path)

@@ -23,12 +23,13 @@ def replace_partitions(df: DataFrame, path: str, by: str | None = None, emptied:
     """Make ``df`` the content of its partitions (its values of the column ``by``).
 
     Without ``by``, it becomes the whole table. Partitions listed in ``emptied`` that have no
-    rows in ``df`` are left without rows.
+    rows in ``df`` are left without rows. ``sort_within`` cuts and sorts the files by these
+    columns.
     """
     spark, version = df.sparkSession, uuid.uuid4().hex
     rows = df.withColumn(_VERSION, F.lit(version))
     if sort_within:
-        rows = rows.sortWithinPartitions(*sort_within)
+        rows = rows.repartitionByRange(*sort_within).sortWithinPartitions(*sort_within)
     rows.write.mode("append").partitionBy(*([by] if by else []), _VERSION).parquet(path)
     if by is None:
         replaced = spark.range(1).select(F.lit(None).cast("string").alias("part"))
@@ -54,3 +55,12 @@ def read_current(spark: SparkSession, path: str, by: str | None = None) -> DataF
         return rows.join(current.select(_VERSION), _VERSION, "left_semi").drop(_VERSION)
     same = [F.col(f"_r.{_VERSION}") == F.col(f"_c.{_VERSION}"), F.col(f"_r.{by}").cast("string").eqNullSafe(F.col("_c.part"))]
     return rows.alias("_r").join(current.alias("_c"), same, "left_semi").drop(_VERSION)
+
+
+def add_to_partitions(df: DataFrame, path: str, by: str, sort_within: list | None = None) -> None:
+    """Add the rows of ``df``, which must be new, to the partitions that they belong to."""
+    stored = read_current(df.sparkSession, path, by)
+    if stored is not None:
+        touched = df.select(F.col(by).alias("_touched")).distinct()
+        df = df.unionByName(stored.join(touched, F.col(by).eqNullSafe(F.col("_touched")), "left_semi"))
+    replace_partitions(df, path, by, sort_within=sort_within)

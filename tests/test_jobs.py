@@ -9,7 +9,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from solarfleet.plans import jobs, views
+from solarfleet.plans import jobs, retention, views
+from solarfleet.sources import versions
+from solarfleet.sources.versions import read_current, replace_partitions
+from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
 SOURCE = data_dir("sf0.001")
@@ -33,9 +36,9 @@ def test_message_ingest_rerun_adds_nothing(spark):
 
 def test_retention_split_keeps_every_reading_once(spark):
     out = _run_dir()
-    split = jobs.archive_telemetry(spark, SOURCE, out_root=out)
+    split = retention.archive_telemetry(spark, SOURCE, out_root=out)
     archive = spark.read.parquet(os.path.join(out, "archive"))
-    live = spark.read.parquet(os.path.join(out, "telemetry"))
+    live = read_current(spark, os.path.join(out, "telemetry"), "date")
     total = spark.read.parquet(os.path.join(SOURCE, "telemetry.parquet"))
     ids = archive.select("id").unionByName(live.select("id"))
     assert ids.count() == ids.distinct().count() == total.count() == split.count()
@@ -52,7 +55,7 @@ def test_weekly_report_upsert_replaces_only_its_keys(spark):
                                  ("ST-OLD", dt.date(2025, 2, 23), 1.0, 2.0, 3, 4.0, 5)], rows.schema)
     old.write.parquet(stored)
     jobs.weekly_report(spark, SOURCE, stored=stored, out_root=out)
-    table = spark.read.parquet(os.path.join(out, "weekly_reports"))
+    table = read_current(spark, os.path.join(out, "weekly_reports"), "report_week")
     assert table.count() == rows.count() + 1
     assert table.filter(F.col("uptime_percentage") == -1.0).count() == 0
     assert table.filter(F.col("site_id") == "ST-OLD").count() == 1
@@ -64,9 +67,9 @@ def test_refresh_hourly_is_idempotent_over_a_stored_table(spark):
     stored = os.path.join(out1, "stored")
     full.write.parquet(stored)
     jobs.refresh_hourly(spark, SOURCE, stored=stored, out_root=out1)
-    first = spark.read.parquet(os.path.join(out1, "telemetry_hourly"))
+    first = read_current(spark, os.path.join(out1, "telemetry_hourly"), "date")
     jobs.refresh_hourly(spark, SOURCE, stored=os.path.join(out1, "telemetry_hourly"), out_root=out2)
-    second = spark.read.parquet(os.path.join(out2, "telemetry_hourly"))
+    second = read_current(spark, os.path.join(out2, "telemetry_hourly"), "date")
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     assert first.count() == full.count()
 
@@ -92,3 +95,78 @@ def test_credentials_snapshot_holds_no_token(spark):
     assert not raw & {r["token_digest"] for r in creds.collect()}
     trail = spark.read.parquet(os.path.join(out, "audit_logs"))
     assert trail.filter(F.col("user_id").isNull()).count() == 0
+
+
+def _same(a, b):
+    cols, rows = rows_of_spark(a.select(*b.columns))
+    assert_same_rows(rows, rows_of_spark(b)[1], cols)
+
+
+def test_a_later_alerting_step_knows_the_earlier_one(spark):
+    out, source = _run_dir(), data_dir("sf0.01")
+    first = jobs.raise_alerts(spark, source, out_root=out)
+    again = jobs.raise_alerts(spark, source, as_of="2025-03-30 00:10:00", out_root=out)
+    raised = {(r.device_id, r.site_id, r.alert_type) for r in first.collect()}
+    assert raised and not raised & {(r.device_id, r.site_id, r.alert_type) for r in again.collect()}
+
+
+def test_hours_and_weeks_of_earlier_runs_stay(spark):
+    out = _run_dir()
+    for as_of in ("2025-03-29 00:30:00", "2025-03-30 00:00:00"):
+        jobs.refresh_hourly(spark, SOURCE, as_of=as_of, lookback="30 hours", out_root=out)
+    stored = read_current(spark, os.path.join(out, "telemetry_hourly"), "date").drop("date")
+    _same(stored, views.hourly_rollup(spark, SOURCE).filter("hour >= '2025-03-27 18:00:00'"))
+    for weeks in (["2025-03-02", "2025-03-09"], ["2025-03-09"], ["2025-03-16"]):
+        jobs.weekly_report(spark, SOURCE, week_starts=weeks, out_root=out)
+    stored = read_current(spark, os.path.join(out, "weekly_reports"), "report_week")
+    _same(stored, views.weekly_report_rows(spark, SOURCE, week_starts=["2025-03-02", "2025-03-09", "2025-03-16"]))
+
+
+def test_later_cutoffs_move_more_and_touch_no_later_date(spark):
+    out = _run_dir()
+    for cutoff in ("2025-03-10 12:00:00", "2025-03-16 00:00:00", "2025-03-16 00:00:00"):
+        split = retention.archive_telemetry(spark, SOURCE, cutoff=cutoff, out_root=out)
+        listed = spark.read.parquet(os.path.join(out, "telemetry.versions"))
+        assert listed.filter(F.col("number") > 1).filter(F.col("part") > cutoff[:10]).isEmpty()
+    _same(split, retention.archive_telemetry(spark, SOURCE, cutoff=cutoff))
+    assert split.count() == split.select("id").distinct().count()
+    assert listed.agg(F.max("number")).first()[0] == 3  # the third run had nothing to move
+
+
+def test_hourly_averages_outlive_their_readings(spark):
+    out = _run_dir()
+    for _ in range(2):
+        hours = retention.aggregate_retention_job(spark, SOURCE, out_root=out)
+        _same(hours.drop("archived", "month"), views.hourly_rollup(spark, SOURCE))
+        assert hours.filter("archived != (hour < '2025-03-16') or (month is null) = archived").isEmpty()
+        assert read_current(spark, os.path.join(out, "telemetry"), "date").filter("ts is not null").isEmpty()
+
+
+def test_scheduled_runs_equal_one_pass(spark):
+    out = _run_dir()
+    totals = retention.scheduled_runs_job(spark, SOURCE, runs=["2025-03-09", "2025-03-16"], out_root=out).collect()
+    both = retention.scheduled_runs_job(spark, SOURCE, out_root=out)
+    assert set(totals) < set(both.collect())
+    hours = read_current(spark, os.path.join(out, "telemetry_hourly"), "date").drop("date")
+    _same(hours, views.hourly_rollup(spark, SOURCE).filter("hour < '2025-03-30'"))
+    raised = spark.read.parquet(os.path.join(out, "device_alerts")).drop("run_at")
+    _same(raised, views.battery_alerts(spark, SOURCE).filter("detected_at < '2025-03-30'"))
+    taken = spark.read.parquet(os.path.join(SOURCE, "telemetry.parquet")).filter("ts < '2025-03-30'")
+    sums = both.filter("run_at = '2025-03-30'").agg(F.sum("live_readings"), F.sum("archived_readings"), F.sum("stored_hours"),
+                                                    F.sum("stored_alerts")).first()
+    assert tuple(sums) == (taken.filter("ts >= '2025-03-16'").count(), taken.filter("ts < '2025-03-16'").count(),
+                           hours.count(), raised.count())
+
+
+def test_a_write_that_stopped_changes_nothing(spark, monkeypatch):
+    path = os.path.join(_run_dir(), "table")
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, part string")
+    replace_partitions(table, path, "part")
+    monkeypatch.setattr(versions.store, "try_read", lambda *_: 1 / 0)  # stops before the new version is listed
+    try:
+        replace_partitions(table.filter("n = 1").withColumn("n", F.lit(9)), path, "part")
+    except ZeroDivisionError:
+        monkeypatch.undo()
+    _same(read_current(spark, path, "part"), table)
+    replace_partitions(table.filter("n = 3").withColumn("n", F.lit(7)), path, "part", emptied=table.filter("n = 2"))
+    assert {tuple(r) for r in read_current(spark, path, "part").select("n", "part").collect()} == {(1, "a"), (7, None)}
