@@ -117,14 +117,30 @@ def test_shards(spark, docs, tmp_path):
 def test_urls(spark):
     urls = [None, "", "no scheme/x", "HTTP://A.Example.NET?x", "http://a.net/en/1", "http://www.example.net/en/3#t",
             "http://badexample.com/de/1", "http://x.example.com/de/1", "http://buy-casino-pills.example.edu/bonus"]
-    pages = spark.createDataFrame([(i, u, "h") for i, u in enumerate(urls)], "page_id long, url string, host string")
+    pages = spark.createDataFrame([(i, u, "h", i) for i, u in enumerate(urls)],
+                                  "page_id long, url string, host string, _features long")
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/"),
              url_filter.Rule("block", "example.com", "/de/")]
     model = url_filter.fit(url_filter.labelled_urls(spark))
     rows = sorted(url_filter.judge_urls(pages, rules, model).collect(), key=lambda r: r.page_id)
     assert [r.rule for r in rows] == [None, None, None, None, "net/", "example.net/en/", None, "example.com/de/", None]
     assert [(r.host, r.path) for r in rows[:4]] == [("", "")] * 3 + [("a.example.net", "")]
-    assert [rows[k].verdict for k in (4, 5, 7, 8)] == ["block", "allow", "block", "block"]
+    assert [rows[k].verdict for k in (0, 1, 2, 4, 5, 7, 8)] == ["allow"] * 3 + ["block", "allow", "block", "block"]
+    assert [r._features for r in rows] == list(range(len(urls)))
+    assert url_filter.judge_urls(pages.limit(0), rules, model).count() == 0
+
+
+def test_urls_of_unseen_hosts(spark):
+    """Host names that the built-in table does not have, a tenth of them wrong at most."""
+    blocked = ["casino-win", "free-bets", "ads-track", "spam-farm", "cheap-pills", "adult-x", "poker-night", "online-casino"]
+    allowed = ["best-recipes", "riverside-school", "tionble", "theron", "city-museum", "open-courses", "bird-watching", "mountain-huts"]
+    rows = [(f"https://{sub}{name}.example.edu/en/{k}", "block" if name in blocked else "allow")
+            for k, name in enumerate(blocked + allowed) for sub in ("", "m.", "www.")]
+    known = {r.url.split("/")[2].removesuffix(".example") for r in url_filter.labelled_urls(spark).collect() if r.url}
+    assert not known & {*blocked, *allowed}
+    model = url_filter.fit(url_filter.labelled_urls(spark))
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "url string, expected string"), [], model).collect()
+    assert sum(r.verdict != r.expected for r in found) <= len(rows) // 10
 
 
 def test_quality_on_held_out_texts(spark, docs):
