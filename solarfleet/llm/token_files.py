@@ -92,11 +92,15 @@ def _tokenise(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) ->
 
 
 def _list_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of all tasks in ``batches``, added up."""
+    totals = np.zeros(1, dtype=np.int64)
     for batch in batches:
         for counts in batch.column("ids"):
             counts = np.frombuffer(counts.as_buffer(), dtype="<i8")
-            used = np.flatnonzero(counts)
-            yield pa.record_batch({"token": pa.array(used, pa.int32()), "n": pa.array(counts[used], pa.int64())})
+            totals, more = (counts.copy(), totals) if len(counts) > len(totals) else (totals, counts)
+            totals[:len(more)] += more
+    used = np.flatnonzero(totals)
+    yield pa.record_batch({"token": pa.array(used, pa.int32()), "n": pa.array(totals[used], pa.int64())})
 
 
 def _encode(batches: Iterable[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
