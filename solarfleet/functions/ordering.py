@@ -11,6 +11,7 @@ counts form a small table (about one row per key plus one per partition).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from solarfleet.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id() = partition index << 33 | row index
+_TIME_STEP = Decimal(2 ** 64)
+_TIME_OFFSET = 10 ** 18  # microseconds; no date has an earlier time
+_NUMBER_OFFSET = Decimal(2 ** 63)
 _GROUP_LIMIT = 1000  # spark.sql.optimizer.windowGroupLimitThreshold: no limit before the shuffle beyond it
 
 
@@ -65,3 +69,24 @@ def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
         return numbered if n is None else numbered.filter(F.col(name) <= n)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+
+
+def order_code(t: Column, i: Column) -> Column:
+    """Time ``t``, then whole number ``i``, as one decimal that sorts like the pair.
+
+    Spark keeps maxima and minima of numbers in a hash table, but sorts its whole input for
+    those of structs. NULLs sort first; :func:`code_time` and :func:`code_number` read the
+    pair back, a NULL number as the smallest long.
+    """
+    time = F.coalesce(F.unix_micros(t) + F.lit(_TIME_OFFSET), F.lit(0).cast("long"))
+    number = F.coalesce(i, F.lit(-2 ** 63)) + F.lit(_NUMBER_OFFSET)
+    return (time * F.lit(_TIME_STEP) + number).cast("decimal(38,0)")
+
+
+def code_time(code: Column) -> Column:
+    time = F.call_function("div", code, F.lit(_TIME_STEP))
+    return F.when(time > 0, F.timestamp_micros(time - F.lit(_TIME_OFFSET)))
+
+
+def code_number(code: Column) -> Column:
+    return (code % F.lit(_TIME_STEP) - F.lit(_NUMBER_OFFSET)).cast("long")

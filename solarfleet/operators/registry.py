@@ -2,10 +2,11 @@
 
 Each merge equals applying the changes one at a time in time order, but it runs as
 a set operation: the changes are reduced per key and per column -- "the latest
-change that writes this column" -- with ``max_by`` over an ordering struct. These are
-partial aggregates, so a device that sends a large share of all messages is reduced
-inside every task before the shuffle. The reduced changes then meet the snapshot in
-one full outer join.
+change that writes this column". Messages are first reduced to the first and last order
+code of each distinct set of texts, of which a device has few; Spark does that in a hash
+table, without sorting the log, and inside every task before the shuffle, so a device
+that sends a large share of all messages is no burden. Only these few rows are compared
+with their texts. The reduced changes then meet the snapshot in one full outer join.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarfleet.functions.json import nonempty_text, number_field, parse_object, text_field
+from solarfleet.functions.ordering import code_number, code_time, order_code
 
 SITE_COLUMNS = ["id", "site_id", "site_name", "oem", "location", "capacity_kw", "status", "last_seen",
                 "created_at", "updated_at"]
@@ -72,24 +74,35 @@ def site_changes(edits: DataFrame, decoded: DataFrame) -> DataFrame:
     location, capacity and time), ``_created`` (first change) and ``_seen`` (last valid
     telemetry naming the site).
     """
+    edit_order = _change_order(F.col("ts"), 0, F.col("request_id"))
     ok_edits = edits.filter("valid").select(
-        "site_id", _change_order(F.col("ts"), 0, F.col("request_id")).alias("_o"),
+        "site_id", edit_order.alias("_first"), edit_order.alias("_last"),
         F.col("site_name"), F.col("oem"), F.col("location"), F.col("capacity_kw"),
         F.lit(True).alias("_edit"), F.lit(True).alias("_change"), F.lit(False).alias("_sighting"))
     telemetry = decoded.filter((F.col("kind") == "telemetry") & F.col("error_code").isNull()
                                & (F.col("site_id") != ""))
-    full = (F.col("site_name") != "") & (F.col("oem") != "")
-    tel = telemetry.select(
-        "site_id", _change_order(F.col("received_at"), 1, F.col("seq")).alias("_o"),
+    full = F.coalesce((F.col("site_name") != "") & (F.col("oem") != ""), F.lit(False))
+    tel = _first_and_last(telemetry.select(
+        "site_id", F.when(full, F.col("site_name")).alias("site_name"), F.when(full, F.col("oem")).alias("oem"),
+        order_code(F.col("received_at"), F.col("seq")).alias("_code")))
+    tel = tel.select(
+        "site_id", *[_change_order(code_time(F.col(c)), 1, code_number(F.col(c))).alias(c) for c in ("_first", "_last")],
         "site_name", "oem", F.lit(None).cast("string").alias("location"),
         F.lit(None).cast("double").alias("capacity_kw"),
-        F.lit(False).alias("_edit"), F.coalesce(full, F.lit(False)).alias("_change"), F.lit(True).alias("_sighting"))
+        F.lit(False).alias("_edit"), F.col("site_name").isNotNull().alias("_change"), F.lit(True).alias("_sighting"))
     rows = ok_edits.unionByName(tel)
+    last = F.col("_last").alias("_o")
     return rows.groupBy("site_id").agg(
-        F.max(F.when(F.col("_change"), F.struct("_o", "site_name", "oem"))).alias("_names"),
-        F.max(F.when(F.col("_edit"), F.struct("_o", "location", "capacity_kw"))).alias("_edit"),
-        F.min(F.when(F.col("_change"), F.col("_o"))).alias("_created"),
-        F.max(F.when(F.col("_sighting"), F.col("_o"))).alias("_seen"))
+        F.max(F.when(F.col("_change"), F.struct(last, "site_name", "oem"))).alias("_names"),
+        F.max(F.when(F.col("_edit"), F.struct(last, "location", "capacity_kw"))).alias("_edit"),
+        F.min(F.when(F.col("_change"), F.col("_first"))).alias("_created"),
+        F.max(F.when(F.col("_sighting"), F.col("_last"))).alias("_seen"))
+
+
+def _first_and_last(coded: DataFrame) -> DataFrame:
+    """The smallest and largest ``_code`` of each distinct set of the other columns."""
+    texts = [c for c in coded.columns if c != "_code"]
+    return coded.groupBy(*texts).agg(F.min("_code").alias("_first"), F.max("_code").alias("_last"))
 
 
 def combine_site_changes(changes: DataFrame) -> DataFrame:
@@ -145,16 +158,20 @@ def device_changes(decoded: DataFrame) -> DataFrame:
     combines across batches: ``_status`` (last message's status), ``_first`` (first
     message's vendor or 'unknown') and ``_site`` (last full-identity telemetry)."""
     msgs = decoded.filter(F.col("kind").isin("telemetry", "status") & F.col("error_code").isNull())
-    o = F.struct(F.col("received_at").alias("t"), F.col("seq").alias("i"))
     full = ((F.col("kind") == "telemetry") & (F.col("site_id") != "") & (F.col("site_name") != "")
             & (F.col("oem") != ""))
-    new_status = F.when(F.col("kind") == "telemetry", F.lit("online")).otherwise(F.col("status"))
-    first_oem = F.when(F.coalesce(F.col("oem"), F.lit("")) != "", F.col("oem")).otherwise(F.lit("unknown"))
-    return msgs.groupBy("device_id").agg(
-        F.max(F.struct(o.alias("o"), new_status.alias("v"))).alias("_status"),
-        F.min(F.struct(o.alias("o"), first_oem.alias("v"))).alias("_first"),
-        F.max(F.when(F.coalesce(full, F.lit(False)),
-                     F.struct(o.alias("o"), F.col("site_id").alias("s"), F.col("oem").alias("v")))).alias("_site"))
+    reduced = _first_and_last(msgs.select(
+        "device_id", F.when(F.col("kind") == "telemetry", F.lit("online")).otherwise(F.col("status")).alias("status"),
+        F.when(F.coalesce(F.col("oem"), F.lit("")) != "", F.col("oem")).otherwise(F.lit("unknown")).alias("oem"),
+        F.when(full, F.col("site_id")).alias("site_id"),
+        order_code(F.col("received_at"), F.col("seq")).alias("_code")))
+    first, last = (F.struct(code_time(F.col(c)).alias("t"), code_number(F.col(c)).alias("i")).alias("o")
+                   for c in ("_first", "_last"))
+    return reduced.groupBy("device_id").agg(
+        F.max(F.struct(last, F.col("status").alias("v"))).alias("_status"),
+        F.min(F.struct(first, F.col("oem").alias("v"))).alias("_first"),
+        F.max(F.when(F.col("site_id").isNotNull(),
+                     F.struct(last, F.col("site_id").alias("s"), F.col("oem").alias("v")))).alias("_site"))
 
 
 def combine_device_changes(changes: DataFrame) -> DataFrame:

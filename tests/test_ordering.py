@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from solarfleet.functions.ordering import top_n_per_key
+from solarfleet.functions.ordering import code_number, code_time, order_code, top_n_per_key
 from solarfleet.operators import fleet
 from solarfleet.sources import store
 
@@ -32,3 +32,15 @@ def test_many_first_rows_of_a_hot_key(spark):
         F.count("*").alias("n"), F.max("rank").alias("last"), F.max_by("id", -F.col("rank")).alias("top")).collect()}
     assert found[100] == (5000, 5000, 39_999)
     assert sum(n for n, _, _ in found.values()) == 9000
+
+
+def test_order_codes_sort_like_pairs_and_can_be_read_back(spark):
+    pairs = spark.sql("""select t, i from values (timestamp'0001-01-01 00:00:00'), (timestamp'1969-12-31 23:59:59.999999'),
+        (timestamp'2025-03-02 00:00:00.000001'), (timestamp'9999-12-31 23:59:59'), (null) as times(t)
+        lateral view explode(array(-9223372036854775807, -1, 0, 7, 9223372036854775807)) as i""")
+    coded = pairs.withColumn("code", order_code(F.col("t"), F.col("i")))
+    same = code_time(F.col("code")).eqNullSafe(F.col("t")) & (code_number(F.col("code")) == F.col("i"))
+    assert coded.filter(~same).isEmpty()
+    by_code, by_pair = (df.select(F.unix_micros("t"), "i").collect()
+                        for df in (coded.orderBy("code"), pairs.orderBy(F.col("t").asc_nulls_first(), "i")))
+    assert by_code == by_pair

@@ -42,6 +42,15 @@ def test_telemetry_is_scanned_once(spark, name, monkeypatch):
     assert plan.count("telemetry.parquet]") == 1
 
 
+@pytest.mark.parametrize("name", ["merge_devices", "merge_sites"])
+def test_messages_are_reduced_without_sorting_them(spark, name):
+    plan = _plan(getattr(views, name)(spark, SOURCE))
+    tree = plan[:plan.index("\n\n\n")].splitlines()
+    decoding = next(i for i, line in enumerate(tree) if "Generate" in line)
+    above = [line for line in tree[:decoding] if "Aggregate" in line or "Sort " in line]
+    assert "HashAggregate" in above[-1]
+
+
 @pytest.mark.parametrize("name", ["fleet_stats", "hourly_rollup", "battery_alerts", "site_offline_alerts",
                                   "weekly_gap_hours", "weekly_energy_integrated", "list_devices",
                                   "pending_commands", "merge_devices"])
