@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarfleet.operators import access, alerts, commands, ingest, liveness, registry, reports, telemetry
+from solarfleet.operators import access, alerts, commands, ingest, liveness, registry, reports, telemetry, typed
+from solarfleet.operators.conform import ROW_KEYS
 from solarfleet.plans import defaults as D
 from solarfleet.plans.fleet_tables import FleetTables
 from solarfleet.session import new_run_dir, configure
@@ -53,6 +54,29 @@ def _stored_readings(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "telemetry")).select(*telemetry.READING_COLUMNS)
 
 
+# ---------------------------------------------------------------- typed loads
+
+def load_files(spark: SparkSession, path: str, table: str, loaded_at, fmt: str = "csv",
+               out_root: str | None = None) -> DataFrame:
+    """Load files of another system into the stored table ``table``; return the rejected values.
+
+    CSV files need a header and are read as text. Rows whose key is stored already are not
+    added again. ``rejected_values`` lists each value that does not fit its column's declared
+    type; the row is loaded with NULL in its place.
+    """
+    out = _out(spark, out_root, f"load-{table}")
+    source = spark.read.format(fmt).options(**({"header": "true", "escape": '"'} if fmt == "csv" else {})).load(path)
+    rows = _stored_once(spark, typed.with_declared_types(source, table, loaded_at), f"typed-{table}")
+    target = os.path.join(out, table)
+    if table == "telemetry":
+        _append_readings(spark, rows.drop("rejected"), out)
+    else:
+        store.append_new(spark, rows.drop("rejected"), target, [ROW_KEYS.get(table, rows.columns[0])])
+    rejected = typed.rejected_values(rows, table)
+    store.append_new(spark, rejected, os.path.join(out, "rejected_values"), typed.REJECTED_COLUMNS)
+    return rejected
+
+
 # ---------------------------------------------------------------- ingestion
 
 def ingest_telemetry(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
