@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 import threading
 from array import array
@@ -43,8 +44,13 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.by_chunk = _cuts_at_borders(json.loads(self.tokenizer.to_str()))
-        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = "|".join(added)
+        # A task has one core; the library's own threads would mostly wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = "|".join(re.escape(token.content) for token in added.values())
+        # A token that stands for itself and leaves what is around it alone.
+        plain = (i for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized))
+        self.separator = next(plain, None)
         self.idle = threading.Timer(0, self.forget)
         self.forget()
 
@@ -72,6 +78,19 @@ class Encoder:
         return [array("I", encoding.ids).tobytes()
                 for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_separated(self, chunks: list[str]) -> list[bytes]:
+        """The same for many short texts, as one text with a special token between them."""
+        if self.separator is None:
+            return self._encode_whole(chunks)
+        text = self.tokenizer.id_to_token(self.separator).join(chunks)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        cuts = np.flatnonzero(ids == self.separator)
+        if len(cuts) != len(chunks) - 1:  # one of them spells out the special token
+            return self._encode_whole(chunks)
+        joined = ids.tobytes()
+        starts, ends = 4 * np.append(0, cuts + 1), 4 * np.append(cuts, len(ids))
+        return [joined[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+
     def _encode_chunks(self, texts: pa.Array) -> list[bytes]:
         joined, first = _joined(texts)
         begins = np.append(_borders(joined), False)
@@ -84,8 +103,10 @@ class Encoder:
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         own = np.cumsum(lengths) - lengths  # where a chunk's ids begin among those of all different chunks
         codes = coded.indices.to_numpy()
-        ends = np.cumsum(lengths[codes])
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(own[codes] - ends + lengths[codes], lengths[codes])
+        sizes = lengths[codes]
+        ends = np.cumsum(sizes)
+        places = np.repeat(own[codes] - ends + sizes, sizes)
+        places += np.arange(len(places))
         result = np.frombuffer(b"".join(ids), dtype="<u4")[places].tobytes()
         cuts = 4 * np.concatenate([[0], ends])[np.searchsorted(starts, first)]
         return [result[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -102,9 +123,9 @@ class Encoder:
                 new.append(place)
             else:
                 found[place] = self.known[chunks[place]] = ids
-        for at in range(0, len(new), 20_000):
-            places = new[at:at + 20_000]
-            for place, ids in zip(places, self._encode_whole([chunks[place] for place in places])):
+        for at in range(0, len(new), 2_000):
+            places = new[at:at + 2_000]
+            for place, ids in zip(places, self._encode_separated([chunks[place] for place in places])):
                 found[place] = self.known[chunks[place]] = ids
         return found
 
