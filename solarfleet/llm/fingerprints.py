@@ -56,19 +56,24 @@ def near_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _links(different: DataFrame) -> DataFrame:
-    """Pairs of nodes ``(a, b)`` that connect all fingerprints with at most four different bits."""
+    """Pairs of nodes ``(a, b)`` that connect all fingerprints with at most four different bits.
+
+    The joins are merge joins: Spark judges exploded rows by the size of what they come from
+    and would broadcast all of them.
+    """
     starts = [0, *accumulate(BLOCK_BITS)]
     blocks = [((1 << width) - 1) << start for width, start in zip(BLOCK_BITS, starts)]
     chosen = [_signed(sum(choice)) for choice in combinations(blocks, len(blocks) - DISTANCE)]
     keys = F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in chosen]))
     keyed = different.select("fingerprint", "node", keys.alias("choice", "shared"))
     met = keyed.groupBy("choice", "shared").agg(F.count("*").alias("n")).filter("n > 1")
-    meeting = write_once(keyed.join(met, ["choice", "shared"]), "meeting-fingerprints")
+    meeting = write_once(keyed.join(met.hint("merge"), ["choice", "shared"]), "meeting-fingerprints")
 
     few = meeting.filter(F.col("n") <= CROWDED).select("choice", "shared", "fingerprint", "node")
     other = few.select("choice", "shared", F.col("fingerprint").alias("other"), F.col("node").alias("b"))
-    pairs = few.withColumnRenamed("node", "a").join(other, ["choice", "shared"]).filter(F.col("a") < F.col("b"))
-    pairs = pairs.filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= DISTANCE).select("a", "b")
+    pairs = few.withColumnRenamed("node", "a").join(other.hint("merge"), ["choice", "shared"])
+    pairs = pairs.filter((F.col("a") < F.col("b"))
+                         & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= DISTANCE)).select("a", "b")
     crowded = meeting.filter(F.col("n") > CROWDED).select("fingerprint", "node").distinct()
     return write_once(pairs.unionByName(_links_through_middles(crowded)).distinct(), "near-fingerprints")
 
@@ -86,7 +91,7 @@ def _links_through_middles(crowded: DataFrame) -> DataFrame:
     around = crowded.select("fingerprint", "node", change).select(
         F.col("node").alias("b"), F.col("fingerprint").bitwiseXOR(F.col("change")).alias("middle"))
     first = around.groupBy("middle").agg(F.min("b").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    return around.join(first, "middle").filter("a != b").select("a", "b").distinct()
+    return around.join(first.hint("merge"), "middle").filter("a != b").select("a", "b").distinct()
 
 
 def _signed(value: int) -> int:

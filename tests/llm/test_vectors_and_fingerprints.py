@@ -184,3 +184,19 @@ def test_links_at_exactly_four_bits(spark, monkeypatch):
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = [new if g == old else g for g in group]
         assert group == expected
+
+
+def test_exploded_fingerprints_are_not_broadcast(spark, monkeypatch):
+    """Few stored fingerprints look small, but stand for 35 keys or 2,081 middles each."""
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return df
+
+    monkeypatch.setattr(fingerprints, "write_once", stored)
+    rows = spark.range(100).select(F.xxhash64("id").alias("fingerprint")).withColumn("node", F.xxhash64("fingerprint"))
+    fingerprints._links(rows)
+    assert set(plans) == {"meeting-fingerprints", "near-fingerprints"}
+    for plan in plans.values():
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
