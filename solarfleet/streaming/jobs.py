@@ -262,13 +262,11 @@ def stream_notifications(spark: SparkSession, root: str, out_root: str | None =
     outbox = os.path.join(out, "notification_outbox")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         subscribers = FleetTables(spark, root).alert_subscribers
         recipients = alerts.alert_recipients(batch, subscribers)
         store.append_new(spark, recipients, path, ["alert_id", "email"])
         rendered = alerts.notification_outbox(batch, recipients, t.sites, t.devices)
         store.append_new(spark, rendered, outbox, ["alert_id", "channel", "recipient"])
-        batch.unpersist()
 
     run_to_end(table_stream_of(spark, root, "device_alerts", max_files_per_trigger), process,
                os.path.join(out, "_checkpoints", "notify"))
@@ -311,7 +309,6 @@ def stream_commands(spark: SparkSession, root: str, out_root: str | None = None,
         return table if responses is None else commands.apply_command_responses(table, responses)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         requests = batch.filter(F.col("src") == "request").select(*schemas.API_REQUESTS.fieldNames())
         messages = batch.filter(F.col("src") == "message").select(*schemas.MESSAGES.fieldNames())
         created = commands.commands_from_requests(commands.enqueue_commands(requests))
@@ -320,7 +317,6 @@ def stream_commands(spark: SparkSession, root: str, out_root: str | None = None,
         responses.write.mode("append").parquet(responses_path)
         outbound = commands.dispatch_commands(current(), t.devices).withColumn("batch_id", F.lit(batch_id))
         outbound.write.mode("append").parquet(os.path.join(out, "outbound"))
-        batch.unpersist()
 
     run_to_end(req.unionByName(msg), process, os.path.join(out, "_checkpoints", "commands"))
     path = os.path.join(out, "commands")
