@@ -99,7 +99,8 @@ class Encoder:
         offsets = np.append(starts, len(joined))
         chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(joined))
         coded = chunks.dictionary_encode()
-        ids = self._look_up(coded.dictionary.to_pylist())
+        # Through numpy, as to_pylist makes an Arrow scalar of every chunk first.
+        ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         own = np.cumsum(lengths) - lengths  # where a chunk's ids begin among those of all different chunks
         codes = coded.indices.to_numpy()
