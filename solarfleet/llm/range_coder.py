@@ -10,11 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-LANES = 512
+LANES = 1024
 SCALE = 20  # frequencies add up to 2^20
-CHECKPOINT_STEPS = 256
+CHECKPOINT_STEPS = 128
 _LOWEST = np.uint64(1 << 31)
 _WORD = np.uint64(32)
+_SCALE = np.uint64(SCALE)
+_SLOTS = np.uint64((1 << SCALE) - 1)
 
 
 class Table(NamedTuple):
@@ -41,25 +43,28 @@ def frequency_table(counts: np.ndarray) -> Table:
         frequency[used] = 1 + (counts[used] * (spare / counts.sum())).astype(np.int64)
         frequency[np.argmax(frequency)] += (1 << SCALE) - frequency.sum()
     begin = np.cumsum(frequency) - frequency
-    return Table(frequency.astype(np.uint64), begin.astype(np.uint64), np.repeat(np.arange(len(counts)), frequency))
+    return Table(frequency.astype(np.uint64), begin.astype(np.uint64),
+                 np.repeat(np.arange(len(counts), dtype=np.uint32), frequency))
 
 
 def encode(symbols: np.ndarray, table: Table) -> Block:
     """Encode from the last step to the first, so that decoding runs forwards."""
     states = np.full(LANES, _LOWEST, dtype=np.uint64)
     frequency, begin = table.frequency[symbols], table.begin[symbols]
+    limit, rest = frequency << np.uint64(63 - SCALE), np.uint64(1 << SCALE) - frequency
     words: list[np.ndarray] = []
     checkpoints, written = [], 0
-    for step in range(-(-len(symbols) // LANES) - 1, -1, -1):
-        f, b = (x[step * LANES:(step + 1) * LANES] for x in (frequency, begin))
-        x = states[:len(f)]
-        full = x >= f << np.uint64(63 - SCALE)
-        words.append((x[full] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+    for at in range((len(symbols) - 1) // LANES * LANES, -1, -LANES):
+        lanes = slice(at, at + LANES)
+        x = states[:len(symbols) - at]
+        full = x >= limit[lanes]
+        words.append(x[full].astype(np.uint32))  # the lower half
         written += len(words[-1])
-        x = np.where(full, x >> _WORD, x)
-        quotient = x // f
-        states[:len(f)] = (quotient << np.uint64(SCALE)) + (x - quotient * f) + b
-        if step % CHECKPOINT_STEPS == 0:
+        x >>= full * _WORD
+        # The quotient moves up by SCALE bits, and the remainder and the symbol's begin fill them.
+        x += x // frequency[lanes] * rest[lanes]
+        x += begin[lanes]
+        if at % (CHECKPOINT_STEPS * LANES) == 0:
             checkpoints.append(np.concatenate([[np.uint64(written)], states]))
     stream = np.concatenate([*reversed(words), np.empty(0, dtype=np.uint32)])
     rows = np.array(checkpoints[::-1], dtype=np.uint64).reshape(-1, LANES + 1)
@@ -76,10 +81,10 @@ def decode(block: Block, count: int, table: Table, checkpoint: int = 0) -> np.nd
     symbols = np.empty(count - first, dtype=np.int64)
     for at in range(0, len(symbols), LANES):
         x = states[:len(symbols) - at]
-        slot = x & np.uint64((1 << SCALE) - 1)
+        slot = x & _SLOTS
         found = table.symbol[slot.view(np.int64)]
         symbols[at:at + LANES] = found
-        x = table.frequency[found] * (x >> np.uint64(SCALE)) + slot - table.begin[found]
+        x = table.frequency[found] * (x >> _SCALE) + slot - table.begin[found]
         short = np.flatnonzero(x < _LOWEST)
         x[short] = (x[short] << _WORD) | block.words[position:position + len(short)]
         position += len(short)

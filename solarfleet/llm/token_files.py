@@ -23,8 +23,8 @@ from solarfleet.llm.text import text_slices
 from solarfleet.llm.tokens import SLICE_BYTES, encoder
 
 BLOCK_TOKENS = 1 << 18
-COUNTS = -1  # stands in ``before`` of the row with a task's token counts, which comes after its documents
 
+_TOKENS = "part int, before long, doc_id long, n_tokens long, ids binary, counts binary"
 _BLOCKS = ("start long, doc_ids array<long>, lengths array<long>, n_tokens long, words binary, "
            "checkpoints binary, crc32 long")
 
@@ -37,12 +37,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     """
     ordered = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_text"))
     ordered = ordered.repartitionByRange("doc_id", "_text").sortWithinPartitions("doc_id", "_text")
-    tokens = write_once(ordered.mapInArrow(lambda batches: _tokenise(batches, tokenizer, end_id),
-                                           "part int, before long, doc_id long, n_tokens long, ids binary"),
+    tokens = write_once(ordered.mapInArrow(lambda batches: _tokenise(batches, tokenizer, end_id), _TOKENS),
                         "token-ids", compression="zstd")
-    counts = tokens.filter(F.col("before") == COUNTS).select("ids").mapInArrow(_list_counts, "token int, n long")
+    counts = tokens.select("counts").filter("counts IS NOT NULL").mapInArrow(_list_counts, "token int, n long")
     counts.groupBy("token").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{path}/frequencies")
-    tokens = tokens.filter(F.col("before") != COUNTS)
+    tokens = tokens.filter("counts IS NULL")
     # One row per task that tokenised; their running total places each of them in the corpus.
     parts = tokens.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,10 +73,11 @@ def _tokenise(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) ->
     part, total = TaskContext.get().partitionId(), 0
     counts = np.zeros(1, dtype=np.int64)
 
-    def rows(before, doc_ids, lengths, ids) -> pa.RecordBatch:
+    def rows(before, doc_ids, lengths, ids, counts=None) -> pa.RecordBatch:
         return pa.record_batch({
             "part": pa.array(np.full(len(ids), part), pa.int32()), "before": pa.array(before, pa.int64()),
-            "doc_id": doc_ids, "n_tokens": pa.array(lengths, pa.int64()), "ids": pa.array(ids, pa.binary())})
+            "doc_id": doc_ids, "n_tokens": pa.array(lengths, pa.int64()), "ids": pa.array(ids, pa.binary()),
+            "counts": pa.array([counts] * len(ids), pa.binary())})
 
     for batch in text_slices(batches, SLICE_BYTES):
         ids = [x + end for x in encoder(tokenizer).encode(batch.column("text"))]
@@ -88,14 +88,15 @@ def _tokenise(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int) ->
         found[:len(counts)] += counts
         counts = found
         yield rows(before, batch.column("doc_id"), lengths, ids)
-    yield rows([COUNTS], pa.array([None], pa.int64()), [0], [counts.astype("<i8").tobytes()])
+    # A row of its own for the token counts, in a column that is read without the ids.
+    yield rows([None], pa.array([None], pa.int64()), [0], [None], counts.astype("<i8").tobytes())
 
 
 def _list_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of all tasks in ``batches``, added up."""
     totals = np.zeros(1, dtype=np.int64)
     for batch in batches:
-        for counts in batch.column("ids"):
+        for counts in batch.column("counts"):
             counts = np.frombuffer(counts.as_buffer(), dtype="<i8")
             totals, more = (counts.copy(), totals) if len(counts) > len(totals) else (totals, counts)
             totals[:len(more)] += more
